@@ -151,9 +151,17 @@ FROM (
 
 
 def with_silver(sql: str) -> str:
-    """Prefix a query over the silver tables with their definitions as CTEs."""
+    """Prefix a query over the silver tables with their definitions as CTEs.
+
+    A query that starts with its own ``WITH`` has its CTEs appended to these.
+    """
+    body = sql.lstrip()
+    if body[:4].upper() == "WITH":
+        body = "," + body[4:]
+    else:
+        body = "\n" + body
     return (
         f"WITH silver_customers AS ({SILVER_CUSTOMERS_SQL}),\n"
         f"silver_accounts AS ({SILVER_ACCOUNTS_SQL}),\n"
-        f"silver_transactions AS ({SILVER_TRANSACTIONS_SQL})\n{sql}"
+        f"silver_transactions AS ({SILVER_TRANSACTIONS_SQL}){body}"
     )
