@@ -10,13 +10,8 @@ from pyspark.sql import functions as F
 from ledgerlake.entities import ACCOUNTS, CUSTOMERS
 from ledgerlake.operators import snapshots as ops
 from ledgerlake.operators.clean import clean_accounts, current_rows, stage, stamp_load_time
-from ledgerlake.plans.current import (
-    ACCOUNT_ORDER_SQL,
-    CUSTOMER_ORDER_SQL,
-    MONEY_SQL,
-    SILVER_ACCOUNTS_SQL,
-    publish,
-)
+from ledgerlake.plans.batch import STAGED_ACCOUNTS_SQL, STAGED_CUSTOMERS_SQL
+from ledgerlake.plans.current import MONEY_SQL, SILVER_ACCOUNTS_SQL, publish
 from ledgerlake.sources.feeds import read_feed
 
 
@@ -63,23 +58,6 @@ def accounts_as_of(spark: SparkSession, data_dir: str, day: date = date(2024, 3,
 
 # --- Reference SQL (DuckDB) ----------------------------------------------------
 
-STAGED_ACCOUNTS_SQL = f"""
-SELECT * EXCLUDE (rn) FROM (
-  SELECT account_id, customer_id, account_type, balance, created_at, process_date,
-         row_number() OVER (PARTITION BY process_date, account_id
-                            ORDER BY {ACCOUNT_ORDER_SQL}) AS rn
-  FROM account_feed) WHERE rn = 1
-"""
-
-STAGED_CUSTOMERS_SQL = f"""
-SELECT * EXCLUDE (rn) FROM (
-  SELECT customer_id, first_name, last_name, email, phone, city, country, updated_at,
-         process_date,
-         row_number() OVER (PARTITION BY process_date, customer_id
-                            ORDER BY {CUSTOMER_ORDER_SQL}) AS rn
-  FROM customer_feed) WHERE rn = 1
-"""
-
 _SNAPSHOTS_SQL = f"""
 snapshots AS (
   SELECT account_id, customer_id, process_date,
