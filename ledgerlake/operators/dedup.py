@@ -43,8 +43,15 @@ def within_day_order(entity: Entity) -> list[Column]:
 
 
 def across_days_order(entity: Entity) -> list[Column]:
-    """Survivor order among rows of one key over all days: newest batch first."""
-    return [F.col("process_date").desc_nulls_last(), *within_day_order(entity)]
+    """Survivor order among rows of one key over all days: newest batch first.
+
+    Current transactions are chosen among valid rows only, so the validity
+    term of the within-day order is constant there and left out.
+    """
+    same_day = within_day_order(entity)
+    if entity is TRANSACTIONS:
+        same_day = [F.col(c).desc_nulls_last() for c in entity.values]
+    return [F.col("process_date").desc_nulls_last(), *same_day]
 
 
 def keep_first(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:

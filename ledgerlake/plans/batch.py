@@ -27,7 +27,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.entities import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS, Entity
@@ -47,6 +47,7 @@ from ledgerlake.plans.current import ACCOUNT_ORDER_SQL, CUSTOMER_ORDER_SQL, TRAN
 from ledgerlake.sources.feeds import read_feed, read_loaded_batches
 from ledgerlake.sources.landing import landed_days, read_landing
 from ledgerlake.sources.tables import (
+    PARTITION,
     EmptyBatch,
     append_partitions,
     append_table,
@@ -83,17 +84,20 @@ def now_utc() -> datetime:
 def write_staged(rows: DataFrame, entity: Entity, days: Iterable[date], path: str) -> None:
     """Stage landed ``rows`` of ``days`` and replace those days in the staging table.
 
-    Refuses a requested day without rows: dynamic overwrite would otherwise
-    keep the old contents of that day without a word.
+    The days that had rows are observed while the write runs (no second pass
+    over the landed files). A requested day without rows fails the run: its
+    old partition is left untouched rather than silently passed off as
+    restaged.
     """
     days = set(days)
-    present = {r[0] for r in rows.select("process_date").distinct().collect()}
-    empty = days - present
+    seen = Observation(f"staged_days_{entity.name}")
+    staged = stage(rows, entity).observe(seen, F.collect_set(PARTITION).alias("days"))
+    write_partitions(staged, path)
+    empty = days - set(seen.get.get("days") or [])
     if empty:
         raise EmptyBatch(
-            f"no {entity.name} rows for {', '.join(map(str, sorted(empty)))}; refusing to stage"
+            f"no {entity.name} rows for {', '.join(map(str, sorted(empty)))}; that day was not staged"
         )
-    write_partitions(stage(rows, entity), path)
 
 
 def stage_landing(
@@ -117,13 +121,20 @@ def load_history(
     entity: Entity,
     history_path: str,
     at: datetime | None = None,
+    days: Iterable[date] | None = None,
 ) -> set[date]:
-    """Append staged days that history does not hold yet; return the days appended."""
+    """Append staged days that history does not hold yet; return the days appended.
+
+    Days already in history are found from its file names; pass ``days`` when
+    the caller knows which days ``staged`` holds, to skip scanning for them.
+    """
     done = partition_days(spark, history_path)
-    days = {r[0] for r in staged.select("process_date").distinct().collect()} - done
+    if days is None:
+        days = {r[0] for r in staged.select(PARTITION).distinct().collect()}
+    days = set(days) - done
     if not days:
         return set()
-    batch = staged.filter(F.col("process_date").isin(sorted(days)))
+    batch = staged.filter(F.col(PARTITION).isin(sorted(days)))
     append_partitions(stamp_load_time(batch, at).select(*history_columns(entity)), history_path)
     return days
 
@@ -275,9 +286,9 @@ def refresh_reports(
     for e in ENTITIES.values():
         staging = layer_path(table_root, STAGED, e.name)
         stage_landing(spark, landing_root, e, days, staging)
-        staged = read_staged(spark, staging, e).filter(F.col("process_date").isin(days))
+        staged = read_staged(spark, staging, e).filter(F.col(PARTITION).isin(days))
         history = layer_path(table_root, BRONZE, e.name)
-        load_history(spark, staged, e, history, at)
+        load_history(spark, staged, e, history, at, days)
         silver_path = layer_path(table_root, SILVER, e.name)
         overwrite_table(SILVER_BUILDERS[e.name](read_history(spark, history, e)), silver_path)
         silver[e.name] = read_table(spark, silver_path)
@@ -303,7 +314,7 @@ def _bronze(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     days = {r[0] for r in feed.select("process_date").distinct().collect()}
     write_staged(feed, entity, days, staging)
     history = layer_path(root, BRONZE, entity.name)
-    load_history(spark, read_staged(spark, staging, entity), entity, history)
+    load_history(spark, read_staged(spark, staging, entity), entity, history, days=days)
     return read_history(spark, history, entity)
 
 
