@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.entities import ENTITIES, TRANSACTIONS
 from ledgerlake.operators import integrity as ops
-from ledgerlake.plans.current import EVENT_TIME_SQL, MONEY_SQL, publish
+from ledgerlake.plans.current import (
+    EVENT_TIME_SQL,
+    MONEY_SQL,
+    SILVER_ACCOUNTS_SQL,
+    SILVER_CUSTOMERS_SQL,
+    SILVER_TRANSACTIONS_SQL,
+    current_accounts,
+    current_customers,
+    current_transactions,
+    publish,
+)
 from ledgerlake.sources.feeds import read_feed, read_landed_files, read_loaded_batches
 from ledgerlake.sources.tables import read_table, write_partitions
 from ledgerlake.sources.workspace import new_workspace
@@ -72,6 +82,22 @@ def duplicate_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.duplicate_loads(read_loaded_batches(spark, data_dir))
 
 
+def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows landed, staged, rejected and current per entity and batch day."""
+    current = {
+        "customers": current_customers,
+        "accounts": current_accounts,
+        "transactions": current_transactions,
+    }
+    out = None
+    for name, e in ENTITIES.items():
+        part = ops.layer_row_counts(
+            read_feed(spark, data_dir, e), current[name](spark, data_dir), e
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def new_customers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers first sent on each batch day."""
     return ops.new_customers_per_day(read_feed(spark, data_dir, ENTITIES["customers"]))
@@ -212,3 +238,27 @@ LEFT JOIN (SELECT customer_id, min(process_date) AS first_day FROM customer_feed
            WHERE customer_id IS NOT NULL GROUP BY 1) f ON f.first_day = d.process_date
 GROUP BY 1
 """
+
+
+def _layer_sql(entity: str, table: str, key: str, silver: str, bad: str) -> str:
+    return f"""
+SELECT '{entity}' AS entity, f.process_date, f.landed_rows, f.staged_rows, f.rejected_rows,
+       coalesce(s.current_rows, 0) AS current_rows
+FROM (SELECT process_date, count(*) AS landed_rows,
+             count(DISTINCT {key}) + max(CASE WHEN {key} IS NULL THEN 1 ELSE 0 END) AS staged_rows,
+             count(*) FILTER (WHERE {bad}) AS rejected_rows
+      FROM {table} GROUP BY process_date) f
+LEFT JOIN (SELECT process_date, count(*) AS current_rows FROM ({silver}) GROUP BY 1) s
+  ON f.process_date = s.process_date"""
+
+
+LAYER_ROW_COUNTS_SQL = " UNION ALL ".join(
+    [
+        _layer_sql("customers", "customer_feed", "customer_id", SILVER_CUSTOMERS_SQL,
+                   "customer_id IS NULL"),
+        _layer_sql("accounts", "account_feed", "account_id", SILVER_ACCOUNTS_SQL,
+                   "account_id IS NULL"),
+        _layer_sql("transactions", "transaction_feed", "transaction_id", SILVER_TRANSACTIONS_SQL,
+                   f"transaction_id IS NULL OR NOT coalesce({MONEY_SQL.format(c='amount')} > 0, false)"),
+    ]
+)

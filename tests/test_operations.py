@@ -18,6 +18,7 @@ NAMES = [
     "unloaded_files",
     "duplicate_loads",
     "new_customers_per_day",
+    "layer_row_counts",
 ]
 
 
