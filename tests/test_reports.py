@@ -26,3 +26,14 @@ CASES = [
 def test_matches_reference_sql(spark, job, sql, scale):
     folder = data_dir(scale)
     compare_with_sql(job(spark, folder), sql, folder)
+
+
+@pytest.mark.parametrize("job,sql", CASES[:9], ids=[c[0].__name__ for c in CASES[:9]])
+def test_same_results_with_ansi_mode_off(spark, job, sql):
+    folder = data_dir("odd")
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        compare_with_sql(job(spark, folder), sql, folder)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
