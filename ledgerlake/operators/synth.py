@@ -94,3 +94,106 @@ def derive_feeds(
             on_day="k % 2 = d OR k % 25 = 0",
         ),
     }
+
+
+# --- Feeds of any size from a seed -------------------------------------------------
+
+# Defect rates of the synthesized feeds (fractions of rows).
+NULL_KEY_RATE = 0.02
+NULL_EMAIL_RATE = 0.10
+ORPHAN_OWNER_RATE = 0.05
+COLLIDING_ID_RATE = 0.01
+CUSTOMER_REPEAT_RATE = 0.05
+TRANSACTION_REPEAT_RATE = 0.02
+
+
+def _draw(seed: int, day: date, column: str) -> Column:
+    """A uniform number in [0, 1) per row ``id``, fixed by seed, day and column."""
+    h = F.xxhash64(F.lit(seed), F.lit(day.isoformat()), F.lit(column), F.col("id"))
+    return F.pmod(h, F.lit(2**53)) / F.lit(float(2**53))
+
+
+def _pick(u: Column, values: list) -> Column:
+    """One of ``values`` (NULL allowed), equally likely, from a uniform draw."""
+    idx = F.floor(u * len(values)).cast("int") + 1
+    return F.element_at(F.array(*[F.lit(v).cast("string") for v in values]), idx)
+
+
+def _repeat(rows: DataFrame, u: Column, rate: float) -> DataFrame:
+    """Send a ``rate`` share of rows twice (exact repeats within the file)."""
+    copies = F.when(u < rate, 2).otherwise(1)
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).drop("_copy")
+
+
+def synthesize_feeds(spark, rows: int, day: date, seed: int = 1) -> dict[str, DataFrame]:
+    """Dirty customer, account and transaction feeds for one batch day.
+
+    ``rows`` customers and accounts and ten times as many transactions, with
+    NULL keys, missing emails, orphan owners, case variants of types, negative
+    balances and amounts, colliding transaction ids and exact repeats. Every
+    value is a hash of (seed, day, column, row id), so the output does not
+    depend on the number of partitions and grows linearly with ``rows``.
+    """
+    d = day.isoformat()
+    n = max(int(rows), 1)
+
+    def u(column: str) -> Column:
+        return _draw(seed, day, column)
+
+    ids = spark.range(1, n + 1)
+    customers = ids.select(
+        F.when(u("c_null") >= NULL_KEY_RATE, F.concat(F.lit("C"), F.col("id"))).alias("customer_id"),
+        F.concat(F.lit("Given"), F.col("id")).alias("first_name"),
+        F.concat(F.lit("Family"), F.col("id")).alias("last_name"),
+        F.when(u("c_email") >= NULL_EMAIL_RATE, F.concat(F.lit("user"), F.col("id"), F.lit("@mail.example"))).alias("email"),
+        F.lpad(F.col("id").cast("string"), 10, "0").alias("phone"),
+        _pick(u("c_city"), ["Northtown", "Southport", "Eastvale", None]).alias("city"),
+        F.lit("Norway").alias("country"),
+        F.format_string(
+            "%s %02d:%02d:00", F.lit(d), (10 + F.floor(u("c_hour") * 14)).cast("int"),
+            (10 + F.floor(u("c_min") * 50)).cast("int"),
+        ).alias("updated_at"),
+        F.col("id"),
+    )
+    accounts = ids.select(
+        F.when(u("a_null") >= NULL_KEY_RATE, F.concat(F.lit("A"), F.col("id"))).alias("account_id"),
+        F.concat(
+            F.lit("C"),
+            F.when(u("a_orphan") < ORPHAN_OWNER_RATE, F.lit(n) + 1 + F.floor(u("a_o") * n))
+            .otherwise(1 + F.floor(u("a_owner") * n)).cast("bigint"),
+        ).alias("customer_id"),
+        _pick(u("a_type"), ["SAVINGS", "CURRENT", "savings"]).alias("account_type"),
+        F.format_string("%.2f", F.lit(-5000.0) + u("a_bal") * 55000.0).alias("balance"),
+        F.lit(d).alias("created_at"),
+        F.col("id"),
+    )
+    tx_ids = spark.range(1, 10 * n + 1)
+    owner = (1 + F.floor(u("t_acct") * n)).cast("bigint")
+    transactions = tx_ids.select(
+        F.concat(
+            F.lit("T"),
+            F.when(u("t_collide") < COLLIDING_ID_RATE,
+                   1 + F.floor(u("t_other") * 50)).otherwise(F.col("id")).cast("bigint"),
+        ).alias("transaction_id"),
+        F.concat(F.lit("A"), owner).alias("account_id"),
+        F.concat(F.lit("C"), owner).alias("customer_id"),
+        F.format_string("%.2f", F.lit(-100.0) + u("t_amt") * 20100.0).alias("amount"),
+        _pick(u("t_type"), ["debit", "credit", "DEBIT", None]).alias("transaction_type"),
+        _pick(u("t_merch"), ["Corner Shop", "Fuel Stop", "Book Nook", "Tram Co", None]).alias("merchant"),
+        F.format_string(
+            "%s %d:%d:00", F.lit(d), F.floor(u("t_h") * 24).cast("int"),
+            F.floor(u("t_m") * 60).cast("int"),
+        ).alias("transaction_date"),
+        F.col("id"),
+    )
+    out = {}
+    for name, df, rate in (
+        ("customers", customers, CUSTOMER_REPEAT_RATE),
+        ("accounts", accounts, CUSTOMER_REPEAT_RATE),
+        ("transactions", transactions, TRANSACTION_REPEAT_RATE),
+    ):
+        repeated = _repeat(df, _draw(seed, day, f"{name}_repeat"), rate).drop("id")
+        out[name] = repeated.withColumn("process_date", F.lit(day)).withColumn(
+            "file_name", F.lit(f"{name}_{d}.csv")
+        )
+    return out

@@ -229,3 +229,25 @@ def test_dedup_limits_rows_before_the_shuffle(spark):
     text = plan.toString()
     assert "WindowGroupLimit" in text and "Partial" in text
     assert "IsNotNull(transaction_id)" in text
+
+
+def test_synthesized_feeds_are_repeatable_and_dirty(spark):
+    from ledgerlake.operators.synth import synthesize_feeds
+
+    day = __import__("datetime").date(2024, 5, 1)
+    feeds = synthesize_feeds(spark, 2000, day, seed=5)
+    again = synthesize_feeds(spark.newSession(), 2000, day, seed=5)
+    for name in feeds:
+        a = sorted(map(tuple, feeds[name].repartition(7).collect()), key=str)
+        b = sorted(map(tuple, again[name].collect()), key=str)
+        assert a == b
+    tx = feeds["transactions"]
+    n = tx.count()
+    assert 20000 < n < 21000
+    assert tx.filter("transaction_type = 'DEBIT'").count() > 0
+    assert tx.filter("amount LIKE '-%'").count() > 0
+    assert tx.groupBy("transaction_id").count().filter("count > 1").count() > 0
+    cu = feeds["customers"]
+    assert 0 < cu.filter("customer_id IS NULL").count() < 0.05 * cu.count()
+    staged = clean.stage(cu, CUSTOMERS)
+    assert staged.count() < cu.count()
