@@ -25,9 +25,11 @@ history and writing the load log is repaired by ``reload_day``.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.entities import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS, Entity
@@ -84,20 +86,23 @@ def now_utc() -> datetime:
 def write_staged(rows: DataFrame, entity: Entity, days: Iterable[date], path: str) -> None:
     """Stage landed ``rows`` of ``days`` and replace those days in the staging table.
 
-    The days that had rows are observed while the write runs (no second pass
-    over the landed files). A requested day without rows fails the run: its
-    old partition is left untouched rather than silently passed off as
-    restaged.
+    The staged rows are computed once and kept (memory, spilling to executor
+    disk) for two uses: finding the days that have rows, and the write. A
+    requested day without rows is refused before anything is written, since a
+    dynamic overwrite would otherwise keep that day's old contents silently.
     """
     days = set(days)
-    seen = Observation(f"staged_days_{entity.name}")
-    staged = stage(rows, entity).observe(seen, F.collect_set(PARTITION).alias("days"))
-    write_partitions(staged, path)
-    empty = days - set(seen.get.get("days") or [])
-    if empty:
-        raise EmptyBatch(
-            f"no {entity.name} rows for {', '.join(map(str, sorted(empty)))}; that day was not staged"
-        )
+    staged = stage(rows, entity).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        present = {r[0] for r in staged.select(PARTITION).distinct().collect()}
+        empty = days - present
+        if empty:
+            raise EmptyBatch(
+                f"no {entity.name} rows for {', '.join(map(str, sorted(empty)))}; refusing to stage"
+            )
+        write_partitions(staged, path)
+    finally:
+        staged.unpersist()
 
 
 def stage_landing(
@@ -265,6 +270,25 @@ def upsert_current(
 # --- End-to-end refresh ------------------------------------------------------------
 
 
+def _refresh_entity(
+    spark: SparkSession,
+    entity: Entity,
+    landing_root: str,
+    table_root: str,
+    days: list[date],
+    at: datetime,
+) -> DataFrame:
+    """Stage, load and rebuild the current table of one entity; return it as written."""
+    staging = layer_path(table_root, STAGED, entity.name)
+    stage_landing(spark, landing_root, entity, days, staging)
+    staged = read_staged(spark, staging, entity).filter(F.col(PARTITION).isin(days))
+    history = layer_path(table_root, BRONZE, entity.name)
+    load_history(spark, staged, entity, history, at, days)
+    silver_path = layer_path(table_root, SILVER, entity.name)
+    overwrite_table(SILVER_BUILDERS[entity.name](read_history(spark, history, entity)), silver_path)
+    return read_table(spark, silver_path)
+
+
 def refresh_reports(
     spark: SparkSession,
     landing_root: str,
@@ -277,21 +301,21 @@ def refresh_reports(
     entity's days are staged in one multi-file scan, history takes each day
     once, and silver and gold are rebuilt from the whole history (silver is
     written once and read back by all reports). Returns the customer 360 view.
+
+    The three entity branches are independent, and so are the four reports;
+    each group is submitted from its own threads so their Spark jobs share the
+    cluster instead of queueing behind each other.
     """
     if days is None:
         days = set().union(*(landed_days(spark, landing_root, e) for e in ENTITIES.values()))
     days = sorted(set(days))
     at = now_utc()
-    silver = {}
-    for e in ENTITIES.values():
-        staging = layer_path(table_root, STAGED, e.name)
-        stage_landing(spark, landing_root, e, days, staging)
-        staged = read_staged(spark, staging, e).filter(F.col(PARTITION).isin(days))
-        history = layer_path(table_root, BRONZE, e.name)
-        load_history(spark, staged, e, history, at, days)
-        silver_path = layer_path(table_root, SILVER, e.name)
-        overwrite_table(SILVER_BUILDERS[e.name](read_history(spark, history, e)), silver_path)
-        silver[e.name] = read_table(spark, silver_path)
+    with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
+        futures = {
+            name: pool.submit(_refresh_entity, spark, e, landing_root, table_root, days, at)
+            for name, e in ENTITIES.items()
+        }
+        silver = {name: f.result() for name, f in futures.items()}
     c, a, t = silver[CUSTOMERS.name], silver[ACCOUNTS.name], silver[TRANSACTIONS.name]
     gold = {
         "account_balance_summary": reports.account_balance_summary(a),
@@ -299,8 +323,13 @@ def refresh_reports(
         "customer_transaction_summary": reports.customer_transaction_summary(c, t),
         "customer_account_360": reports.customer_account_360(c, a, t),
     }
-    for name, df in gold.items():
-        overwrite_table(df, layer_path(table_root, GOLD, name))
+    with ThreadPoolExecutor(max_workers=len(gold)) as pool:
+        writes = [
+            pool.submit(overwrite_table, df, layer_path(table_root, GOLD, name))
+            for name, df in gold.items()
+        ]
+        for w in writes:
+            w.result()
     return read_table(spark, layer_path(table_root, GOLD, "customer_account_360"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from ledgerlake.operators.synth import derive_feeds
 from ledgerlake.plans.current import current_accounts, current_customers, current_transactions
 from ledgerlake.sources.feeds import read_feed, read_table
 from ledgerlake.sources.tables import checkpoint
+from ledgerlake.sources.workspace import new_workspace
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +36,11 @@ def overdraft_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     score every account's latest snapshot."""
     snapshots = account_snapshots(stage(read_feed(spark, data_dir, ACCOUNTS), ACCOUNTS))
     rows = checkpoint(ops.account_risk_features(snapshots, current_transactions(spark, data_dir)))
-    model = ops.fit_overdraft_model(rows.filter(F.col("next_overdrawn").isNotNull()))
+    fitted = ops.fit_overdraft_model(rows.filter(F.col("next_overdrawn").isNotNull()))
+    # Keep the trained model with the run, and score with the saved copy.
+    model_path = new_workspace(spark, "overdraft_model")
+    fitted.write().save(model_path)
+    model = PipelineModel.load(model_path)
     latest = rows.filter(F.col("next_overdrawn").isNull())
     return ops.score_overdraft(model, latest).select(
         "account_id",

@@ -30,6 +30,7 @@ from ledgerlake.operators.integrity import file_quality
 from ledgerlake.sources.tables import (
     PARTITION,
     checkpoint,
+    partition_days,
     overwrite_table,
     read_table,
     try_read_table,
@@ -83,21 +84,30 @@ def run_until_caught_up(stream_writer, checkpoint_dir: str) -> StreamingQuery:
 def merge_into_staging(rows: DataFrame, entity: Entity, staging_path: str) -> None:
     """Merge landed rows into their days of the staging table.
 
-    The days touched are re-staged from their staged rows plus the new rows
-    (the survivor order is a total order, so this equals staging all the day's
-    files at once), checkpointed, and only those days are overwritten.
+    Days not staged yet are staged from the new rows alone. Days already in the
+    table (a later chunk of the day, or a file that lands after newer days) are
+    re-staged from their staged rows plus the new rows; the survivor order is a
+    total order, so this equals staging all the day's files at once. Only the
+    touched days are overwritten, and the merged rows are checkpointed first
+    because the plan reads the partitions it replaces.
     """
     spark = rows.sparkSession
-    days = sorted({r[0] for r in rows.select(PARTITION).distinct().collect()})
-    if not days:
-        return
-    incoming = rows.select(*entity.columns, PARTITION)
-    existing = try_read_table(spark, staging_path)
-    if existing is not None:
-        incoming = incoming.unionByName(
-            existing.filter(F.col(PARTITION).isin(days)).select(*entity.columns, PARTITION)
-        )
-    write_partitions(checkpoint(stage(incoming, entity)), staging_path)
+    # The micro-batch is used twice (its days, then the merge); keep it once.
+    rows = rows.select(*entity.columns, PARTITION).persist()
+    try:
+        days = {r[0] for r in rows.select(PARTITION).distinct().collect()}
+        if not days:
+            return
+        merged_days = sorted(days & partition_days(spark, staging_path))
+        if merged_days:
+            existing = read_table(spark, staging_path).filter(F.col(PARTITION).isin(merged_days))
+            both = rows.unionByName(existing.select(*entity.columns, PARTITION))
+            out = checkpoint(stage(both, entity))
+        else:
+            out = stage(rows, entity)
+        write_partitions(out, staging_path)
+    finally:
+        rows.unpersist()
 
 
 def ingest_arriving_files(
