@@ -78,6 +78,36 @@ def account_owner_changes(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def daily_snapshot_rows(snapshots: DataFrame, last_day: Column) -> DataFrame:
+    """Each snapshot repeated for every day it is the account's latest one, through
+    ``last_day``: all snapshot columns plus ``balance_date``."""
+    w = _by_account()
+    until = F.coalesce(F.date_sub(F.lead("process_date").over(w), 1), last_day)
+    return (
+        snapshots.withColumn("_until", until)
+        .withColumn("balance_date", F.explode(F.sequence("process_date", "_until")))
+        .drop("_until")
+    )
+
+
+def daily_balance_summary(snapshots: DataFrame, last_day: Column) -> DataFrame:
+    """The balance report as it stood after each day: per (day, account_type,
+    account_status) the accounts, total, mean, largest and smallest balance of
+    each account's latest snapshot on or before that day."""
+    money = F.sum("balance")
+    return (
+        daily_snapshot_rows(snapshots, last_day)
+        .groupBy("balance_date", "account_type", "account_status")
+        .agg(
+            F.count("account_id").alias("total_accounts"),
+            money.alias("total_balance"),
+            F.try_divide(money.cast("double"), F.count("balance")).alias("avg_balance"),
+            F.max("balance").alias("max_balance"),
+            F.min("balance").alias("min_balance"),
+        )
+    )
+
+
 def daily_balance_series(snapshots: DataFrame, last_day: Column) -> DataFrame:
     """One row per account and calendar day from its first snapshot to ``last_day``.
 
@@ -85,17 +115,12 @@ def daily_balance_series(snapshots: DataFrame, last_day: Column) -> DataFrame:
     (or ``last_day``), so no join is needed to carry values forward; output
     size is accounts times days, which is the result itself.
     """
-    w = _by_account()
-    until = F.coalesce(F.date_sub(F.lead("process_date").over(w), 1), last_day)
-    return (
-        snapshots.withColumn("_until", until)
-        .select(
-            "account_id",
-            F.explode(F.sequence("process_date", "_until")).alias("balance_date"),
-            F.col("process_date").alias("snapshot_date"),
-            "balance",
-            "account_status",
-        )
+    return daily_snapshot_rows(snapshots, last_day).select(
+        "account_id",
+        "balance_date",
+        F.col("process_date").alias("snapshot_date"),
+        "balance",
+        "account_status",
     )
 
 

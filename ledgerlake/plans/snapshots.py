@@ -41,6 +41,13 @@ def daily_balance_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.daily_balance_series(ops.account_snapshots(stage(feed, ACCOUNTS)), last_day)
 
 
+def daily_balance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account balance report as it stood after each calendar day."""
+    feed = read_feed(spark, data_dir, ACCOUNTS)
+    last_day = feed.select(F.max("process_date")).scalar()
+    return ops.daily_balance_summary(ops.account_snapshots(stage(feed, ACCOUNTS)), last_day)
+
+
 def customer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return customer versions with validity dates."""
     staged = stage(read_feed(spark, data_dir, CUSTOMERS), CUSTOMERS)
@@ -132,3 +139,22 @@ ACCOUNTS_AS_OF_SQL = SILVER_ACCOUNTS_SQL.replace(
     "FROM account_feed WHERE account_id IS NOT NULL",
     "FROM account_feed WHERE account_id IS NOT NULL AND process_date <= DATE '2024-03-31'",
 )
+
+DAILY_BALANCE_SUMMARY_SQL = f"""
+WITH {_SNAPSHOTS_SQL.replace("SELECT account_id, customer_id, process_date,",
+                             "SELECT account_id, customer_id, account_type, process_date,")},
+ranges AS (
+  SELECT *, coalesce(lead(process_date) OVER (PARTITION BY account_id ORDER BY process_date)
+                     - 1, (SELECT max(process_date) FROM account_feed)) AS until
+  FROM snapshots),
+days AS (
+  SELECT *, CAST(d AS DATE) AS balance_date
+  FROM ranges, LATERAL (SELECT unnest(generate_series(CAST(process_date AS TIMESTAMP),
+                                                      CAST(until AS TIMESTAMP),
+                                                      INTERVAL 1 DAY)) AS d))
+SELECT balance_date, account_type, account_status, count(account_id) AS total_accounts,
+       CAST(sum(balance) AS DECIMAL(28,2)) AS total_balance,
+       CAST(sum(balance) AS DOUBLE) / nullif(count(balance), 0) AS avg_balance,
+       max(balance) AS max_balance, min(balance) AS min_balance
+FROM days GROUP BY 1, 2, 3
+"""

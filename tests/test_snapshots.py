@@ -5,7 +5,7 @@ import os
 import pytest
 
 from ledgerlake.plans import snapshots
-from tests.support import compare_with_sql, data_dir
+from tests.support import compare_rows, compare_with_sql, data_dir
 
 NAMES = [
     "account_balance_history",
@@ -14,6 +14,7 @@ NAMES = [
     "daily_balance_series",
     "customer_history_scd2",
     "accounts_as_of",
+    "daily_balance_summary",
 ]
 
 
@@ -37,3 +38,19 @@ def test_as_of_last_day_equals_current_table(spark):
     now = current_accounts(spark, folder)
     cols = [c for c in now.columns if c != "ingestion_timestamp"]
     compare_rows(later.select(cols).collect(), now.select(cols).collect(), cols)
+
+
+def test_daily_summary_equals_report_as_of_each_day(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from ledgerlake.operators.reports import account_balance_summary
+
+    folder = data_dir("sf0.001")
+    daily = snapshots.daily_balance_summary(spark, folder).cache()
+    for day in (dt.date(2024, 3, 1), dt.date(2024, 3, 17), dt.date(2024, 4, 30)):
+        expected = account_balance_summary(snapshots.accounts_as_of(spark, folder, day))
+        got = daily.filter(F.col("balance_date") == F.lit(day)).drop("balance_date")
+        cols = expected.columns
+        compare_rows(got.select(cols).collect(), expected.collect(), cols)
