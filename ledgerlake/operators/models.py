@@ -125,7 +125,9 @@ def account_risk_features(snapshots: DataFrame, transactions: DataFrame) -> Data
             F.log1p(F.col("_seq").cast("double")).alias("f_snapshots"),
             F.log1p(F.coalesce("_n", F.lit(0)).cast("double")).alias("f_transactions"),
             signed_log(F.coalesce("_turnover", F.lit(0))).alias("f_turnover"),
-            (fold_upper("account_type") == "SAVINGS").cast("double").alias("f_savings"),
+            F.coalesce(fold_upper("account_type") == "SAVINGS", F.lit(False))
+            .cast("double")
+            .alias("f_savings"),
             F.when(F.col("_next_status").isNotNull(), (F.col("_next_status") == "OVERDRAWN"))
             .cast("double")
             .alias("next_overdrawn"),

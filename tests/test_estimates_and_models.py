@@ -251,3 +251,14 @@ def test_synthesized_feeds_are_repeatable_and_dirty(spark):
     assert 0 < cu.filter("customer_id IS NULL").count() < 0.05 * cu.count()
     staged = clean.stage(cu, CUSTOMERS)
     assert staged.count() < cu.count()
+
+
+def test_model_jobs_run_on_odd_rows(spark):
+    folder = data_dir("odd")
+    scored = model_jobs.overdraft_risk_model(spark, folder)
+    n = scored.count()
+    assert n == scored.select("account_id").distinct().count() > 0
+    assert scored.filter("overdraft_probability IS NULL").count() == 0
+    assert model_jobs.transaction_anomaly_scores(spark, folder).filter(
+        "anomaly_score IS NULL"
+    ).count() == 0
