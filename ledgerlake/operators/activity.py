@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import merchant_key
+from ledgerlake.operators.joins import join_splitting_hot_keys
 from ledgerlake.operators.reports import mean
 
 MONEY_TOTAL = "decimal(28,2)"
@@ -207,7 +208,8 @@ def large_transactions(
 ) -> DataFrame:
     """Transactions with amount at or above ``threshold``, with the customer's full name."""
     big = transactions.filter(F.col("amount") >= F.lit(threshold).cast("decimal(18,2)"))
-    return big.join(customers.select("customer_id", "full_name"), "customer_id", "left").select(
+    names = customers.select("customer_id", "full_name")
+    return join_splitting_hot_keys(big, names, "customer_id", "left", ["transaction_id"]).select(
         "transaction_id",
         "account_id",
         "customer_id",
@@ -251,8 +253,13 @@ def owner_mismatch_transactions(transactions: DataFrame, accounts: DataFrame) ->
     """Transactions whose customer differs from the current owner of their account."""
     owners = accounts.select("account_id", F.col("customer_id").alias("account_customer_id"))
     return (
-        transactions.filter(F.col("customer_id").isNotNull())
-        .join(owners, "account_id", "inner")
+        join_splitting_hot_keys(
+            transactions.filter(F.col("customer_id").isNotNull()),
+            owners,
+            "account_id",
+            "inner",
+            ["transaction_id"],
+        )
         .filter(~F.col("account_customer_id").eqNullSafe(F.col("customer_id")))
         .select(
             "transaction_id",

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import phone_key
+from ledgerlake.operators.joins import join_splitting_hot_keys
 from ledgerlake.sources.tables import checkpoint
 
 
@@ -49,9 +50,9 @@ def connected_labels(links: DataFrame, max_rounds: int = 100) -> DataFrame:
             .groupBy("contact")
             .agg(F.min("label").alias("label"))
         )
-        updated = checkpoint(
-            links.join(by_contact, "contact").groupBy("customer_id").agg(F.min("label").alias("label"))
-        )
+        # A contact shared by many customers is a hot key of this join.
+        joined = join_splitting_hot_keys(links, by_contact, "contact", "inner", ["customer_id"])
+        updated = checkpoint(joined.groupBy("customer_id").agg(F.min("label").alias("label")))
         changed = (
             updated.join(labels.withColumnRenamed("label", "old"), "customer_id")
             .filter(F.col("label") != F.col("old"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import fold_upper, merchant_key
 from ledgerlake.operators.dedup import keep_first
+from ledgerlake.operators.joins import join_splitting_hot_keys
 from ledgerlake.operators.reports import customer_account_360
 
 
@@ -181,8 +182,11 @@ def transaction_anomaly_scores(transactions: DataFrame) -> DataFrame:
         sd = F.col(f"{prefix}_sd")
         return F.when(sd > 0, (F.col("_x") - F.col(f"{prefix}_mean")) / sd)
 
-    scored = logs.join(stats("account_id", "a"), "account_id", "left").join(
-        stats("customer_id", "c"), "customer_id", "left"
+    by_account = join_splitting_hot_keys(
+        logs, stats("account_id", "a"), "account_id", "left", ["transaction_id"]
+    )
+    scored = join_splitting_hot_keys(
+        by_account, stats("customer_id", "c"), "customer_id", "left", ["transaction_id"]
     )
     return scored.select(
         "transaction_id",

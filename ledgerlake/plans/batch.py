@@ -45,6 +45,7 @@ from ledgerlake.operators.clean import (
     valid_transactions,
 )
 from ledgerlake.operators.dedup import keep_first
+from ledgerlake.operators.joins import join_splitting_hot_keys
 from ledgerlake.plans.current import ACCOUNT_ORDER_SQL, CUSTOMER_ORDER_SQL, TRANSACTION_ORDER_SQL
 from ledgerlake.sources.feeds import read_feed, read_loaded_batches
 from ledgerlake.sources.landing import landed_days, read_landing
@@ -164,14 +165,17 @@ def load_new_files(
     log = try_read_table(spark, log_path)
     rows = feed_rows
     if log is not None:
-        done = log.filter(F.col("entity") == entity.name).select("file_name")
-        rows = feed_rows.join(done, "file_name", "left_anti")
+        done = log.filter(F.col("entity") == entity.name).select("file_name").distinct()
+        # One landing file may hold a large share of the rows: split hot files.
+        rows = join_splitting_hot_keys(feed_rows, done, "file_name", "left_anti", entity.columns)
     new_files = rows.groupBy("file_name").agg(F.first("process_date").alias("process_date"))
     files = checkpoint(new_files)
     if files.isEmpty():
         return stamp_load_time(stage(rows.limit(0), entity), at).select(*history_columns(entity))
     # Only rows of the files recorded above are appended, whatever lands meanwhile.
-    rows = rows.join(files.select("file_name"), "file_name", "left_semi")
+    rows = join_splitting_hot_keys(
+        rows, files.select("file_name"), "file_name", "left_semi", entity.columns
+    )
     append_partitions(
         stamp_load_time(stage(rows, entity), at).select(*history_columns(entity)), history_path
     )

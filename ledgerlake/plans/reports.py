@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import reports as ops
+from ledgerlake.operators.joins import join_splitting_hot_keys
 from ledgerlake.plans.current import (
     current_accounts,
     current_customers,
@@ -80,8 +81,9 @@ def orphan_accounts_of(accounts: DataFrame, customers: DataFrame) -> DataFrame:
 
 def orphan_transactions_of(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     """Transactions whose customer is NULL or not a current customer, with the reason."""
+    known = customers.select("customer_id")
     return (
-        transactions.join(customers.select("customer_id"), "customer_id", "left_anti")
+        join_splitting_hot_keys(transactions, known, "customer_id", "left_anti", ["transaction_id"])
         .withColumn(
             "reason",
             F.when(F.col("customer_id").isNull(), "null_customer").otherwise("unknown_customer"),
