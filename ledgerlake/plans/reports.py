@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import reports as ops
 from ledgerlake.operators.joins import join_splitting_hot_keys
+from ledgerlake.sources.tables import checkpoint
 from ledgerlake.plans.current import (
     current_accounts,
     current_customers,
@@ -155,11 +156,12 @@ def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-check the reports and fail when a difference is not zero.
 
     Each side is a single-row global aggregate, so the result is two rows
-    whatever the data size; it is collected only to run the check.
+    whatever the data size; it is collected only to run the check. The three
+    current tables feed several sides each, so they are materialized once.
     """
-    customers = current_customers(spark, data_dir)
-    accounts = current_accounts(spark, data_dir)
-    transactions = current_transactions(spark, data_dir)
+    customers = checkpoint(current_customers(spark, data_dir))
+    accounts = checkpoint(current_accounts(spark, data_dir))
+    transactions = checkpoint(current_transactions(spark, data_dir))
     result = publish(
         reconcile(
             ops.account_balance_summary(accounts),

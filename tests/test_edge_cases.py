@@ -1,4 +1,7 @@
-"""Edge cases of parsing, cleaning, survivor choice and reports on small rows built here."""
+"""Edge cases of parsing, cleaning, survivor choice and reports on small rows built here.
+
+All names, emails, phone numbers and amounts in these rows are made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal

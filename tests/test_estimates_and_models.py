@@ -262,3 +262,47 @@ def test_model_jobs_run_on_odd_rows(spark):
     assert model_jobs.transaction_anomaly_scores(spark, folder).filter(
         "anomaly_score IS NULL"
     ).count() == 0
+
+
+def test_anomaly_scores_match_brute_force(spark):
+    import numpy as np
+    import pandas as pd
+
+    silver = current_transactions(spark, data_dir("sf0.001"))
+    got = models.transaction_anomaly_scores(silver).toPandas().set_index("transaction_id")
+    df = silver.select("transaction_id", "account_id", "customer_id", "amount").toPandas()
+    df["x"] = np.log1p(df["amount"].astype(float))
+
+    def z(key):
+        g = df.groupby(key, dropna=False)["x"]
+        sd = g.transform(lambda s: s.std(ddof=1))
+        mean = g.transform("mean")
+        out = (df["x"] - mean) / sd
+        return out.where(sd > 0)
+
+    df["account_z"], df["customer_z"] = z("account_id"), z("customer_id")
+    # NULL keys never match their statistics in the job (an equi-join on NULL).
+    df.loc[df["account_id"].isna(), "account_z"] = np.nan
+    df.loc[df["customer_id"].isna(), "customer_z"] = np.nan
+    expected = df.set_index("transaction_id")
+    for col in ("account_z", "customer_z"):
+        a = got[col].astype(float).reindex(expected.index)
+        b = expected[col].astype(float)
+        assert ((a.isna() & b.isna()) | (abs(a - b) < 1e-9)).all(), col
+    score = np.fmax(expected["account_z"].abs(), expected["customer_z"].abs()).fillna(0.0)
+    assert (abs(got["anomaly_score"].reindex(expected.index) - score) < 1e-9).all()
+
+
+def test_segments_are_repeatable_and_ordered_by_turnover(spark):
+    folder = data_dir("sf0.01")
+    a = model_jobs.customer_segments(spark, folder).toPandas().set_index("customer_id")
+    b = model_jobs.customer_segments(spark, folder).toPandas().set_index("customer_id")
+    assert (a["segment"] == b["segment"].reindex(a.index)).all()
+    import numpy as np
+
+    f = np.sign(a["total_transaction_amount"].astype(float)) * np.log1p(
+        a["total_transaction_amount"].astype(float).abs()
+    )
+    means = f.groupby(a["segment"]).mean()
+    assert list(means.index) == sorted(means.index)
+    assert means.is_monotonic_increasing
