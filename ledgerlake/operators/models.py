@@ -208,7 +208,7 @@ def transaction_anomaly_scores(transactions: DataFrame) -> DataFrame:
 # --- Merchant name resolution --------------------------------------------------------
 
 # Card descriptor wrappers seen around merchant names: a leading processor
-# phrase, and a trailer that starts at a reference keyword followed by digits.
+# phrase, and a trailer that starts at a keyword such as REF followed by digits.
 DESCRIPTOR_PREFIX = r"^(pos purchase|card purchase|pos)\s+"
 DESCRIPTOR_TRAILER = r"\s+(ref|terminal|auth|settlement)\b.*$"
 

@@ -93,7 +93,7 @@ def email_domain_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.email_domain_distribution(current_customers(spark, data_dir))
 
 
-# --- Reference SQL (DuckDB) ----------------------------------------------------
+# --- Result SQL (DuckDB) ----------------------------------------------------
 
 DAILY_TRANSACTION_SUMMARY_SQL = with_silver("""
 SELECT CAST(timestamp AS DATE) AS event_date, transaction_type,

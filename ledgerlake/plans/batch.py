@@ -383,7 +383,7 @@ def load_new_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# --- Reference SQL (DuckDB) ----------------------------------------------------
+# --- Result SQL (DuckDB) ----------------------------------------------------
 
 STAGED_CUSTOMERS_SQL = f"""
 SELECT * EXCLUDE (rn) FROM (

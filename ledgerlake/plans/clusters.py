@@ -13,7 +13,7 @@ def duplicate_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame
     return ops.duplicate_customer_clusters(current_customers(spark, data_dir))
 
 
-# --- Reference SQL (DuckDB): reachability by recursion, fine for small tables --------
+# --- Result SQL (DuckDB): reachability by recursion, fine for small tables --------
 
 DUPLICATE_CUSTOMER_CLUSTERS_SQL = "WITH RECURSIVE " + with_silver("""
 WITH contacts AS (

@@ -72,7 +72,7 @@ def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(current_transactions(spark, data_dir), "silver_transactions")
 
 
-# --- Reference SQL (DuckDB dialect) over the feed tables -----------------------
+# --- Result SQL (DuckDB dialect) over the feed tables -----------------------
 
 # An event time parses only from 'YYYY-MM-DD H:M:S' text.
 EVENT_TIME_SQL = (

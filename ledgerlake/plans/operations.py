@@ -103,7 +103,7 @@ def new_customers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.new_customers_per_day(read_feed(spark, data_dir, ENTITIES["customers"]))
 
 
-# --- Reference SQL (DuckDB) ----------------------------------------------------
+# --- Result SQL (DuckDB) ----------------------------------------------------
 
 _TX_BAD = (
     f"NOT coalesce({MONEY_SQL.format(c='amount')} > 0, false) "

@@ -178,7 +178,7 @@ def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
-# --- Reference SQL (DuckDB) ----------------------------------------------------
+# --- Result SQL (DuckDB) ----------------------------------------------------
 
 ACCOUNT_BALANCE_SUMMARY_SQL = with_silver("""
 SELECT account_type, account_status,

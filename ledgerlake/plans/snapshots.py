@@ -63,7 +63,7 @@ def accounts_as_of(spark: SparkSession, data_dir: str, day: date = date(2024, 3,
     return clean_accounts(current_rows(stamp_load_time(rows.drop("file_name")), ACCOUNTS))
 
 
-# --- Reference SQL (DuckDB) ----------------------------------------------------
+# --- Result SQL (DuckDB) ----------------------------------------------------
 
 _SNAPSHOTS_SQL = f"""
 snapshots AS (

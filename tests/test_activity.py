@@ -1,4 +1,4 @@
-"""Analyses of the current tables compared with their reference SQL."""
+"""Analyses of the current tables compared with their result SQL."""
 
 import os
 
@@ -27,7 +27,7 @@ NAMES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_result_sql(spark, name, scale):
     folder = data_dir(scale)
     if not os.path.isdir(folder):
         pytest.skip(f"no {scale} tables")

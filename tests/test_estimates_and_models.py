@@ -85,7 +85,7 @@ def test_audit_sample_repeatable_and_bounded(spark, silver_tx):
 
 
 def brute_force_clusters(rows):
-    """Union-find over (customer_id, email, phone) rows: the test's own reference."""
+    """Union-find over (customer_id, email, phone) rows: the test's own brute-force answer."""
     parent = {}
 
     def find(x):

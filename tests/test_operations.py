@@ -1,4 +1,4 @@
-"""Audits of landed files and logs compared with their reference SQL."""
+"""Audits of landed files and logs compared with their result SQL."""
 
 import os
 
@@ -24,7 +24,7 @@ NAMES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_result_sql(spark, name, scale):
     folder = data_dir(scale)
     if not os.path.isdir(folder):
         pytest.skip(f"no {scale} tables")

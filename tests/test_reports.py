@@ -1,4 +1,4 @@
-"""Current tables and reports compared with their reference SQL over the feed tables."""
+"""Current tables and reports compared with their result SQL over the feed tables."""
 
 import pytest
 
@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, job, sql, scale):
+def test_matches_result_sql(spark, job, sql, scale):
     folder = data_dir(scale)
     compare_with_sql(job(spark, folder), sql, folder)
 
