@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import phone_key
-from ledgerlake.operators.joins import join_splitting_hot_keys
+from ledgerlake.operators.joins import hot_keys, join_splitting_hot_keys
 from ledgerlake.sources.tables import checkpoint
 
 
@@ -41,9 +41,13 @@ def contact_links(customers: DataFrame) -> DataFrame:
 
 def connected_labels(links: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(customer_id, label): the smallest customer id reachable through shared contacts."""
+    links = checkpoint(links)
     labels = checkpoint(
         links.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
     )
+    # The links never change between rounds, so their hot contacts are found once.
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = checkpoint(hot_keys(links, "contact", partitions))
     for _ in range(max_rounds):
         by_contact = (
             links.join(labels, "customer_id")
@@ -51,7 +55,9 @@ def connected_labels(links: DataFrame, max_rounds: int = 100) -> DataFrame:
             .agg(F.min("label").alias("label"))
         )
         # A contact shared by many customers is a hot key of this join.
-        joined = join_splitting_hot_keys(links, by_contact, "contact", "inner", ["customer_id"])
+        joined = join_splitting_hot_keys(
+            links, by_contact, "contact", "inner", ["customer_id"], hot=hot
+        )
         updated = checkpoint(joined.groupBy("customer_id").agg(F.min("label").alias("label")))
         changed = (
             updated.join(labels.withColumnRenamed("label", "old"), "customer_id")

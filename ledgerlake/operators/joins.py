@@ -54,13 +54,17 @@ def join_splitting_hot_keys(
     how: str,
     row_id: Sequence[str],
     min_rows: int = MIN_HOT_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """``big.join(small, key, how)`` for ``how`` in inner / left / left_semi /
     left_anti, where ``small`` has at most one row per key; ``row_id`` columns
-    spread a hot key's rows over its buckets."""
+    spread a hot key's rows over its buckets. Pass ``hot`` (from ``hot_keys``)
+    when the same big side is joined repeatedly."""
     spark = big.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = F.broadcast(hot_keys(big, key, partitions, min_rows))
+    if hot is None:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        hot = hot_keys(big, key, partitions, min_rows)
+    hot = F.broadcast(hot)
     salted_big = big.join(hot, key, "left").withColumn(
         "_salt",
         F.when(
