@@ -81,8 +81,10 @@ def run_until_caught_up(stream_writer, checkpoint_dir: str) -> StreamingQuery:
 # --- Staging as files arrive -----------------------------------------------------
 
 
-def merge_into_staging(rows: DataFrame, entity: Entity, staging_path: str) -> None:
-    """Merge landed rows into their days of the staging table.
+def merge_into_staging(
+    rows: DataFrame, entity: Entity, staging_path: str, staged_days: set | None = None
+) -> set:
+    """Merge landed rows into their days of the staging table; return the days written.
 
     Days not staged yet are staged from the new rows alone. Days already in the
     table (a later chunk of the day, or a file that lands after newer days) are
@@ -90,22 +92,32 @@ def merge_into_staging(rows: DataFrame, entity: Entity, staging_path: str) -> No
     total order, so this equals staging all the day's files at once. Only the
     touched days are overwritten, and the merged rows are checkpointed first
     because the plan reads the partitions it replaces.
+
+    ``staged_days`` is the set of days the table already holds, when the caller
+    keeps it; otherwise it is listed from the table's files.
     """
     spark = rows.sparkSession
+    if staged_days is None:
+        staged_days = partition_days(spark, staging_path)
     # The micro-batch is used twice (its days, then the merge); keep it once.
     rows = rows.select(*entity.columns, PARTITION).persist()
     try:
         days = {r[0] for r in rows.select(PARTITION).distinct().collect()}
         if not days:
-            return
-        merged_days = sorted(days & partition_days(spark, staging_path))
+            return set()
+        merged_days = sorted(days & staged_days)
         if merged_days:
-            existing = read_table(spark, staging_path).filter(F.col(PARTITION).isin(merged_days))
+            existing = (
+                spark.read.schema(entity.staged_schema)
+                .parquet(staging_path)
+                .filter(F.col(PARTITION).isin(merged_days))
+            )
             both = rows.unionByName(existing.select(*entity.columns, PARTITION))
             out = checkpoint(stage(both, entity))
         else:
             out = stage(rows, entity)
         write_partitions(out, staging_path)
+        return days
     finally:
         rows.unpersist()
 
@@ -121,13 +133,17 @@ def ingest_arriving_files(
     """Stage each landing file of ``entity`` once as it lands; return the staging table.
 
     Restarting with the same ``checkpoint_dir`` resumes where the last run
-    stopped: processed files are not read again.
+    stopped: processed files are not read again. The days already staged are
+    listed once when the stream starts and kept up to date by each batch (days
+    are never removed from staging), so batches do not list the table again.
     """
+    staged_days = partition_days(spark, staging_path)
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        staged_days.update(merge_into_staging(batch, entity, staging_path, staged_days))
+
     stream = landing_stream(spark, landing_root, entity, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(
-        lambda batch, _id: merge_into_staging(batch, entity, staging_path)
-    )
-    run_until_caught_up(writer, checkpoint_dir)
+    run_until_caught_up(stream.writeStream.foreachBatch(merge), checkpoint_dir)
     return read_table(spark, staging_path).select(*entity.columns, PARTITION)
 
 

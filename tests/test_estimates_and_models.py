@@ -266,7 +266,6 @@ def test_model_jobs_run_on_odd_rows(spark):
 
 def test_anomaly_scores_match_brute_force(spark):
     import numpy as np
-    import pandas as pd
 
     silver = current_transactions(spark, data_dir("sf0.001"))
     got = models.transaction_anomaly_scores(silver).toPandas().set_index("transaction_id")
