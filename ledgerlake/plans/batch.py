@@ -281,15 +281,27 @@ def _refresh_entity(
     table_root: str,
     days: list[date],
     at: datetime,
+    incremental: bool = False,
 ) -> DataFrame:
-    """Stage, load and rebuild the current table of one entity; return it as written."""
+    """Stage, load and update the current table of one entity; return it as written.
+
+    With ``incremental`` the current table is merged with the days this run
+    added to history (each day enters history once and whole, so per key the
+    newest day's survivor wins), instead of being rebuilt from all history.
+    """
     staging = layer_path(table_root, STAGED, entity.name)
     stage_landing(spark, landing_root, entity, days, staging)
     staged = read_staged(spark, staging, entity).filter(F.col(PARTITION).isin(days))
     history = layer_path(table_root, BRONZE, entity.name)
-    load_history(spark, staged, entity, history, at, days)
+    added = load_history(spark, staged, entity, history, at, days)
     silver_path = layer_path(table_root, SILVER, entity.name)
-    overwrite_table(SILVER_BUILDERS[entity.name](read_history(spark, history, entity)), silver_path)
+    existing = try_read_table(spark, silver_path) if incremental else None
+    if existing is None:
+        overwrite_table(SILVER_BUILDERS[entity.name](read_history(spark, history, entity)), silver_path)
+    elif added:
+        incoming = current_of_day(staged.filter(F.col(PARTITION).isin(sorted(added))), entity, at)
+        merged = merge_current(existing.select(*incoming.columns), incoming, entity.key)
+        overwrite_table(checkpoint(merged), silver_path)
     return read_table(spark, silver_path)
 
 
@@ -298,6 +310,7 @@ def refresh_reports(
     landing_root: str,
     table_root: str,
     days: Iterable[date] | None = None,
+    incremental: bool = False,
 ) -> DataFrame:
     """Landing files of ``days`` to staging, history, silver and the four reports.
 
@@ -306,6 +319,10 @@ def refresh_reports(
     once, and silver and gold are rebuilt from the whole history (silver is
     written once and read back by all reports). Returns the customer 360 view.
 
+    ``incremental=True`` merges only the newly loaded days into the current
+    tables (see ``_refresh_entity``): the daily cost then follows the size of
+    the current tables and the new day, not of the whole history.
+
     The three entity branches are independent, and so are the four reports;
     each group is submitted from its own threads so their Spark jobs share the
     cluster instead of queueing behind each other.
@@ -316,7 +333,9 @@ def refresh_reports(
     at = now_utc()
     with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
         futures = {
-            name: pool.submit(_refresh_entity, spark, e, landing_root, table_root, days, at)
+            name: pool.submit(
+                _refresh_entity, spark, e, landing_root, table_root, days, at, incremental
+            )
             for name, e in ENTITIES.items()
         }
         silver = {name: f.result() for name, f in futures.items()}

@@ -212,3 +212,19 @@ def test_stream_restart_equals_batch_staging(spark, tmp_path):
     assert tuples(result) == tuples(expected)
     again = arrivals.ingest_arriving_files(spark, stream_root, staging, ckpt, TRANSACTIONS, 1)
     assert tuples(again) == tuples(expected)
+
+
+def test_incremental_refresh_equals_rebuild_in_any_day_order(spark, tmp_path):
+    root = landing(tmp_path)
+    full = tuples(batch.refresh_reports(spark, root, str(tmp_path / "full")))
+    for order in ([D1], [D2]), ([D2], [D1]):
+        table_root = str(tmp_path / f"inc-{order[0][0].day}")
+        for days in order:
+            view = batch.refresh_reports(spark, root, table_root, days, incremental=True)
+        assert tuples(view) == full
+        for entity in (CUSTOMERS, ACCOUNTS, TRANSACTIONS):
+            silver = read_table(spark, batch.layer_path(table_root, batch.SILVER, entity.name))
+            rebuilt = batch.SILVER_BUILDERS[entity.name](
+                batch.read_history(spark, batch.layer_path(table_root, batch.BRONZE, entity.name), entity)
+            )
+            assert tuples(silver) == tuples(rebuilt)
