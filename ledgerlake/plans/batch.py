@@ -45,7 +45,6 @@ from ledgerlake.operators.clean import (
     valid_transactions,
 )
 from ledgerlake.operators.dedup import keep_first
-from ledgerlake.operators.joins import join_splitting_hot_keys
 from ledgerlake.plans.current import ACCOUNT_ORDER_SQL, CUSTOMER_ORDER_SQL, TRANSACTION_ORDER_SQL
 from ledgerlake.sources.feeds import read_feed, read_loaded_batches
 from ledgerlake.sources.landing import landed_days, read_landing
@@ -158,36 +157,37 @@ def load_new_files(
 ) -> DataFrame:
     """Append to history the landed files the load log does not list, then log them.
 
-    Files are staged within their batch day. Returns the rows this run appended.
+    The files not yet loaded are found from one row per file (a column-pruned
+    aggregation) and the load log; their names and days are few, so their rows
+    are then read with a plain filter that reaches the scan, with no join over
+    the landed rows. Files are staged within their batch day. Returns the rows
+    this run appended.
     """
     spark = feed_rows.sparkSession
     at = at or now_utc()
+    per_file = feed_rows.groupBy("file_name").agg(F.first("process_date").alias("process_date"))
     log = try_read_table(spark, log_path)
-    rows = feed_rows
     if log is not None:
         done = log.filter(F.col("entity") == entity.name).select("file_name").distinct()
-        # One landing file may hold a large share of the rows: split hot files.
-        rows = join_splitting_hot_keys(feed_rows, done, "file_name", "left_anti", entity.columns)
-    new_files = rows.groupBy("file_name").agg(F.first("process_date").alias("process_date"))
-    files = checkpoint(new_files)
-    if files.isEmpty():
-        return stamp_load_time(stage(rows.limit(0), entity), at).select(*history_columns(entity))
-    # Only rows of the files recorded above are appended, whatever lands meanwhile.
-    rows = join_splitting_hot_keys(
-        rows, files.select("file_name"), "file_name", "left_semi", entity.columns
-    )
+        per_file = per_file.join(done, "file_name", "left_anti")
+    files = [(r["file_name"], r["process_date"]) for r in per_file.collect()]
+    if not files:
+        return stamp_load_time(stage(feed_rows.limit(0), entity), at).select(
+            *history_columns(entity)
+        )
+    names = sorted({f for f, _ in files})
+    days = sorted({d for _, d in files})
+    rows = feed_rows.filter(F.col(PARTITION).isin(days) & F.col("file_name").isin(names))
     append_partitions(
         stamp_load_time(stage(rows, entity), at).select(*history_columns(entity)), history_path
     )
-    append_table(
-        files.select(
-            "file_name",
-            F.lit(entity.name).alias("entity"),
-            "process_date",
-            F.lit(at).cast("timestamp").cast("timestamp_ntz").alias("loaded_at"),
-        ),
-        log_path,
+    logged = spark.createDataFrame(files, "file_name string, process_date date").select(
+        "file_name",
+        F.lit(entity.name).alias("entity"),
+        "process_date",
+        F.lit(at).cast("timestamp").cast("timestamp_ntz").alias("loaded_at"),
     )
+    append_table(logged, log_path)
     return read_history(spark, history_path, entity).filter(
         F.col("ingestion_timestamp") == F.lit(at).cast("timestamp")
     )
