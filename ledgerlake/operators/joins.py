@@ -36,6 +36,14 @@ MIN_HOT_ROWS = 10_000
 def hot_keys(big: DataFrame, key: str, partitions: int, min_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """(key, _buckets) for keys holding more than 1/(HOT_FACTOR*partitions) of the rows."""
     counts = big.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return hot_keys_from_counts(counts, key, partitions, min_rows)
+
+
+def hot_keys_from_counts(
+    counts: DataFrame, key: str, partitions: int, min_rows: int = MIN_HOT_ROWS
+) -> DataFrame:
+    """``hot_keys`` from rows already counted per key (column ``_n``)."""
+    counts = counts.filter(F.col(key).isNotNull())
     total = counts.select(F.sum("_n")).scalar()
     share = total / F.lit(HOT_FACTOR * partitions)
     return counts.filter((F.col("_n") > share) & (F.col("_n") >= min_rows)).select(

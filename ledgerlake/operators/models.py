@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import fold_upper, merchant_key
 from ledgerlake.operators.dedup import keep_first
-from ledgerlake.operators.joins import join_splitting_hot_keys
+from ledgerlake.operators.joins import hot_keys_from_counts, join_splitting_hot_keys
+from ledgerlake.sources.tables import checkpoint
 from ledgerlake.operators.reports import customer_account_360
 
 
@@ -173,21 +174,29 @@ def transaction_anomaly_scores(transactions: DataFrame) -> DataFrame:
     """
     logs = transactions.withColumn("_x", F.log1p(F.col("amount").cast("double")))
 
+    partitions = int(transactions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def stats(key: str, prefix: str) -> DataFrame:
         return logs.groupBy(key).agg(
-            F.avg("_x").alias(f"{prefix}_mean"), F.stddev_samp("_x").alias(f"{prefix}_sd")
+            F.avg("_x").alias(f"{prefix}_mean"),
+            F.stddev_samp("_x").alias(f"{prefix}_sd"),
+            F.count(F.lit(1)).alias("_n"),
+        )
+
+    def attach(big: DataFrame, key: str, prefix: str) -> DataFrame:
+        # The statistics already count rows per key, which is all the hot-key
+        # split needs; materialize them once for both uses.
+        per_key = checkpoint(stats(key, prefix))
+        hot = hot_keys_from_counts(per_key.select(key, "_n"), key, partitions)
+        return join_splitting_hot_keys(
+            big, per_key.drop("_n"), key, "left", ["transaction_id"], hot=hot
         )
 
     def z(prefix: str) -> Column:
         sd = F.col(f"{prefix}_sd")
         return F.when(sd > 0, (F.col("_x") - F.col(f"{prefix}_mean")) / sd)
 
-    by_account = join_splitting_hot_keys(
-        logs, stats("account_id", "a"), "account_id", "left", ["transaction_id"]
-    )
-    scored = join_splitting_hot_keys(
-        by_account, stats("customer_id", "c"), "customer_id", "left", ["transaction_id"]
-    )
+    scored = attach(attach(logs, "account_id", "a"), "customer_id", "c")
     return scored.select(
         "transaction_id",
         "account_id",
