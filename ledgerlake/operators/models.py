@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.text import fold_upper, merchant_key
 from ledgerlake.operators.dedup import keep_first
 from ledgerlake.operators.joins import hot_keys_from_counts, join_splitting_hot_keys
-from ledgerlake.sources.tables import checkpoint
 from ledgerlake.operators.reports import customer_account_360
 
 
@@ -185,8 +184,8 @@ def transaction_anomaly_scores(transactions: DataFrame) -> DataFrame:
 
     def attach(big: DataFrame, key: str, prefix: str) -> DataFrame:
         # The statistics already count rows per key, which is all the hot-key
-        # split needs; materialize them once for both uses.
-        per_key = checkpoint(stats(key, prefix))
+        # split needs; Spark reuses the one aggregation for both uses.
+        per_key = stats(key, prefix)
         hot = hot_keys_from_counts(per_key.select(key, "_n"), key, partitions)
         return join_splitting_hot_keys(
             big, per_key.drop("_n"), key, "left", ["transaction_id"], hot=hot
