@@ -228,3 +228,53 @@ def test_incremental_refresh_equals_rebuild_in_any_day_order(spark, tmp_path):
                 batch.read_history(spark, batch.layer_path(table_root, batch.BRONZE, entity.name), entity)
             )
             assert tuples(silver) == tuples(rebuilt)
+
+
+def _two_waves(root, stream_root, late):
+    """Link the landing files into ``stream_root``: all but ``late`` now, ``late`` later."""
+    os.makedirs(stream_root)
+    first = [f for f in sorted(os.listdir(root)) if f != late]
+    for i, name in enumerate(first):
+        os.link(os.path.join(root, name), os.path.join(stream_root, name))
+        os.utime(os.path.join(stream_root, name), (1_700_000_000 + i, 1_700_000_000 + i))
+
+    def land_late():
+        os.link(os.path.join(root, late), os.path.join(stream_root, late))
+        os.utime(os.path.join(stream_root, late), (1_700_000_500, 1_700_000_500))
+
+    return land_late
+
+
+def test_stateful_streams_survive_a_restart(spark, tmp_path):
+    from ledgerlake.operators.integrity import file_quality
+
+    root = landing(tmp_path)
+    stream_root = str(tmp_path / "arrivals")
+    land_late = _two_waves(root, stream_root, "transactions_2024-03-01_000-01.csv")
+    out = {k: str(tmp_path / k) for k in ("totals", "silver", "quality", "ck1", "ck2", "ck3")}
+
+    def run_all():
+        totals = arrivals.running_aggregate(
+            spark, stream_root, out["totals"], out["ck1"], arrivals.customer_totals, 1
+        )
+        silver = arrivals.streaming_silver_transactions(spark, stream_root, out["silver"], out["ck2"], 1)
+        quality = arrivals.streaming_file_quality(
+            spark, stream_root, [TRANSACTIONS], out["quality"], out["ck3"], 1
+        )
+        return totals, silver, quality
+
+    run_all()
+    land_late()
+    totals, silver, quality = run_all()
+    feed = _feed(spark, root, TRANSACTIONS, [D1, D2])
+    valid = feed.filter("transaction_id IS NOT NULL").filter(
+        F.col("amount").try_cast("decimal(18,2)") > 0
+    ).select(*TRANSACTIONS.columns).distinct()
+    expected_totals = valid.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum(F.col("amount").try_cast("decimal(18,2)")).cast("decimal(28,2)").alias("total_amount"),
+    )
+    assert tuples(totals) == tuples(expected_totals)
+    expected_silver = batch.current_of_day(feed, TRANSACTIONS)
+    assert tuples(silver) == tuples(expected_silver.select(*silver.columns))
+    assert tuples(quality) == tuples(file_quality(feed, TRANSACTIONS))
