@@ -68,6 +68,7 @@ def customer_segments(features: DataFrame, k: int = 4, seed: int = 11) -> DataFr
     )
     scored = pipeline.fit(features).transform(features)
     order = scored.groupBy("_cluster").agg(F.avg("f_turnover").alias("_t"))
+    # One row per segment (k rows), so numbering them in one window is cheap.
     order = order.withColumn(
         "segment", (F.row_number().over(Window.orderBy("_t", "_cluster")) - 1).cast("int")
     )
