@@ -4,8 +4,8 @@
     python -m ledgerlake run plans.activity.rolling_7day_turnover DATA_DIR OUTPUT
 
 ``run`` imports the named function from the ledgerlake package, runs it on the
-feed tables in DATA_DIR and writes the result as Parquet to OUTPUT (replacing
-it). The session takes the cluster's Spark configuration (spark-defaults or
+feed tables in DATA_DIR and writes the result as Parquet to OUTPUT, which must
+not exist yet. The session takes the cluster's Spark configuration (spark-defaults or
 ``--conf`` of the launcher); ``spark.checkpoint.dir`` must name shared storage.
 """
 
@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
 
         refresh_reports(spark, args.landing, args.tables, args.day, args.incremental)
     else:
-        _job(args.job)(spark, args.data_dir).write.mode("overwrite").parquet(args.output)
+        _job(args.job)(spark, args.data_dir).write.mode("errorifexists").parquet(args.output)
 
 
 if __name__ == "__main__":
