@@ -247,6 +247,8 @@ def merchant_name_resolution(transactions: DataFrame) -> DataFrame:
     names = keep_first(
         votes, ["canonical_key"], [F.col("_n").desc(), F.col("_spelling")]
     ).select("canonical_key", F.col("_spelling").alias("canonical_merchant"))
-    return raw.join(names, "canonical_key", "left").select(
+    # Card descriptors carry unique reference numbers, so one merchant can have
+    # a huge number of raw spellings: split that key in the join.
+    return join_splitting_hot_keys(raw, names, "canonical_key", "left", ["merchant"]).select(
         "merchant", "canonical_key", "canonical_merchant", "transactions"
     )
