@@ -278,3 +278,23 @@ def test_stateful_streams_survive_a_restart(spark, tmp_path):
     expected_silver = batch.current_of_day(feed, TRANSACTIONS)
     assert tuples(silver) == tuples(expected_silver.select(*silver.columns))
     assert tuples(quality) == tuples(file_quality(feed, TRANSACTIONS))
+
+
+def test_landing_write_read_round_trip(spark, tmp_path):
+    from ledgerlake.operators.synth import synthesize_feeds
+    from ledgerlake.sources.landing import write_landing
+
+    root = str(tmp_path / "synth_landing")
+    feeds = synthesize_feeds(spark, 300, D1, seed=9)
+    # Odd values made up for the test: outer spaces, a comma, a quote, non-ASCII.
+    odd = spark.createDataFrame(
+        [(" T9 ", "A1", "C1", "1,5", 'say "hi"', " Café ", "2024-03-01 1:2:3", D1,
+          "transactions_2024-03-01.csv")],
+        ", ".join(f"{c} string" for c in TRANSACTIONS.columns) + ", process_date date, file_name string",
+    )
+    for name, entity in (("customers", CUSTOMERS), ("accounts", ACCOUNTS), ("transactions", TRANSACTIONS)):
+        rows = feeds[name] if name != "transactions" else feeds[name].unionByName(odd)
+        write_landing(rows, entity, root)
+        back = read_landing(spark, root, entity, [D1])
+        cols = [*entity.columns, "process_date", "file_name"]
+        assert tuples(back.select(cols), cols) == tuples(rows.select(cols), cols)
