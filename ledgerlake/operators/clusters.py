@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import phone_key
-from ledgerlake.operators.joins import hot_keys, join_splitting_hot_keys
+from ledgerlake.operators.joins import hot_keys, join_splitting_hot_keys, shuffle_partitions
 from ledgerlake.sources.tables import checkpoint
 
 
@@ -46,8 +46,7 @@ def connected_labels(links: DataFrame, max_rounds: int = 100) -> DataFrame:
         links.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
     )
     # The links never change between rounds, so their hot contacts are found once.
-    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = checkpoint(hot_keys(links, "contact", partitions))
+    hot = checkpoint(hot_keys(links, "contact", shuffle_partitions(links)))
     for _ in range(max_rounds):
         by_contact = (
             links.join(labels, "customer_id")

@@ -12,9 +12,9 @@ the split is done explicitly:
    hot; there are at most ``HOT_FACTOR * partitions`` of them, so the list has
    a proven size bound and is broadcast;
 3. rows of a hot key get a salt in ``[0, buckets)`` from a hash of their
-   identifying columns, with ``buckets`` proportional to the key's share
-   (about two per partition's worth of rows); the
-   small side's row for a hot key is repeated once per salt;
+   identifying columns, with ``buckets`` proportional to the key's share (about
+   two per partition's worth of rows); the small side's row for a hot key is
+   repeated once per salt;
 4. the join runs on (key, salt). Other keys use salt 0, NULL keys match
    nothing, and each big row still meets exactly the one small row of its key.
 """
@@ -33,6 +33,14 @@ BUCKETS_PER_PARTITION = 2
 MIN_HOT_ROWS = 10_000
 
 
+def shuffle_partitions(big: DataFrame) -> int:
+    """The session's shuffle partition count (200 when it is not a plain number)."""
+    try:
+        return int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        return 200
+
+
 def hot_keys(big: DataFrame, key: str, partitions: int, min_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """(key, _buckets) for keys holding more than 1/(HOT_FACTOR*partitions) of the rows."""
     counts = big.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
@@ -68,10 +76,8 @@ def join_splitting_hot_keys(
     left_anti, where ``small`` has at most one row per key; ``row_id`` columns
     spread a hot key's rows over its buckets. Pass ``hot`` (from ``hot_keys``)
     when the same big side is joined repeatedly."""
-    spark = big.sparkSession
     if hot is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        hot = hot_keys(big, key, partitions, min_rows)
+        hot = hot_keys(big, key, shuffle_partitions(big), min_rows)
     hot = F.broadcast(hot)
     salted_big = big.join(hot, key, "left").withColumn(
         "_salt",

@@ -17,7 +17,11 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import fold_upper, merchant_key
 from ledgerlake.operators.dedup import keep_first
-from ledgerlake.operators.joins import hot_keys_from_counts, join_splitting_hot_keys
+from ledgerlake.operators.joins import (
+    hot_keys_from_counts,
+    join_splitting_hot_keys,
+    shuffle_partitions,
+)
 from ledgerlake.operators.reports import customer_account_360
 
 
@@ -174,7 +178,7 @@ def transaction_anomaly_scores(transactions: DataFrame) -> DataFrame:
     """
     logs = transactions.withColumn("_x", F.log1p(F.col("amount").cast("double")))
 
-    partitions = int(transactions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(transactions)
 
     def stats(key: str, prefix: str) -> DataFrame:
         return logs.groupBy(key).agg(
