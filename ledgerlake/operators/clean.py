@@ -52,11 +52,14 @@ def stamp_load_time(staged: DataFrame, at: datetime | None = None) -> DataFrame:
     return staged.withColumn("ingestion_timestamp", ts)
 
 
-def current_rows(history: DataFrame, entity: Entity) -> DataFrame:
-    """Newest surviving history row per non-NULL key, still raw text."""
-    return keep_first(
-        history.filter(F.col(entity.key).isNotNull()), [entity.key], across_days_order(entity)
-    )
+def current_rows(history: DataFrame, entity: Entity, per_day: bool = False) -> DataFrame:
+    """Newest surviving history row per non-NULL key, still raw text.
+
+    ``per_day`` keys rows by (process_date, key) instead, for feeds whose ids
+    restart every day.
+    """
+    by = ["process_date", entity.key] if per_day else [entity.key]
+    return keep_first(history.filter(F.col(entity.key).isNotNull()), by, across_days_order(entity))
 
 
 def valid_transactions(rows: DataFrame) -> DataFrame:
@@ -132,10 +135,11 @@ def silver_accounts(history: DataFrame) -> DataFrame:
     return clean_accounts(current_rows(history, ACCOUNTS))
 
 
-def silver_transactions(history: DataFrame) -> DataFrame:
+def silver_transactions(history: DataFrame, per_day: bool = False) -> DataFrame:
     """Current valid transactions: invalid rows are dropped *before* deduplication,
-    so a newer invalid row never hides an older valid one."""
-    return clean_transactions(current_rows(valid_transactions(history), TRANSACTIONS))
+    so a newer invalid row never hides an older valid one. ``per_day`` keeps one
+    row per (process_date, transaction_id), for ids that restart every day."""
+    return clean_transactions(current_rows(valid_transactions(history), TRANSACTIONS, per_day))
 
 
 SILVER_BUILDERS = {

@@ -127,21 +127,28 @@ def load_history(
     history_path: str,
     at: datetime | None = None,
     days: Iterable[date] | None = None,
+    replace: Iterable[date] = (),
 ) -> set[date]:
-    """Append staged days that history does not hold yet; return the days appended.
+    """Append staged days that history does not hold yet; return the days written.
 
-    Days already in history are found from its file names; pass ``days`` when
-    the caller knows which days ``staged`` holds, to skip scanning for them.
+    Days already in history are found from its file names and skipped, except
+    the days in ``replace``, whose history partition is rewritten from the
+    staged rows (to repair a day). Pass ``days`` when the caller knows which
+    days ``staged`` holds, to skip scanning for them.
     """
     done = partition_days(spark, history_path)
     if days is None:
         days = {r[0] for r in staged.select(PARTITION).distinct().collect()}
-    days = set(days) - done
-    if not days:
-        return set()
-    batch = staged.filter(F.col(PARTITION).isin(sorted(days)))
-    append_partitions(stamp_load_time(batch, at).select(*history_columns(entity)), history_path)
-    return days
+    days = set(days)
+    redo = days & set(replace) & done
+    new = days - done
+    if new:
+        batch = staged.filter(F.col(PARTITION).isin(sorted(new)))
+        append_partitions(stamp_load_time(batch, at).select(*history_columns(entity)), history_path)
+    if redo:
+        batch = staged.filter(F.col(PARTITION).isin(sorted(redo)))
+        write_partitions(stamp_load_time(batch, at).select(*history_columns(entity)), history_path)
+    return new | redo
 
 
 def read_history(spark: SparkSession, path: str, entity: Entity) -> DataFrame:

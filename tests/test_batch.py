@@ -298,3 +298,20 @@ def test_landing_write_read_round_trip(spark, tmp_path):
         back = read_landing(spark, root, entity, [D1])
         cols = [*entity.columns, "process_date", "file_name"]
         assert tuples(back.select(cols), cols) == tuples(rows.select(cols), cols)
+
+
+def test_history_replace_rewrites_only_the_named_day(spark, tmp_path):
+    root = landing(tmp_path)
+    staging, history = str(tmp_path / "stg"), str(tmp_path / "hist")
+    batch.stage_landing(spark, root, TRANSACTIONS, [D1, D2], staging)
+    staged = batch.read_staged(spark, staging, TRANSACTIONS)
+    assert batch.load_history(spark, staged, TRANSACTIONS, history) == {D1, D2}
+    before = batch.read_history(spark, history, TRANSACTIONS)
+    d2_before = tuples(before.filter(F.col("process_date") == D2), None)
+    written = batch.load_history(spark, staged, TRANSACTIONS, history, replace=[D1])
+    assert written == {D1}
+    after = batch.read_history(spark, history, TRANSACTIONS)
+    assert tuples(after.filter(F.col("process_date") == D2), None) == d2_before
+    assert tuples(after.filter(F.col("process_date") == D1)) == tuples(
+        staged.filter(F.col("process_date") == D1)
+    )

@@ -236,3 +236,13 @@ def test_current_table_keys_unique_and_present(spark):
     assert t.filter(F.col("transaction_id").isNull()).count() == 0
     assert t.count() == t.select("transaction_id").distinct().count()
     assert t.filter(F.col("amount") <= 0).count() == 0
+
+
+def test_ids_restarting_daily_can_be_kept_per_day(spark):
+    data = [
+        ("T1", "A1", "C1", "10", "debit", None, "2024-03-01 1:0:0", D1),
+        ("T1", "A2", "C2", "20", "debit", None, "2024-03-02 1:0:0", D2),
+    ]
+    hist = clean.stamp_load_time(rows(spark, TRANSACTIONS, data))
+    assert clean.silver_transactions(hist).count() == 1
+    assert clean.silver_transactions(hist, per_day=True).count() == 2
