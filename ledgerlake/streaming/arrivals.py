@@ -65,19 +65,28 @@ def landing_stream(
     )
 
 
-def run_until_caught_up(stream_writer, checkpoint_dir: str) -> StreamingQuery:
-    """Process every file available now, in as many micro-batches as needed, then stop."""
-    query = (
+def start_caught_up_run(stream_writer, checkpoint_dir: str) -> StreamingQuery:
+    """Start processing every file available now, in as many micro-batches as needed."""
+    return (
         stream_writer.option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
+
+
+def wait_for(query: StreamingQuery) -> StreamingQuery:
+    """Wait until a caught-up run stops; raise its failure, if any."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return query
 
 
+def run_until_caught_up(stream_writer, checkpoint_dir: str) -> StreamingQuery:
+    """Process every file available now, in as many micro-batches as needed, then stop."""
+    return wait_for(start_caught_up_run(stream_writer, checkpoint_dir))
+
+
 # --- Staging as files arrive -----------------------------------------------------
 
 
@@ -285,13 +294,20 @@ def streaming_file_quality(
     checkpoint_root: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Quality figures of each landing file, computed once as the file arrives."""
+    """Quality figures of each landing file, computed once as the file arrives.
+
+    The entities' streams are independent (each writes its own partitions), so
+    they run side by side.
+    """
+    running = []
     for e in entities:
         stream = landing_stream(spark, landing_root, e, max_files_per_trigger)
         writer = stream.writeStream.foreachBatch(
             lambda batch, batch_id, e=e: append_file_quality(batch, e, result_path, batch_id)
         )
-        run_until_caught_up(writer, f"{checkpoint_root}/{e.name}")
+        running.append(start_caught_up_run(writer, f"{checkpoint_root}/{e.name}"))
+    for query in running:
+        wait_for(query)
     return read_table(spark, result_path).select(
         "entity",
         "file_name",
