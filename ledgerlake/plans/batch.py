@@ -45,9 +45,10 @@ from ledgerlake.operators.clean import (
     valid_transactions,
 )
 from ledgerlake.operators.dedup import keep_first
+from ledgerlake.operators.synth import synthesize_feeds
 from ledgerlake.plans.current import ACCOUNT_ORDER_SQL, CUSTOMER_ORDER_SQL, TRANSACTION_ORDER_SQL
 from ledgerlake.sources.feeds import read_feed, read_loaded_batches
-from ledgerlake.sources.landing import landed_days, read_landing
+from ledgerlake.sources.landing import landed_days, read_landing, write_landing
 from ledgerlake.sources.tables import (
     PARTITION,
     EmptyBatch,
@@ -363,6 +364,21 @@ def refresh_reports(
     return read_table(spark, layer_path(table_root, GOLD, "customer_account_360"))
 
 
+def synthesize_landing(
+    spark: SparkSession, landing_root: str, rows: int, days: Iterable[date], seed: int = 1
+) -> None:
+    """Write synthesized dirty feeds for ``days`` as landing files under ``landing_root``.
+
+    ``rows`` customers and accounts and ten times as many transactions per day;
+    see ``operators.synth.synthesize_feeds``. Handy for exercising the whole
+    pipeline from CSV at any size.
+    """
+    for i, day in enumerate(sorted(set(days))):
+        feeds = synthesize_feeds(spark, rows, day, seed + i)
+        for e in ENTITIES.values():
+            write_landing(feeds[e.name], e, landing_root)
+
+
 # --- Jobs over a data folder of landed feed tables ----------------------------------
 
 

@@ -315,3 +315,12 @@ def test_history_replace_rewrites_only_the_named_day(spark, tmp_path):
     assert tuples(after.filter(F.col("process_date") == D1)) == tuples(
         staged.filter(F.col("process_date") == D1)
     )
+
+
+def test_pipeline_runs_on_synthesized_landing_files(spark, tmp_path):
+    landing_root = str(tmp_path / "synth")
+    batch.synthesize_landing(spark, landing_root, 200, [D1, D2], seed=3)
+    view = batch.refresh_reports(spark, landing_root, str(tmp_path / "lake"))
+    customers = view.count()
+    assert customers == view.select("customer_id").distinct().count() > 150
+    assert view.filter("total_transactions IS NOT NULL").count() > 0
