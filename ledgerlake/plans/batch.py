@@ -31,6 +31,7 @@ from datetime import date, datetime, timezone
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlake.entities import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS, Entity
 from ledgerlake.operators import reports
@@ -69,6 +70,25 @@ SILVER = "silver"
 GOLD = "gold"
 
 
+# Column order of the current tables (a day-partitioned table reads back with
+# process_date last).
+CURRENT_COLUMNS = {
+    CUSTOMERS.name: [
+        "customer_id", "first_name", "last_name", "email", "phone", "city", "country",
+        "updated_at", "process_date", "ingestion_timestamp", "full_name", "email_domain",
+    ],
+    ACCOUNTS.name: [
+        "account_id", "customer_id", "account_type", "balance", "created_at", "process_date",
+        "ingestion_timestamp", "account_status",
+    ],
+    TRANSACTIONS.name: [
+        "transaction_id", "account_id", "customer_id", "amount", "transaction_type", "merchant",
+        "transaction_date", "process_date", "ingestion_timestamp", "timestamp", "year", "month",
+        "day",
+    ],
+}
+
+
 def layer_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
@@ -279,6 +299,54 @@ def upsert_current(
     return read_table(spark, path).select(*incoming.columns)
 
 
+def upsert_current_by_day(
+    spark: SparkSession, path: str, day_rows: DataFrame, entity: Entity, at: datetime | None = None
+) -> DataFrame:
+    """Merge landed rows of a new batch into a current table partitioned by day.
+
+    The table at ``path`` is partitioned by the survivor's ``process_date``. A
+    merge reads only the key and day of the existing rows to find keys that
+    arrive again; it rewrites the days holding replaced rows and writes the new
+    rows, and leaves every other day untouched. For transactions, whose ids
+    rarely repeat, the daily cost then follows the new day, not the table.
+    Same rules as ``upsert_current``: per key the newest day wins and on the
+    same day the existing row stays, so merging a day twice changes nothing.
+    """
+    incoming = current_of_day(day_rows, entity, at)
+    cols = incoming.columns
+    key = entity.key
+    existing = try_read_table(spark, path)
+    if existing is None:
+        write_partitions(incoming, path)
+        return read_table(spark, path).select(*cols)
+    arriving = incoming.select(key, F.col(PARTITION).alias("_arriving_day"))
+    # Existing (key, day) of keys that arrive again: small next to the table.
+    clash = checkpoint(existing.select(key, PARTITION).join(arriving, key))
+    stays = clash.filter(F.col(PARTITION) >= F.col("_arriving_day")).select(key)
+    replaced = clash.filter(F.col(PARTITION) < F.col("_arriving_day")).select(key, PARTITION)
+    replaced_days = sorted({r[0] for r in replaced.select(PARTITION).distinct().collect()})
+    out = incoming.join(stays, key, "left_anti")
+    if replaced_days:
+        remaining = (
+            existing.filter(F.col(PARTITION).isin(replaced_days))
+            .join(replaced.select(key), key, "left_anti")
+            .select(*cols)
+        )
+        out = out.unionByName(remaining)
+    out = checkpoint(out)
+    written = {r[0] for r in out.select(PARTITION).distinct().collect()}
+    write_partitions(out, path)
+    # A day whose rows were all replaced gets an empty partition.
+    empty_schema = StructType([f for f in out.schema.fields if f.name != PARTITION])
+    for day in sorted(set(replaced_days) - written):
+        (
+            spark.createDataFrame([], empty_schema)
+            .write.mode("overwrite")
+            .parquet(f"{path.rstrip('/')}/{PARTITION}={day.isoformat()}")
+        )
+    return read_table(spark, path).select(*cols)
+
+
 # --- End-to-end refresh ------------------------------------------------------------
 
 
@@ -303,14 +371,27 @@ def _refresh_entity(
     history = layer_path(table_root, BRONZE, entity.name)
     added = load_history(spark, staged, entity, history, at, days)
     silver_path = layer_path(table_root, SILVER, entity.name)
+    # Transaction ids rarely repeat, so the current transactions grow with
+    # history; that table is partitioned by the survivor's day so a merge
+    # rewrites only the days it touches.
+    by_day = entity is TRANSACTIONS
     existing = try_read_table(spark, silver_path) if incremental else None
     if existing is None:
-        overwrite_table(SILVER_BUILDERS[entity.name](read_history(spark, history, entity)), silver_path)
+        rebuilt = SILVER_BUILDERS[entity.name](read_history(spark, history, entity))
+        if by_day:
+            rebuilt.write.mode("overwrite").partitionBy(PARTITION).parquet(silver_path)
+        else:
+            overwrite_table(rebuilt, silver_path)
     elif added:
-        incoming = current_of_day(staged.filter(F.col(PARTITION).isin(sorted(added))), entity, at)
-        merged = merge_current(existing.select(*incoming.columns), incoming, entity.key)
-        overwrite_table(checkpoint(merged), silver_path)
-    return read_table(spark, silver_path)
+        new_rows = staged.filter(F.col(PARTITION).isin(sorted(added)))
+        if by_day:
+            upsert_current_by_day(spark, silver_path, new_rows, entity, at)
+        else:
+            incoming = current_of_day(new_rows, entity, at)
+            merged = merge_current(existing.select(*incoming.columns), incoming, entity.key)
+            overwrite_table(checkpoint(merged), silver_path)
+    current = read_table(spark, silver_path)
+    return current.select(*[c for c in CURRENT_COLUMNS[entity.name] if c in current.columns])
 
 
 def refresh_reports(

@@ -227,7 +227,7 @@ def test_incremental_refresh_equals_rebuild_in_any_day_order(spark, tmp_path):
             rebuilt = batch.SILVER_BUILDERS[entity.name](
                 batch.read_history(spark, batch.layer_path(table_root, batch.BRONZE, entity.name), entity)
             )
-            assert tuples(silver) == tuples(rebuilt)
+            assert tuples(silver) == tuples(rebuilt.select(*silver.columns))
 
 
 def _two_waves(root, stream_root, late):
@@ -324,3 +324,32 @@ def test_pipeline_runs_on_synthesized_landing_files(spark, tmp_path):
     customers = view.count()
     assert customers == view.select("customer_id").distinct().count() > 150
     assert view.filter("total_transactions IS NOT NULL").count() > 0
+
+
+def test_merge_by_day_equals_whole_table_merge(spark, tmp_path):
+    root = landing(tmp_path)
+    for entity in (CUSTOMERS, ACCOUNTS, TRANSACTIONS):
+        feed = _feed(spark, root, entity, [D1, D2])
+        whole, by_day = str(tmp_path / f"whole_{entity.name}"), str(tmp_path / f"day_{entity.name}")
+        # New day, then a late older day, then the new day again.
+        for day in (D2, D1, D2):
+            rows = feed.filter(F.col("process_date") == day)
+            a = batch.upsert_current(spark, whole, rows, entity)
+            b = batch.upsert_current_by_day(spark, by_day, rows, entity)
+            assert tuples(b) == tuples(a.select(*b.columns))
+        assert tuples(b) == tuples(batch.current_of_day(feed, entity).select(*b.columns))
+
+
+def test_merge_by_day_empties_a_day_whose_rows_all_moved(spark, tmp_path):
+    schema = ", ".join(f"{c} string" for c in TRANSACTIONS.columns) + ", process_date date"
+    # Made-up rows: T9 alone on day 1, sent again (changed) on day 2.
+    day1 = spark.createDataFrame([("T9", "A1", "C1", "5.00", "debit", None, "2024-03-01 1:0:0", D1)], schema)
+    day2 = spark.createDataFrame(
+        [("T9", "A1", "C1", "6.00", "debit", None, "2024-03-02 1:0:0", D2),
+         ("T8", "A1", "C1", "7.00", "debit", None, "2024-03-02 2:0:0", D2)], schema
+    )
+    path = str(tmp_path / "cur")
+    batch.upsert_current_by_day(spark, path, day1, TRANSACTIONS)
+    out = batch.upsert_current_by_day(spark, path, day2, TRANSACTIONS)
+    got = {(r.transaction_id, str(r.amount), r.process_date) for r in out.collect()}
+    assert got == {("T9", "6.00", D2), ("T8", "7.00", D2)}
