@@ -379,7 +379,12 @@ def _refresh_entity(
     if existing is None:
         rebuilt = SILVER_BUILDERS[entity.name](read_history(spark, history, entity))
         if by_day:
-            rebuilt.write.mode("overwrite").partitionBy(PARTITION).parquet(silver_path)
+            (
+                rebuilt.hint("rebalance", PARTITION)
+                .write.mode("overwrite")
+                .partitionBy(PARTITION)
+                .parquet(silver_path)
+            )
         else:
             overwrite_table(rebuilt, silver_path)
     elif added:
