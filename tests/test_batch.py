@@ -353,3 +353,32 @@ def test_merge_by_day_empties_a_day_whose_rows_all_moved(spark, tmp_path):
     out = batch.upsert_current_by_day(spark, path, day2, TRANSACTIONS)
     got = {(r.transaction_id, str(r.amount), r.process_date) for r in out.collect()}
     assert got == {("T9", "6.00", D2), ("T8", "7.00", D2)}
+
+
+def test_merge_by_day_rewrites_only_touched_days(spark, tmp_path):
+    D3, D4 = dt.date(2024, 3, 3), dt.date(2024, 3, 4)
+    schema = ", ".join(f"{c} string" for c in TRANSACTIONS.columns) + ", process_date date"
+
+    def day(rows, when):
+        # Made-up transactions for the test.
+        return spark.createDataFrame(
+            [(t, "A1", "C1", a, "debit", None, f"{when} 1:0:0", when) for t, a in rows], schema
+        )
+
+    def files(path, d):
+        folder = os.path.join(path, f"process_date={d.isoformat()}")
+        return sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+
+    path = str(tmp_path / "cur")
+    batch.upsert_current_by_day(spark, path, day([("T1", "1.00"), ("T2", "2.00")], D1), TRANSACTIONS)
+    batch.upsert_current_by_day(spark, path, day([("T3", "3.00")], D2), TRANSACTIONS)
+    before = {d: files(path, d) for d in (D1, D2)}
+    # A new day with new ids touches no existing day.
+    batch.upsert_current_by_day(spark, path, day([("T4", "4.00")], D3), TRANSACTIONS)
+    assert {d: files(path, d) for d in (D1, D2)} == before
+    # T1 arrives again: only day 1 (where it lived) and the new day are written.
+    out = batch.upsert_current_by_day(spark, path, day([("T1", "9.00")], D4), TRANSACTIONS)
+    assert files(path, D2) == before[D2]
+    assert files(path, D1) != before[D1]
+    got = {(r.transaction_id, str(r.amount), r.process_date) for r in out.collect()}
+    assert got == {("T1", "9.00", D4), ("T2", "2.00", D1), ("T3", "3.00", D2), ("T4", "4.00", D3)}
