@@ -2,18 +2,8 @@
 
 The links form a bipartite graph: customers on one side, contact values (a
 cleaned email with an '@', or the last ten digits of a phone) on the other.
-Components are found by min-label propagation: every customer starts with its
-own id as label; each round, a contact value takes the smallest label among
-its customers, and each customer the smallest label among its values. Labels
-only decrease, and after as many rounds as the longest chain of links they
-stop changing; each component then carries its smallest customer id.
-
-No pairs are formed: each round is two aggregations and two many-to-one
-joins over the link list, whose size is at most two rows per customer. A
-contact value shared by a third of all customers is reduced by the partial
-aggregation before the shuffle, and adaptive execution splits its skewed
-join partition. Each round's labels are checkpointed to shared storage, so
-the plan stays short and a lost executor recomputes at most one round.
+Its connected components are the groups; no pairs of customers are formed, and
+the number of rounds grows with the logarithm of the longest chain of links.
 """
 
 from __future__ import annotations
@@ -22,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import phone_key
-from ledgerlake.operators.joins import hot_keys, join_splitting_hot_keys, shuffle_partitions
-from ledgerlake.sources.tables import checkpoint
+from ledgerlake.operators.components import connected_components
+from ledgerlake.operators.joins import join_splitting_hot_keys
 
 
 def contact_links(customers: DataFrame) -> DataFrame:
@@ -36,44 +26,31 @@ def contact_links(customers: DataFrame) -> DataFrame:
         .distinct()
     )
     shared = links.groupBy("contact").agg(F.count(F.lit(1)).alias("n")).filter("n >= 2")
-    return links.join(shared.select("contact"), "contact", "left_semi")
+    return join_splitting_hot_keys(
+        links, shared.select("contact"), "contact", "left_semi", ["customer_id"]
+    )
 
 
-def connected_labels(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_labels(links: DataFrame) -> DataFrame:
     """(customer_id, label): the smallest customer id reachable through shared contacts."""
-    links = checkpoint(links)
-    labels = checkpoint(
-        links.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
+    # Customers sort before contacts, so a component's smallest node is a customer.
+    edges = links.select(
+        F.concat(F.lit("0"), "customer_id").alias("src"), F.concat(F.lit("1"), "contact").alias("dst")
     )
-    # The links never change between rounds, so their hot contacts are found once.
-    hot = checkpoint(hot_keys(links, "contact", shuffle_partitions(links)))
-    for _ in range(max_rounds):
-        by_contact = (
-            links.join(labels, "customer_id")
-            .groupBy("contact")
-            .agg(F.min("label").alias("label"))
-        )
-        # A contact shared by many customers is a hot key of this join.
-        joined = join_splitting_hot_keys(
-            links, by_contact, "contact", "inner", ["customer_id"], hot=hot
+    return (
+        connected_components(edges)
+        .filter(F.col("node").startswith("0"))
+        .select(
+            F.substring("node", 2, 2**31 - 1).alias("customer_id"),
+            F.substring("component", 2, 2**31 - 1).alias("label"),
         )
-        updated = checkpoint(joined.groupBy("customer_id").agg(F.min("label").alias("label")))
-        changed = (
-            updated.join(labels.withColumnRenamed("label", "old"), "customer_id")
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"customer clusters did not settle in {max_rounds} rounds")
+    )
 
 
 def duplicate_customer_clusters(customers: DataFrame) -> DataFrame:
     """One row per customer in a group of two or more: customer_id, cluster_id, cluster_size."""
     labels = connected_labels(contact_links(customers))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
+    return join_splitting_hot_keys(labels, sizes, "label", "inner", ["customer_id"]).select(
         "customer_id", F.col("label").alias("cluster_id"), "cluster_size"
     )

@@ -15,8 +15,9 @@ the split is done explicitly:
    identifying columns, with ``buckets`` proportional to the key's share (about
    two per partition's worth of rows); the small side's row for a hot key is
    repeated once per salt;
-4. the join runs on (key, salt). Other keys use salt 0, NULL keys match
-   nothing, and each big row still meets exactly the one small row of its key.
+4. the join runs on (key, salt). Other keys use salt 0, and each big row still
+   meets exactly the one small row of its key. Rows with a NULL key match
+   nothing, so they are spread over all salts rather than sent to one task.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ HOT_FACTOR = 4
 # Salt buckets per partition's worth of rows: more, smaller buckets make two
 # buckets of one hot key less likely to land in the same task.
 BUCKETS_PER_PARTITION = 2
+# Below this many rows a key is not worth splitting. It changes only the plan:
+# the joined rows are the same for any value.
 MIN_HOT_ROWS = 10_000
 
 
@@ -76,15 +79,16 @@ def join_splitting_hot_keys(
     left_anti, where ``small`` has at most one row per key; ``row_id`` columns
     spread a hot key's rows over its buckets. Pass ``hot`` (from ``hot_keys``)
     when the same big side is joined repeatedly."""
+    partitions = shuffle_partitions(big)
     if hot is None:
-        hot = hot_keys(big, key, shuffle_partitions(big), min_rows)
+        hot = hot_keys(big, key, partitions, min_rows)
     hot = F.broadcast(hot)
+    row_hash = F.xxhash64(*[F.col(c) for c in row_id])
     salted_big = big.join(hot, key, "left").withColumn(
         "_salt",
-        F.when(
-            F.col("_buckets").isNotNull(),
-            F.pmod(F.xxhash64(*[F.col(c) for c in row_id]), F.col("_buckets")),
-        ).otherwise(F.lit(0)).cast("bigint"),
+        F.when(F.col("_buckets").isNotNull(), F.pmod(row_hash, F.col("_buckets")))
+        .when(F.col(key).isNull(), F.pmod(row_hash, F.lit(BUCKETS_PER_PARTITION * partitions)))
+        .otherwise(F.lit(0)).cast("bigint"),
     ).drop("_buckets")
     salted_small = small.join(hot, key, "left").withColumn(
         "_salt",
