@@ -1,10 +1,10 @@
 """Exact duplicates by content sort.
 
 Texts are compared after each run of white space became one space. The rows
-are range-partitioned by their whole normalised text (Spark samples the
-splitters) and sorted on disk, so equal texts become neighbours; neighbours
-are compared in full, and of equal texts the row with the smallest doc_id
-stays.
+are range-partitioned by the beginning of their normalised text, and by digest
+where many texts begin alike (Spark samples the splitters, which stay short),
+and sorted on disk, so equal texts become neighbours; neighbours are compared in
+full, and of equal texts the row with the smallest doc_id stays.
 
 A text that very many rows share would fill one range. Such texts are found
 first by counting SHA-256 digests with partial aggregation; their count and
@@ -22,6 +22,8 @@ from ledgerlake.operators.joins import HOT_FACTOR, shuffle_partitions
 
 # Rows from which a text may count as hot; the result does not depend on it.
 MIN_HOT_COPIES = 200
+# What the range splitters are made of.
+SPLIT_BY = ("head", "digest")
 
 
 def normalised(text: Column) -> Column:
@@ -59,10 +61,11 @@ def find_copies(docs: DataFrame) -> DataFrame:
         "hot_size",
         "hot_keep",
         F.when(~is_hot, F.col("content")).alias("content"),
+        F.when(~is_hot, F.substring("content", 1, 32)).alias("head"),
         F.when(is_hot, F.xxhash64("doc_id")).alias("spread"),
     )
-    equal = Window.partitionBy("content", "spread")
-    return placed.repartitionByRange("content", "spread").select(
+    equal = Window.partitionBy(*SPLIT_BY, "spread", "content")
+    return placed.repartitionByRange(*SPLIT_BY, "spread").select(
         "doc_id",
         F.coalesce("hot_keep", F.min("doc_id").over(equal)).alias("keep_id"),
         F.coalesce("hot_size", F.count(F.lit(1)).over(equal)).alias("group_size"),
@@ -77,11 +80,11 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """
     rows = _with_hot_texts(docs.select("doc_id", "text", F.struct("*").alias("row")))
     first = F.col("hot_keep").isNull() | F.col("doc_id").eqNullSafe(F.col("hot_keep"))
-    equal = Window.partitionBy("content").orderBy(F.col("doc_id").asc_nulls_last())
+    equal = Window.partitionBy(*SPLIT_BY, "content").orderBy(F.col("doc_id").asc_nulls_last())
     return (
         rows.filter(first)
-        .select("doc_id", "content", "row")
-        .repartitionByRange("content")
+        .select("doc_id", "digest", F.substring("content", 1, 32).alias("head"), "content", "row")
+        .repartitionByRange(*SPLIT_BY)
         .withColumn("place", F.row_number().over(equal))
         .filter("place = 1")
         .select("row.*")

@@ -62,6 +62,8 @@ def source_targets(sizes: DataFrame, schedules: Sequence[Schedule], max_repeats:
     its limit when its fair share exceeds ``max_repeats`` times its size; with
     sources ordered by limit over weight, those at their limit come first.
     """
+    if not all(integral(s) > 0 for s in schedules):
+        raise ValueError("every schedule needs a weight above 0")
     by_name = Window.orderBy(F.col("source").isNull(), "source")
     weights = F.array(*[F.lit(float(integral(s))) for s in schedules])
     numbered = sizes.withColumn("schedule", (F.row_number().over(by_name) - 1) % len(schedules))
@@ -120,7 +122,7 @@ def plan_mix(
     def place(turn: Column) -> Column:
         start = begin + turn * F.col("source_size")
         taken = F.greatest(F.lit(0), F.least(F.col("size"), words - start)).cast("bigint")
-        share = (start + taken / 2) / words
+        share = F.when(words > 0, (start + taken / 2) / F.greatest(words, F.lit(1)))
         time = F.lit(None).cast("double")
         for number, schedule in enumerate(schedules):
             time = F.when(F.col("schedule") == number, due_time(share, schedule)).otherwise(time)

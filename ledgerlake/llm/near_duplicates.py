@@ -79,7 +79,7 @@ def signatures(docs: DataFrame, words: int = 5) -> DataFrame:
             keys = np.repeat(salts[None], len(values), axis=0)
             for k in range(ROWS):
                 keys = mix(keys + values[:, :, k])
-            filled, keys = iter(values.astype(np.uint8).reshape(len(values), -1)), iter(keys.view(np.int64))
+            filled, keys = iter(values.astype(np.uint8).reshape(-1, BANDS * ROWS)), iter(keys.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").cast(pa.int64()),

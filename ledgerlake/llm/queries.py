@@ -40,12 +40,12 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     size = F.coalesce(F.regexp_count("text", F.lit(mixing.WORD)), F.lit(0)).cast("bigint")
     sizes = stored(docs.select("doc_id", "source", size.alias("size")), "mix-sizes")
-    first = F.get("places", F.lit(0))["time"]
+    first = F.get("places", F.lit(0))["time"].asc_nulls_last()
     return (
         mixing.plan_mix(sizes)
         .select("doc_id", "size", "source_size", "target", "taken", "source", "places")
-        .repartitionByRange(first.asc_nulls_last())
-        .sortWithinPartitions(first.asc_nulls_last())
+        .repartitionByRange(first, F.xxhash64("doc_id"))
+        .sortWithinPartitions(first)
     )
 
 
