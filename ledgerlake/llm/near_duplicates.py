@@ -12,18 +12,20 @@ compared with the others, confirmed links are merged into components, and only
 buckets whose members still lie in different components go on, with more
 members each round, until none is left. A bucket of copies of one text is
 settled by its first member; no candidate pair is left out unless its ends are
-connected already. Pairs whose sampled similarity is far below the threshold
-are dropped before their full sets are read.
+connected already. One bit of every hash value travels with a bucket's members:
+pairs whose bits differ far more than those of similar sets do are dropped on
+the spot, and only texts that remain in some pair are read again in full.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import stored
@@ -34,9 +36,11 @@ from ledgerlake.operators.joins import join_splitting_hot_keys
 BANDS = 36
 ROWS = 6
 PERMUTATIONS = BANDS * ROWS // 2
-# Sampled similarity may fall this far below the true one: over five standard deviations.
-MARGIN = 0.13
+# Bits of similar sets may differ by this share more than expected: five standard deviations.
+MARGIN = 0.09
 HOT_ROWS = 1_000
+# Slots of the bitmap that spares texts of no pair the shuffle; it never grows.
+SLOTS = 1 << 20
 
 
 def _signature(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np.ndarray:
@@ -52,11 +56,11 @@ def _signature(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray) ->
 
 
 def signatures(docs: DataFrame, words: int = 5) -> DataFrame:
-    """doc_id, n_shingles, set_id (16 bytes that name the set), bands and sketch.
+    """doc_id, n_shingles, set_id (16 bytes that name the set), bands and bits.
 
-    Texts without words have no set_id, bands or sketch.
+    Texts without words have no set_id, bands or bits.
     """
-    schema = "doc_id long, n_shingles long, set_id binary, bands array<long>, sketch binary"
+    schema = "doc_id long, n_shingles long, set_id binary, bands array<long>, bits array<long>"
     random = np.random.default_rng(7)
     factors = random.integers(0, 2**31, PERMUTATIONS, np.uint32) * np.uint32(2) + np.uint32(1)
     shifts = random.integers(0, 2**32, PERMUTATIONS, np.uint32)
@@ -79,16 +83,18 @@ def signatures(docs: DataFrame, words: int = 5) -> DataFrame:
             keys = np.repeat(salts[None], len(values), axis=0)
             for k in range(ROWS):
                 keys = mix(keys + values[:, :, k])
-            filled, keys = iter(values.astype(np.uint8).reshape(-1, BANDS * ROWS)), iter(keys.view(np.int64))
+            single = (mix(values.reshape(-1, BANDS * ROWS).astype(np.uint64)) & np.uint64(1)).astype(np.uint8)
+            packed = np.packbits(np.pad(single, ((0, 0), (0, -single.shape[1] % 64))), axis=1)
+            bits, keys = iter(packed.view(np.int64)), iter(keys.view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").cast(pa.int64()),
                     pa.array(counts, pa.int64()),
                     pa.array(names, pa.binary()),
                     pa.array([next(keys) if n else None for n in counts], pa.list_(pa.int64())),
-                    pa.array([next(filled).tobytes() if n else None for n in counts], pa.binary()),
+                    pa.array([next(bits) if n else None for n in counts], pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "n_shingles", "set_id", "bands", "sketch"],
+                names=["doc_id", "n_shingles", "set_id", "bands", "bits"],
             )
 
     return docs.select("doc_id", "text").mapInArrow(describe, schema)
@@ -101,18 +107,19 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     def full(texts: pd.Series) -> pd.Series:
         return pd.Series([shingle_hashes(word_hashes(t), words).view(np.int64) for t in texts], dtype=object)
 
-    rows = docs.select(F.col("doc_id").alias("rep"), "text").join(wanted, "rep", "left_semi")
+    slot = F.pmod(F.xxhash64("rep"), F.lit(SLOTS))
+    word, bit = F.floor(slot / 64).cast("int"), (slot % 64).cast("int")
+    used = [0] * (SLOTS // 64)
+    marks = wanted.select(word.alias("word"), F.expr("1L").alias("one"), bit.alias("bit"))
+    shifted = F.expr("bit_or(shiftleft(one, bit))").alias("bits")
+    for row in marks.groupBy("word").agg(shifted).collect():
+        used[row["word"]] = row["bits"]
+    bitmap = F.from_json(F.lit(json.dumps(used)), "array<bigint>")
+    rows = docs.select(F.col("doc_id").alias("rep"), "text")
+    rows = rows.filter(F.getbit(F.get(bitmap, word), bit) == 1).join(wanted, "rep", "left_semi")
     return rows.dropDuplicates(["rep"]).select("rep", full("text").alias("shingles"))
 
 
-def _agreement(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Share of equal values in two columns of sketches."""
-    if not len(left):
-        return pd.Series([], dtype=float)
-    a, b = (np.frombuffer(b"".join(s), np.uint8).reshape(len(s), -1) for s in (left, right))
-    return pd.Series((a == b).mean(axis=1))
-
-
 def _attach(pairs: DataFrame, values: DataFrame, end: str, name: str) -> DataFrame:
     """Add a column of ``values`` (rep, value) for the document in column ``end``."""
     other = "b" if end == "a" else "a"
@@ -120,12 +127,8 @@ def _attach(pairs: DataFrame, values: DataFrame, end: str, name: str) -> DataFra
     return join_splitting_hot_keys(pairs, renamed, end, "inner", [other], HOT_ROWS)
 
 
-def _confirmed(pairs: DataFrame, reps: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
+def _confirmed(likely: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
-    sketches = reps.select("rep", "sketch")
-    likely = _attach(_attach(pairs, sketches, "a", "sketch_a"), sketches, "b", "sketch_b")
-    close = F.pandas_udf(_agreement, "double")("sketch_a", "sketch_b") >= percent / 100 - MARGIN
-    likely = stored(likely.filter(close).select("a", "b"), "near-duplicate-candidates")
     ends = likely.select(F.col("a").alias("rep")).union(likely.select("b")).distinct()
     sets = stored(_shingle_sets(docs, ends, words), "near-duplicate-sets")
     both = _attach(_attach(likely, sets, "a", "set_a"), sets, "b", "set_b")
@@ -135,9 +138,9 @@ def _confirmed(pairs: DataFrame, reps: DataFrame, docs: DataFrame, percent: int,
 
 
 def _representatives(described: DataFrame) -> DataFrame:
-    """One row per different set: its smallest doc_id, with bands and sketch."""
+    """One row per different set: its smallest doc_id, with bands and bits."""
     return described.filter("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("rep"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
+        F.min("doc_id").alias("rep"), F.first("bands").alias("bands"), F.first("bits").alias("bits")
     )
 
 
@@ -145,37 +148,43 @@ def _components(reps: DataFrame, docs: DataFrame, percent: int, words: int) -> D
     """(rep, component) of the representatives that are linked with another; None without links."""
     entries = reps.select("rep", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
-    entries = stored(
-        join_splitting_hot_keys(entries, shared, "bucket", "left_semi", ["rep"]).withColumn("component", F.col("rep")),
-        "near-duplicate-buckets",
-    )
+    entries = join_splitting_hot_keys(entries, shared, "bucket", "left_semi", ["rep"])
+    entries = entries.join(reps.select("rep", "bits"), "rep").withColumn("component", F.col("rep"))
+    entries = stored(entries, "near-duplicate-buckets")
+    limit = ((100 - percent) / 200 + MARGIN) * BANDS * ROWS
     links, labels, heads = None, None, 1
+
+    def differing(bits: Column) -> Column:
+        pairs = F.zip_with(bits, F.col("bits"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        return F.aggregate(pairs, F.lit(0), lambda n, x: n + x)
+
     while not entries.isEmpty():
         first = Window.partitionBy("bucket").orderBy("rep")
         chosen = (
             entries.withColumn("turn", F.row_number().over(first))
             .filter(F.col("turn") <= heads)
             .groupBy("bucket")
-            .agg(F.collect_list(F.struct("rep", "component")).alias("heads"))
+            .agg(F.collect_list(F.struct("rep", "component", "bits")).alias("heads"))
         )
         met = stored(join_splitting_hot_keys(entries, chosen, "bucket", "inner", ["rep"]), "near-duplicate-round")
         # A head meets the heads before it; every other member meets all heads.
         others = F.filter(
             "heads",
             lambda h: (h["component"] != F.col("component"))
-            & ((h["rep"] < F.col("rep")) | ~F.exists("heads", lambda x: x["rep"] == F.col("rep"))),
+            & ((h["rep"] < F.col("rep")) | ~F.exists("heads", lambda x: x["rep"] == F.col("rep")))
+            & (differing(h["bits"]) <= limit),
         )
         pairs = met.select(F.explode(F.transform(others, lambda h: h["rep"])).alias("x"), F.col("rep").alias("y"))
         pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        found = _confirmed(pairs, reps, docs, percent, words)
+        found = _confirmed(stored(pairs, "near-duplicate-candidates"), docs, percent, words)
         links = found if links is None else links.union(found)
         labels = stored(
             connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))).toDF("rep", "into"),
             "near-duplicate-components",
         )
-        rest = met.filter(~F.exists("heads", lambda x: x["rep"] == F.col("rep"))).select("bucket", "rep")
+        rest = met.filter(~F.exists("heads", lambda x: x["rep"] == F.col("rep"))).select("bucket", "rep", "bits")
         rest = rest.join(labels, "rep", "left").select(
-            "bucket", "rep", F.coalesce("into", "rep").alias("component")
+            "bucket", "rep", "bits", F.coalesce("into", "rep").alias("component")
         )
         open_buckets = (
             rest.groupBy("bucket")
