@@ -222,15 +222,17 @@ def transaction_anomaly_scores(transactions: DataFrame) -> DataFrame:
 
 # Card descriptor wrappers seen around merchant names: a leading processor
 # phrase, and a trailer that starts at a keyword such as REF followed by digits.
-DESCRIPTOR_PREFIX = r"^(pos purchase|card purchase|pos)\s+"
-DESCRIPTOR_TRAILER = r"\s+(ref|terminal|auth|settlement)\b.*$"
+# Without the digits the keyword is part of a name, and so is a lone "pos".
+DESCRIPTOR_PREFIX = r"^(pos purchase|card purchase)\s+"
+DESCRIPTOR_TRAILER = r"\s+(ref|terminal|auth|settlement)\W*\d.*$"
+TERMINAL_PREFIX = r"^pos\s+"
 
 
 def resolved_merchant_key(c: str | Column) -> Column:
     """Merchant key with card descriptor wrappers removed and spaces collapsed."""
-    key = merchant_key(c)
-    key = F.regexp_replace(key, DESCRIPTOR_PREFIX, "")
-    key = F.regexp_replace(key, DESCRIPTOR_TRAILER, "")
+    key = F.regexp_replace(merchant_key(c), DESCRIPTOR_PREFIX, "")
+    bare = F.regexp_replace(key, DESCRIPTOR_TRAILER, "")
+    key = F.when(key != bare, F.regexp_replace(bare, TERMINAL_PREFIX, "")).otherwise(key)
     return F.trim(F.regexp_replace(key, r"\s+", " "))
 
 

@@ -125,65 +125,70 @@ def _repeat(rows: DataFrame, u: Column, rate: float) -> DataFrame:
     return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).drop("_copy")
 
 
+def _hot(u: Column, n: int) -> Column:
+    """A number from 1 to ``n`` where small ones are far more frequent: hot accounts and owners."""
+    return (1 + F.floor(F.pow(u, 4) * n)).cast("bigint")
+
+
 def synthesize_feeds(spark, rows: int, day: date, seed: int = 1) -> dict[str, DataFrame]:
     """Dirty customer, account and transaction feeds for one batch day.
 
-    ``rows`` customers and accounts and ten times as many transactions, with
-    NULL keys, missing emails, orphan owners, case variants of types, negative
-    balances and amounts, colliding transaction ids and exact repeats. Every
+    Made to exercise what the pipeline has to survive: keys that hold a large
+    share of all rows, several versions of a customer or account in one file,
+    transactions posted days late, padded names, malformed emails, money that
+    does not parse, missing keys, unknown owners, reused ids and exact repeats.
+    ``rows`` customers and accounts and ten times as many transactions; every
     value is a hash of (seed, day, column, row id), so the output does not
     depend on the number of partitions and grows linearly with ``rows``.
     """
-    d = day.isoformat()
     n = max(int(rows), 1)
 
     def u(column: str) -> Column:
         return _draw(seed, day, column)
 
-    ids = spark.range(1, n + 1)
-    customers = ids.select(
-        F.when(u("c_null") >= NULL_KEY_RATE, F.concat(F.lit("C"), F.col("id"))).alias("customer_id"),
-        F.concat(F.lit("Given"), F.col("id")).alias("first_name"),
-        F.concat(F.lit("Family"), F.col("id")).alias("last_name"),
-        F.when(u("c_email") >= NULL_EMAIL_RATE, F.concat(F.lit("user"), F.col("id"), F.lit("@mail.example"))).alias("email"),
-        F.lpad(F.col("id").cast("string"), 10, "0").alias("phone"),
-        _pick(u("c_city"), ["Northtown", "Southport", "Eastvale", None]).alias("city"),
-        F.lit("Norway").alias("country"),
-        F.format_string(
-            "%s %02d:%02d:00", F.lit(d), (10 + F.floor(u("c_hour") * 14)).cast("int"),
-            (10 + F.floor(u("c_min") * 50)).cast("int"),
-        ).alias("updated_at"),
+    def rarely(column: str, rate: float, odd: Column, usual: Column) -> Column:
+        return F.when(u(column) < rate, odd).otherwise(usual)
+
+    nothing, number = F.lit(None).cast("string"), F.col("id").cast("string")
+    # One id in eight belongs to the id before it: a second version on the same day.
+    entity = F.when(F.col("id") % 8 == 0, F.greatest(F.col("id") - 1, F.lit(1))).otherwise(F.col("id"))
+    minute = F.floor(u("minute") * 1440).cast("int")
+    name = F.initcap(F.translate(F.conv(number, 10, 16), "0123456789", "ghijklmnop"))
+    mailbox = F.concat(F.lower(name), F.lit("@post"), F.pmod("id", F.lit(9)).cast("string"), F.lit(".example"))
+    customers = spark.range(1, n + 1).select(
+        rarely("no customer", NULL_KEY_RATE, nothing, F.concat(F.lit("C"), entity)).alias("customer_id"),
+        rarely("padding", 0.2, F.concat(F.lit("  "), name, F.lit(" ")), name).alias("first_name"),
+        F.reverse(name).alias("last_name"),
+        F.when(u("mail") < NULL_EMAIL_RATE, nothing)
+        .when(u("mail") < NULL_EMAIL_RATE + 0.03, F.replace(mailbox, F.lit("@"), F.lit(" at ")))
+        .otherwise(rarely("shouting", 0.1, F.upper(mailbox), mailbox)).alias("email"),
+        F.format_string("9%09d", entity).alias("phone"),
+        rarely("no city", 0.25, nothing, F.concat(F.lit("District "), _hot(u("city"), 40))).alias("city"),
+        F.lit("NO").alias("country"),
+        F.date_format(F.make_timestamp_ntz(
+            F.lit(day.year), F.lit(day.month), F.lit(day.day), F.floor(minute / 60), minute % 60, F.lit(0)
+        ), "yyyy-MM-dd HH:mm:ss").alias("updated_at"),
         F.col("id"),
     )
-    accounts = ids.select(
-        F.when(u("a_null") >= NULL_KEY_RATE, F.concat(F.lit("A"), F.col("id"))).alias("account_id"),
-        F.concat(
-            F.lit("C"),
-            F.when(u("a_orphan") < ORPHAN_OWNER_RATE, F.lit(n) + 1 + F.floor(u("a_o") * n))
-            .otherwise(1 + F.floor(u("a_owner") * n)).cast("bigint"),
-        ).alias("customer_id"),
-        _pick(u("a_type"), ["SAVINGS", "CURRENT", "savings"]).alias("account_type"),
-        F.format_string("%.2f", F.lit(-5000.0) + u("a_bal") * 55000.0).alias("balance"),
-        F.lit(d).alias("created_at"),
+    money = F.round(F.exp(u("money") * 11) - 300, 2).cast("decimal(18,2)").cast("string")
+    accounts = spark.range(1, n + 1).select(
+        rarely("no account", NULL_KEY_RATE, nothing, F.concat(F.lit("A"), entity)).alias("account_id"),
+        F.concat(F.lit("C"), rarely("stranger", ORPHAN_OWNER_RATE, n + entity, _hot(u("owner"), n))).alias("customer_id"),
+        _pick(u("kind"), ["CURRENT", "savings", "SAVINGS"]).alias("account_type"),
+        rarely("no number", 0.01, F.lit("N/A"), money).alias("balance"),
+        F.date_sub(F.lit(day), F.floor(u("age") * 3000).cast("int")).cast("string").alias("created_at"),
         F.col("id"),
     )
-    tx_ids = spark.range(1, 10 * n + 1)
-    owner = (1 + F.floor(u("t_acct") * n)).cast("bigint")
-    transactions = tx_ids.select(
-        F.concat(
-            F.lit("T"),
-            F.when(u("t_collide") < COLLIDING_ID_RATE,
-                   1 + F.floor(u("t_other") * 50)).otherwise(F.col("id")).cast("bigint"),
-        ).alias("transaction_id"),
-        F.concat(F.lit("A"), owner).alias("account_id"),
-        F.concat(F.lit("C"), owner).alias("customer_id"),
-        F.format_string("%.2f", F.lit(-100.0) + u("t_amt") * 20100.0).alias("amount"),
-        _pick(u("t_type"), ["debit", "credit", "DEBIT", None]).alias("transaction_type"),
-        _pick(u("t_merch"), ["Corner Shop", "Fuel Stop", "Book Nook", "Tram Co", None]).alias("merchant"),
-        F.format_string(
-            "%s %d:%d:00", F.lit(d), F.floor(u("t_h") * 24).cast("int"),
-            F.floor(u("t_m") * 60).cast("int"),
-        ).alias("transaction_date"),
+    account = _hot(u("account"), n)
+    posted = F.date_sub(F.lit(day), rarely("late", 0.04, 1 + F.floor(u("days") * 3), F.lit(0)).cast("int"))
+    transactions = spark.range(1, 10 * n + 1).select(
+        F.concat(F.lit("T"), rarely("reused", COLLIDING_ID_RATE, F.pmod("id", F.lit(50)), F.col("id"))).alias("transaction_id"),
+        F.concat(F.lit("A"), account).alias("account_id"),
+        F.concat(F.lit("C"), account).alias("customer_id"),
+        rarely("no amount", 0.01, F.lit("n/a"), money).alias("amount"),
+        _pick(u("direction"), ["credit", "DEBIT", "debit", None]).alias("transaction_type"),
+        rarely("no shop", 0.2, nothing, F.concat(F.lit("Shop "), _hot(u("shop"), 500))).alias("merchant"),
+        F.concat_ws(" ", posted, F.concat_ws(":", F.floor(minute / 60), minute % 60, F.lit("00"))).alias("transaction_date"),
         F.col("id"),
     )
     out = {}
@@ -194,6 +199,6 @@ def synthesize_feeds(spark, rows: int, day: date, seed: int = 1) -> dict[str, Da
     ):
         repeated = _repeat(df, _draw(seed, day, f"{name}_repeat"), rate).drop("id")
         out[name] = repeated.withColumn("process_date", F.lit(day)).withColumn(
-            "file_name", F.lit(f"{name}_{d}.csv")
+            "file_name", F.lit(f"{name}_{day.isoformat()}.csv")
         )
     return out

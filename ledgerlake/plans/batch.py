@@ -361,16 +361,24 @@ def _refresh_entity(
 ) -> DataFrame:
     """Stage, load and update the current table of one entity; return it as written.
 
-    With ``incremental`` the current table is merged with the days this run
-    added to history (each day enters history once and whole, so per key the
-    newest day's survivor wins), instead of being rebuilt from all history.
+    With ``incremental`` the current table is merged with the days of history
+    it does not hold yet (each day enters history once and whole, so per key the
+    newest day's survivor wins), instead of being rebuilt from all history. A day
+    is noted as merged only after its merge, so a run that stopped between
+    history and the current table is made good by the next.
     """
     staging = layer_path(table_root, STAGED, entity.name)
     stage_landing(spark, landing_root, entity, days, staging)
-    staged = read_staged(spark, staging, entity).filter(F.col(PARTITION).isin(days))
+    all_staged = read_staged(spark, staging, entity)
+    staged = all_staged.filter(F.col(PARTITION).isin(days))
     history = layer_path(table_root, BRONZE, entity.name)
     added = load_history(spark, staged, entity, history, at, days)
     silver_path = layer_path(table_root, SILVER, entity.name)
+    merged_path = f"{silver_path}_merged_days"
+    noted = try_read_table(spark, merged_path)
+    held = partition_days(spark, history)
+    # One row per day; tables from before days were noted hold all but the new ones.
+    merged = held - added if noted is None else {r[0] for r in noted.distinct().collect()}
     # Transaction ids rarely repeat, so the current transactions grow with
     # history; that table is partitioned by the survivor's day so a merge
     # rewrites only the days it touches.
@@ -382,20 +390,24 @@ def _refresh_entity(
             (
                 rebuilt.hint("rebalance", PARTITION)
                 .write.mode("overwrite")
+                .option("partitionOverwriteMode", "static")
                 .partitionBy(PARTITION)
                 .parquet(silver_path)
             )
         else:
             overwrite_table(rebuilt, silver_path)
-    elif added:
-        new_rows = staged.filter(F.col(PARTITION).isin(sorted(added)))
+        merged = set() if noted is None else merged
+    elif held - merged:
+        new_rows = all_staged.filter(F.col(PARTITION).isin(sorted(held - merged)))
         if by_day:
             upsert_current_by_day(spark, silver_path, new_rows, entity, at)
         else:
             incoming = current_of_day(new_rows, entity, at)
-            merged = merge_current(existing.select(*incoming.columns), incoming, entity.key)
-            overwrite_table(checkpoint(merged), silver_path)
-    current = read_table(spark, silver_path)
+            merged_rows = merge_current(existing.select(*incoming.columns), incoming, entity.key)
+            overwrite_table(checkpoint(merged_rows), silver_path)
+    if held - merged:
+        append_table(spark.createDataFrame([(d,) for d in sorted(held - merged)], f"{PARTITION} date"), merged_path)
+    current = read_table(spark, silver_path, rebuilt.schema if existing is None else existing.schema)
     return current.select(*[c for c in CURRENT_COLUMNS[entity.name] if c in current.columns])
 
 

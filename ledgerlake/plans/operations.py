@@ -40,7 +40,7 @@ def quarantine_invalid_transactions(spark: SparkSession, data_dir: str) -> DataF
     rows = ops.quarantine_invalid(read_feed(spark, data_dir, TRANSACTIONS))
     path = new_workspace(spark, "quarantine_transactions")
     write_partitions(rows, path)
-    return read_table(spark, path).select(*rows.columns)
+    return read_table(spark, path, rows.schema).select(*rows.columns)
 
 
 def resent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

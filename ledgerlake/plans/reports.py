@@ -75,7 +75,9 @@ def customer_account_360(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_accounts_of(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Accounts whose owner is NULL or not a current customer (exact text)."""
-    return accounts.join(customers.select("customer_id"), "customer_id", "left_anti").select(
+    return join_splitting_hot_keys(
+        accounts, customers.select("customer_id"), "customer_id", "left_anti", ["account_id"]
+    ).select(
         "account_id", "customer_id", "account_type", "balance", "account_status"
     )
 

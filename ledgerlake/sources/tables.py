@@ -28,9 +28,13 @@ class EmptyBatch(ValueError):
     """A batch for a requested day has no rows."""
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read the current contents of a table written by this module."""
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read the current contents of a table written by this module.
+
+    A partitioned table without rows has no files to learn its columns from;
+    with ``schema`` it reads as an empty table.
+    """
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 
 def try_read_table(spark: SparkSession, path: str) -> DataFrame | None:
@@ -114,7 +118,7 @@ def overwrite_table(df: DataFrame, path: str) -> None:
     Never call this with a DataFrame that reads ``path`` itself; materialize it
     elsewhere first (see ``checkpoint``).
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
 def append_table(df: DataFrame, path: str) -> None:
