@@ -31,7 +31,6 @@ from datetime import date, datetime, timezone
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerlake.entities import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS, Entity
 from ledgerlake.operators import reports
@@ -57,6 +56,8 @@ from ledgerlake.sources.tables import (
     append_table,
     checkpoint,
     overwrite_table,
+    replace_days,
+    replace_table,
     partition_days,
     read_table,
     try_read_table,
@@ -176,6 +177,29 @@ def read_history(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
     return read_table(spark, path).select(*history_columns(entity))
 
 
+def _undo_unfinished_loads(spark: SparkSession, entity: Entity, history_path: str, log_path: str) -> None:
+    """Take the rows of loads that began but were never logged out of history again."""
+    begun = try_read_table(spark, f"{log_path}_begun")
+    if begun is None:
+        return
+    begun = begun.filter(F.col("entity") == entity.name)
+    settled = begun.filter("undone").select("loaded_at")
+    log = try_read_table(spark, log_path)
+    if log is not None:
+        logged = log.filter(F.col("entity") == entity.name)
+        settled = settled.union(logged.select(F.col("loaded_at").cast("timestamp")))
+    # One row per batch day of a stopped run.
+    unfinished = begun.join(settled, "loaded_at", "left_anti").select(begun.columns).distinct().collect()
+    if not unfinished:
+        return
+    days, times = ({r[c] for r in unfinished} for c in ("process_date", "loaded_at"))
+    if days & partition_days(spark, history_path):
+        held = read_history(spark, history_path, entity).filter(F.col(PARTITION).isin(sorted(days)))
+        replace_days(checkpoint(held.filter(~F.col("ingestion_timestamp").isin(sorted(times)))), history_path, days)
+    undone = spark.createDataFrame(unfinished, begun.schema).withColumn("undone", F.lit(True))
+    append_table(undone, f"{log_path}_begun")
+
+
 def load_new_files(
     feed_rows: DataFrame,
     entity: Entity,
@@ -190,9 +214,14 @@ def load_new_files(
     are then read with a plain filter that reaches the scan, with no join over
     the landed rows. Files are staged within their batch day. Returns the rows
     this run appended.
+
+    Every load is noted as begun before it touches history; rows of a load that
+    stopped before its files were logged are removed by the next one, which
+    loads those files again.
     """
     spark = feed_rows.sparkSession
     at = at or now_utc()
+    _undo_unfinished_loads(spark, entity, history_path, log_path)
     per_file = feed_rows.groupBy("file_name").agg(F.first("process_date").alias("process_date"))
     log = try_read_table(spark, log_path)
     if log is not None:
@@ -206,6 +235,10 @@ def load_new_files(
     names = sorted({f for f, _ in files})
     days = sorted({d for _, d in files})
     rows = feed_rows.filter(F.col(PARTITION).isin(days) & F.col("file_name").isin(names))
+    begun = spark.createDataFrame([(entity.name, d) for d in days], "entity string, process_date date").select(
+        "entity", "process_date", F.lit(at).cast("timestamp").alias("loaded_at"), F.lit(False).alias("undone")
+    )
+    append_table(begun, f"{log_path}_begun")
     append_partitions(
         stamp_load_time(stage(rows, entity), at).select(*history_columns(entity)), history_path
     )
@@ -287,15 +320,13 @@ def upsert_current(
 ) -> DataFrame:
     """Merge landed rows of a new batch into the silver table at ``path`` in place.
 
-    The merged table is checkpointed to shared storage before it overwrites
-    ``path``, because the plan reads the table it replaces.
+    A run that is stopped leaves the table as it was before or after the merge.
     """
     existing = try_read_table(spark, path)
     incoming = current_of_day(day_rows, entity, at)
     if existing is not None:
         existing = existing.select(*incoming.columns)
-    merged = checkpoint(merge_current(existing, incoming, entity.key))
-    overwrite_table(merged, path)
+    replace_table(merge_current(existing, incoming, entity.key), path)
     return read_table(spark, path).select(*incoming.columns)
 
 
@@ -334,16 +365,7 @@ def upsert_current_by_day(
         )
         out = out.unionByName(remaining)
     out = checkpoint(out)
-    written = {r[0] for r in out.select(PARTITION).distinct().collect()}
-    write_partitions(out, path)
-    # A day whose rows were all replaced gets an empty partition.
-    empty_schema = StructType([f for f in out.schema.fields if f.name != PARTITION])
-    for day in sorted(set(replaced_days) - written):
-        (
-            spark.createDataFrame([], empty_schema)
-            .write.mode("overwrite")
-            .parquet(f"{path.rstrip('/')}/{PARTITION}={day.isoformat()}")
-        )
+    replace_days(out, path, replaced_days)
     return read_table(spark, path).select(*cols)
 
 
@@ -404,7 +426,7 @@ def _refresh_entity(
         else:
             incoming = current_of_day(new_rows, entity, at)
             merged_rows = merge_current(existing.select(*incoming.columns), incoming, entity.key)
-            overwrite_table(checkpoint(merged_rows), silver_path)
+            replace_table(merged_rows, silver_path)
     if held - merged:
         append_table(spark.createDataFrame([(d,) for d in sorted(held - merged)], f"{PARTITION} date"), merged_path)
     current = read_table(spark, silver_path, rebuilt.schema if existing is None else existing.schema)

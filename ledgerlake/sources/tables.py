@@ -2,13 +2,15 @@
 
 Parquet has no transaction log, so these writers add the checks a table
 format would otherwise give: an append with a different schema is refused,
-an empty batch is refused rather than silently keeping an old day, and a
-partitioned overwrite replaces only the days present in the batch.
+an empty batch is refused rather than silently keeping an old day, a
+partitioned overwrite replaces only the days present in the batch, and a table
+that is merged in place keeps a complete version at every moment.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,25 @@ class EmptyBatch(ValueError):
     """A batch for a requested day has no rows."""
 
 
+def _is_missing(error: AnalysisException) -> bool:
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def _is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the last overwrite of the table ran to its end."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+    except AnalysisException as error:
+        if not _is_missing(error):
+            raise
+        return False
+    return True
+
+
+def _next_version(path: str) -> str:
+    return f"{path.rstrip('/')}_next"
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read the current contents of a table written by this module.
 
@@ -38,10 +59,18 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
 
 
 def try_read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a table, or ``None`` when nothing has been written there yet."""
+    """Read a table, or ``None`` when nothing has been written there yet.
+
+    When ``replace_table`` was stopped half-way through its last step, that step
+    is done again first. Any other error than a missing table is raised.
+    """
+    if not _is_complete(spark, path) and _is_complete(spark, _next_version(path)):
+        overwrite_table(spark.read.parquet(_next_version(path)), path)
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _is_missing(error):
+            raise
         return None
 
 
@@ -91,6 +120,18 @@ def write_partitions(df: DataFrame, path: str, rebalance: bool = True) -> None:
     )
 
 
+def replace_days(df: DataFrame, path: str, days: Iterable[date]) -> None:
+    """Replace the ``process_date`` partitions of ``days`` by the rows of ``df``.
+
+    A day without rows in ``df`` gets an empty partition. ``df`` must not read ``path``.
+    """
+    written = {r[0] for r in df.select(PARTITION).distinct().collect()}
+    write_partitions(df, path)
+    nothing = df.drop(PARTITION).limit(0)
+    for day in sorted(set(days) - written):
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{PARTITION}={day.isoformat()}")
+
+
 def append_partitions(df: DataFrame, path: str) -> None:
     """Append rows to a ``process_date``-partitioned table, refusing a schema change.
 
@@ -113,14 +154,24 @@ def append_partitions(df: DataFrame, path: str) -> None:
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:
-    """Replace a whole unpartitioned table.
+    """Replace a whole unpartitioned table that can be computed again from others.
 
-    Never call this with a DataFrame that reads ``path`` itself; materialize it
-    elsewhere first (see ``checkpoint``).
+    Never call this with a DataFrame that reads ``path`` itself; see ``replace_table``.
     """
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replace a whole unpartitioned table whose rows exist nowhere else.
+
+    ``df`` may read ``path``. The new version is written beside the table before
+    the table is touched, so whenever a run is stopped, one of the two is whole
+    and ``try_read_table`` finds it.
+    """
+    overwrite_table(df, _next_version(path))
+    overwrite_table(df.sparkSession.read.parquet(_next_version(path)), path)
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Append rows to an unpartitioned table, refusing a schema change."""
     existing = try_read_table(df.sparkSession, path)

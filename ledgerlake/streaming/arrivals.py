@@ -33,6 +33,7 @@ from ledgerlake.sources.tables import (
     partition_days,
     overwrite_table,
     read_table,
+    replace_table,
     try_read_table,
     write_partitions,
 )
@@ -172,9 +173,8 @@ def merge_into_current_transactions(rows: DataFrame, state_path: str, silver_pat
     )
     existing = try_read_table(spark, state_path)
     both = incoming if existing is None else incoming.unionByName(existing)
-    merged = checkpoint(current_rows(both, TRANSACTIONS))
-    overwrite_table(merged, state_path)
-    overwrite_table(clean_transactions(merged), silver_path)
+    replace_table(current_rows(both, TRANSACTIONS), state_path)
+    overwrite_table(clean_transactions(read_table(spark, state_path)), silver_path)
 
 
 def streaming_silver_transactions(

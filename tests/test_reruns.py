@@ -5,9 +5,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.entities import CUSTOMERS
 from ledgerlake.operators import models
 from ledgerlake.operators.components import connected_components
 from ledgerlake.plans import batch
+from ledgerlake.sources import tables
+from ledgerlake.sources.landing import read_landing
 
 DAYS = [date(2024, 3, 1), date(2024, 3, 2)]
 
@@ -27,6 +30,46 @@ def test_a_day_lost_between_history_and_current_tables_is_merged_later(spark, tm
     assert resumed.exceptAll(whole).count() == whole.exceptAll(resumed).count() == 0
 
 
+def test_files_of_a_stopped_load_are_loaded_once(spark, tmp_path, monkeypatch):
+    landing, history, log = (str(tmp_path / name) for name in ("landing", "history", "log"))
+    batch.synthesize_landing(spark, landing, 20, DAYS)
+    feed = read_landing(spark, landing, CUSTOMERS, DAYS).withColumn("file_name", F.concat(F.lit("f"), F.col("process_date")))
+    first = batch.load_new_files(feed.filter(F.col("process_date") == DAYS[0]), CUSTOMERS, history, log).count()
+    write = batch.append_table
+
+    def stop_at_log(rows, path):
+        if path == log:
+            raise RuntimeError("stopped")
+        write(rows, path)
+
+    for _ in range(2):
+        with monkeypatch.context() as stopped, pytest.raises(RuntimeError):
+            stopped.setattr(batch, "append_table", stop_at_log)
+            batch.load_new_files(feed, CUSTOMERS, history, log)
+    second = batch.load_new_files(feed, CUSTOMERS, history, log).count()
+    assert first and second and batch.read_history(spark, history, CUSTOMERS).count() == first + second
+    assert batch.load_new_files(feed, CUSTOMERS, history, log).count() == 0
+
+
+def test_a_table_survives_a_stopped_replacement(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "table")
+    tables.replace_table(spark.range(3), path)
+    write = tables.overwrite_table
+
+    def stop(rows, target):
+        if target == path:
+            # The state in which a killed overwrite leaves a folder: emptied, without its end mark.
+            spark.range(0).write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+            raise RuntimeError("stopped")
+        write(rows, target)
+
+    with monkeypatch.context() as stopped, pytest.raises(RuntimeError):
+        stopped.setattr(tables, "overwrite_table", stop)
+        tables.replace_table(tables.try_read_table(spark, path).union(spark.range(3, 5)), path)
+    assert sorted(r[0] for r in tables.try_read_table(spark, path).collect()) == [0, 1, 2, 3, 4]
+    assert tables.try_read_table(spark, str(tmp_path / "none")) is None
+
+
 def test_long_chain_is_one_component(spark):
     chain = spark.range(1000).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     rows = connected_components(chain).groupBy("component").count().collect()
