@@ -16,6 +16,8 @@ chain of its words' paths, and these are kept between texts.
 from __future__ import annotations
 
 import re
+from array import array
+from collections import defaultdict
 from collections.abc import Iterable
 
 import numpy as np
@@ -61,8 +63,14 @@ class PieceTransducer:
             raise ValueError("pieces that reach across the start of a word are not supported")
         line = "" if any("\n" in p for p in self.ids) else "\n"
         self.units = re.compile(f"{MARK}*[^{MARK}{line}]+|{MARK}+" + f"|{line}" * bool(line))
-        self.longest = max(map(len, self.ids), default=1)
-        self.follows: dict[tuple[int, int], bool] = {}
+        # Length of the longest piece by its first three characters.
+        self.reach: dict[str, int] = {}
+        for p in self.ids:
+            self.reach[p[:3]] = max(len(p), self.reach.get(p[:3], 0))
+        # Neighbouring characters inside any piece; no piece reaches across others.
+        self.joined = {p[i : i + 2] for p in self.ids for i in range(len(p) - 1)}
+        self.follows: defaultdict[int, dict[int, bool]] = defaultdict(dict)
+        self.judged = 0
         self.ends: dict[int, tuple[list, list] | None] = {}
         self.paths: dict[str, bytes] = {}
         self.surfaces = [p.replace(MARK, " ").encode() for p in self.pieces]
@@ -107,18 +115,17 @@ class PieceTransducer:
         It may unless some part at the end of the one and some part at the
         beginning of the other would have merged while both stood there.
         """
-        found = self.follows.get((left, right))
-        if found is None:
-            after = self._edges(right)
-            before = self._edges(left)[1] if left >= 0 and after else []
-            found = after is not None and not any(
-                (i := self.ids.get(x + y)) and self.scores[i] > end_x and self.scores[i] >= end_y
-                for x, end_x in before
-                for y, end_y in after[0]
-            )
-            if len(self.follows) > 2 * KEPT_WORDS:
-                self.follows.clear()
-            self.follows[left, right] = found
+        after = self._edges(right)
+        before = self._edges(left)[1] if left >= 0 and after else []
+        found = after is not None and not any(
+            (i := self.ids.get(x + y)) and self.scores[i] > end_x and self.scores[i] >= end_y
+            for x, end_x in before
+            for y, end_y in after[0]
+        )
+        self.judged += 1
+        if self.judged % (2 * KEPT_WORDS) == 0:
+            self.follows.clear()
+        self.follows[left][right] = found
         return found
 
     def _shortest(self, unit: str) -> list[int]:
@@ -128,13 +135,16 @@ class PieceTransducer:
         follows the longest admitted piece, steps back where none continues, and
         the first path that reaches the end is the shortest.
         """
-        n, get, pieces, closed = len(unit), self.ids.get, self.ids, set()
+        n, get, pieces, reach, closed = len(unit), self.ids.get, self.ids, self.reach.get, set()
         ends, path, last = [0], [], -1
         while (at := ends[-1]) < n:
-            for end in range(min(n, at + self.longest), at, -1):
+            follows = self.follows[last]
+            for end in range(min(n, at + reach(unit[at : at + 3], 2)), at, -1):
                 piece = get(unit[at:end])
-                if piece and end not in closed and self._admits(last, piece):
-                    break
+                if piece and end not in closed:
+                    admitted = follows.get(piece)
+                    if self._admits(last, piece) if admitted is None else admitted:
+                        break
             else:
                 piece, end = -1, at + 1
                 if unit[at] in pieces or end in closed:
@@ -154,6 +164,19 @@ class PieceTransducer:
             ]
         return path
 
+    def _path(self, unit: str) -> bytes:
+        """Ids of a unit not met before, as bytes; marks at its end are looked up apart from the word."""
+        if unit[-1:].isalnum():
+            return array("i", self._shortest(unit)).tobytes()
+        for at in range(len(unit) - 1, 0, -1):
+            if unit[at - 1 : at + 1] not in self.joined:
+                word, rest = unit[:at], unit[at:]
+                for part in (word, rest):
+                    if part not in self.paths:
+                        self.paths[part] = array("i", self._shortest(part)).tobytes()
+                return self.paths[word] + self.paths[rest]
+        return array("i", self._shortest(unit)).tobytes()
+
     def encode(self, text: str | None) -> np.ndarray:
         """Piece ids of a text; none for NULL and the empty text."""
         if not text:
@@ -163,7 +186,7 @@ class PieceTransducer:
             self.paths.clear()
         for unit in set(units):
             if unit not in self.paths:
-                self.paths[unit] = np.array(self._shortest(unit), np.int32).tobytes()
+                self.paths[unit] = self._path(unit)
         return np.frombuffer(b"".join(map(self.paths.__getitem__, units)), np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
@@ -190,3 +213,14 @@ def decoded(ids: Column, model: PieceTransducer) -> Column:
         return pd.Series([model.decode([] if r is None else r.tolist()) for r in rows], dtype=object)
 
     return decode(ids)
+
+
+def round_trip(text: Column, model: PieceTransducer) -> Column:
+    """Struct of ``token_ids`` and ``decoded``, the text they decode to; each text is encoded once."""
+
+    @F.pandas_udf("token_ids array<int>, decoded string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        ids = [model.encode(t) for t in texts]
+        return pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "decoded": [model.decode(i.tolist()) for i in ids]})
+
+    return both(text)

@@ -99,13 +99,8 @@ def tokenized_documents(spark: SparkSession, data_dir: str, model_file: str | No
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = pieces.PieceTransducer.from_model(path)
     docs = _table(spark, data_dir, "documents")
-    ids = docs.select("doc_id", pieces.encoded(F.col("text"), model).alias("token_ids"))
-    return ids.select(
-        "doc_id",
-        F.size("token_ids").alias("n_tokens"),
-        "token_ids",
-        pieces.decoded(F.col("token_ids"), model).alias("decoded"),
-    )
+    tokens = docs.select("doc_id", pieces.round_trip(F.col("text"), model).alias("tokens"))
+    return tokens.select("doc_id", F.size("tokens.token_ids").alias("n_tokens"), "tokens.token_ids", "tokens.decoded")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,8 @@ def test_columns_of_odd_texts(spark):
     rows = ids.withColumn("back", pieces.decoded(F.col("ids"), model)).orderBy("doc_id").collect()
     assert [r["back"] for r in rows] == ["", "", " two  words "]
     assert rows[0]["ids"] == rows[1]["ids"] == []
+    both = docs.select("doc_id", pieces.round_trip(F.col("text"), model).alias("both")).orderBy("doc_id").collect()
+    assert [(r["both"]["token_ids"], r["both"]["decoded"]) for r in both] == [(r["ids"], r["back"]) for r in rows]
 
 
 def test_licence_places(spark):
