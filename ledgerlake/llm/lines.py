@@ -16,20 +16,22 @@ were proposed are joined again with all of theirs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import stored
-from ledgerlake.llm.words import mix, words_in_lines
+from ledgerlake.llm.words import mix, texts_together, words_in_lines
 
 SLOTS = 1 << 16
+MARKS = 1 << 23
 _LINE = "doc_id long, line int, set_id long, size int, bits long, prefix array<int>"
-_PAIR = "later long, earlier long, more boolean"
+_PAIR = "later long, later_line int, earlier long, earlier_line int, more boolean"
+_LATER, _EARLIER = ["later", "later_line"], ["earlier", "earlier_line"]
 
 
 def _least_shared(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
@@ -43,8 +45,8 @@ def _word_counts(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOTS, np.int64)
         for batch in batches:
-            for text in batch.column("text"):
-                words = words_in_lines(text.as_py())[0]
+            for _, _, text in texts_together(batch.column("text")):
+                words = words_in_lines(text)[0]
                 total += np.bincount((words & np.uint64(SLOTS - 1)).astype(np.int64), minlength=SLOTS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"slot": used.astype(np.int32), "n": total[used]})
@@ -56,15 +58,22 @@ def _word_counts(docs: DataFrame) -> np.ndarray:
     return counts
 
 
-def _line_sets(text: str | None, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct words of each line, rarest first: line of each word, word, and each line's first."""
+def _line_sets(text: str, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct words of all lines, rarest first, where each line's begin, its number and its set's name."""
     words, line = words_in_lines(text)
     order = np.lexsort((words, counts[(words & np.uint64(SLOTS - 1)).astype(np.int64)], line))
     words, line = words[order], line[order]
     new = np.ones(len(words), bool)
     new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
     words, line = words[new], line[new]
-    return words, line, np.flatnonzero(np.diff(line, prepend=-1))
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    names = np.add.reduceat(mix(words), first) if len(first) else words
+    return words, first, line[first], names.view(np.int64)
+
+
+def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
 def describe_lines(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
@@ -72,39 +81,22 @@ def describe_lines(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFra
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                words, line, first = _line_sets(text.as_py(), counts)
+            ids = batch.column("doc_id").cast(pa.int64()).to_numpy(zero_copy_only=False)
+            for rows, starts, text in texts_together(batch.column("text")):
+                words, first, line, name = _line_sets(text, counts)
                 if not len(words):
                     continue
                 size = np.diff(first, append=len(words))
                 place = np.arange(len(words)) - np.repeat(first, size)
                 kept = size - -(-percent * size // 100) + 1
-                bits = np.uint64(1) << (words >> np.uint64(58))
-                parts.append(
-                    (
-                        np.full(len(first), np.int64(doc_id.as_py() or 0)),
-                        np.full(len(first), doc_id.as_py() is None),
-                        line[first].astype(np.int32),
-                        np.add.reduceat(mix(words), first).view(np.int64),
-                        size.astype(np.int32),
-                        np.bitwise_xor.reduceat(bits, first).view(np.int64),
-                        kept.astype(np.int32),
-                        words[place < np.repeat(kept, size)].astype(np.uint32).view(np.int32),
-                    )
+                bits = np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(58)), first)
+                prefix = words[place < np.repeat(kept, size)].astype(np.uint32).view(np.int32)
+                of = np.searchsorted(starts, line, side="right") - 1
+                columns = [ids[rows[of]], (line - starts[of]).astype(np.int32), name, size.astype(np.int32), bits.view(np.int64)]
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, columns), _lists(prefix, kept)],
+                    names=["doc_id", "line", "set_id", "size", "bits", "prefix"],
                 )
-            if not parts:
-                continue
-            ids, unknown, line, name, size, bits, kept, prefix = map(np.concatenate, zip(*parts))
-            offsets = np.concatenate([[0], np.cumsum(kept)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(ids, mask=unknown),
-                    *map(pa.array, (line, name, size, bits)),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(prefix)),
-                ],
-                names=["doc_id", "line", "set_id", "size", "bits", "prefix"],
-            )
 
     return docs.select("doc_id", "text").mapInArrow(describe, _LINE)
 
@@ -113,11 +105,11 @@ def _neighbours(rows: dict[str, np.ndarray], fresh: int, percent: int, every: bo
     """Pairs of rows with the same word that pass all filters; at least one is a new row.
 
     Rows are sorted by word and size. Without ``every``, a later line gets only
-    the first partner found, marked when there were more.
+    the partner whose bitmap is nearest, marked when there were more.
     """
-    word, size, place = (rows[k] for k in ("word", "size", "place"))
+    word, size, place, doc, line = (rows[k] for k in ("word", "size", "place", "doc", "line"))
     bits = rows["bits"].view(np.uint64)
-    later_of, earlier_of = [], []
+    found = []
     at = np.arange(len(word))
     for gap in range(1, len(word)):
         at = at[at < len(word) - gap]
@@ -126,26 +118,27 @@ def _neighbours(rows: dict[str, np.ndarray], fresh: int, percent: int, every: bo
             break
         a = at[at + gap >= fresh]
         b = a + gap
-        shared = _least_shared(size[a], size[b], percent)
-        left = np.minimum(size[a] - place[a], size[b] - place[b])
+        spare = size[a] + size[b] - 2 * _least_shared(size[a], size[b], percent)
         differ = np.bitwise_count(bits[a] ^ bits[b])
-        good = (left >= shared) & (differ <= size[a] + size[b] - 2 * shared) & (rows["name"][a] != rows["name"][b])
-        a, b = a[good], b[good]
-        first = (rows["doc"][a] < rows["doc"][b]) | ((rows["doc"][a] == rows["doc"][b]) & (rows["line"][a] < rows["line"][b]))
-        later_of.append(np.where(first, b, a))
-        earlier_of.append(np.where(first, a, b))
-    if later_of:
-        later, earlier = np.concatenate(later_of), np.concatenate(earlier_of)
+        # Rows that repeat a doc_id can have two sets in one place; neither is earlier.
+        apart = (doc[a] != doc[b]) | (line[a] != line[b])
+        good = apart & (differ <= spare) & (2 * np.minimum(size[a] - place[a], size[b] - place[b]) >= size[a] + size[b] - spare)
+        a, b, differ = a[good], b[good], differ[good]
+        first = (doc[a] < doc[b]) | ((doc[a] == doc[b]) & (line[a] < line[b]))
+        found.append((np.where(first, b, a), np.where(first, a, b), differ))
+    if found:
+        later, earlier, differ = map(np.concatenate, zip(*found))
         more = np.bincount(later, minlength=len(word))[later] > 1
         if not every:
-            later, index = np.unique(later, return_index=True)
-            earlier, more = earlier[index], more[index]
-        yield rows["name"][later], rows["name"][earlier], more
+            order = np.lexsort((differ, later))
+            best = order[np.diff(later[order], prepend=-1) > 0]
+            later, earlier, more = later[best], earlier[best], more[best]
+        yield doc[later], line[later], doc[earlier], line[earlier], more
 
 
 def _proposed(postings: DataFrame, percent: int, every: bool) -> DataFrame:
-    """(later, earlier, more) for sets that share a prefix word and pass the filters."""
-    names = ("word", "size", "place", "bits", "name", "doc", "line")
+    """Places of a later and an earlier set that share a prefix word and pass the filters."""
+    names = ("word", "size", "place", "bits", "doc", "line")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -153,38 +146,63 @@ def _proposed(postings: DataFrame, percent: int, every: bool) -> DataFrame:
             new = {k: batch.column(i).to_numpy(zero_copy_only=False) for i, k in enumerate(names)}
             rows = new if held is None else {k: np.concatenate([held[k], new[k]]) for k in names}
             for found in _neighbours(rows, 0 if held is None else len(held["word"]), percent, every):
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["later", "earlier", "more"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=[*_LATER, *_EARLIER, "more"])
             # What may still meet a row to come: the last word's lines of nearly its last size.
             open_rows = (rows["word"] == rows["word"][-1]) & (100 * rows["size"] >= percent * rows["size"][-1])
             held = {k: v[open_rows] for k, v in rows.items()}
 
     dealt = postings.select(*names).repartition("word").sortWithinPartitions("word", "size")
-    return dealt.mapInArrow(compare, _PAIR).groupBy("later", "earlier").agg(F.max("more").alias("more"))
+    return dealt.mapInArrow(compare, _PAIR).groupBy(*_LATER, *_EARLIER).agg(F.max("more").alias("more"))
+
+
+def _slot(doc: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """Place of a line in a bitmap of fixed size."""
+    return (mix(doc.view(np.uint64) + mix(line.astype(np.uint64))) % np.uint64(MARKS)).astype(np.int64)
+
+
+def _marked(places: DataFrame) -> np.ndarray:
+    """Bitmap of lines (doc, line): it spares most others the shuffle and never grows."""
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc, line = (column.to_numpy() for column in batch.columns)
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(_slot(doc, line)))], names=["slot"])
+
+    bits = F.expr("bit_or(shiftleft(1L, cast(slot % 64 AS int)))")
+    found = places.mapInArrow(slots, "slot long").groupBy(F.expr("slot div 64").alias("at")).agg(bits.alias("bits")).toPandas()
+    marks = np.zeros(MARKS // 64, np.int64)
+    marks[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    return marks
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Names of the later sets of ``pairs`` that are similar enough to the earlier one."""
-    ends = pairs.select(F.col("later").alias("name")).union(pairs.select("earlier")).distinct()
-    places = sets.join(ends, "name", "left_semi").select("doc", "line", "name")
-    wanted = places.groupBy("doc").agg(F.collect_list(F.struct("line", "name")).alias("lines"))
+def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """(later, later_line, name) of the later sets of ``pairs`` that are similar enough to the earlier one."""
+    marks = _marked(pairs.select(*_LATER).union(pairs.select(*_EARLIER)))
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, found = [], []
-            for text, lines in zip(batch.column("text"), batch.column("lines")):
-                words, line, first = _line_sets(text.as_py(), np.zeros(SLOTS, np.int64))
-                at = dict(zip(line[first].tolist(), np.split(words, first[1:])))
-                for entry in lines.as_py():
-                    names.append(entry["name"])
-                    found.append(at[entry["line"]].view(np.int64))
-            yield pa.RecordBatch.from_pydict({"name": pa.array(names, pa.int64()), "words": pa.array(found, pa.list_(pa.int64()))})
-
-    texts = docs.select(F.col("doc_id").alias("doc"), "text").join(wanted, "doc").select("text", "lines")
-    words = stored(texts.mapInArrow(full, "name long, words array<long>").dropDuplicates(["name"]), "line-words")
-    both = pairs.join(words.toDF("later", "a"), "later").join(words.toDF("earlier", "b"), "earlier")
+            ids = batch.column("doc_id").cast(pa.int64()).to_numpy(zero_copy_only=False)
+            for rows, starts, text in texts_together(batch.column("text")):
+                words, first, line, name = _line_sets(text, np.zeros(SLOTS, np.int8))
+                of = np.searchsorted(starts, line, side="right") - 1
+                doc, line = ids[rows[of]], (line - starts[of]).astype(np.int32)
+                slot = _slot(doc, line)
+                chosen = (marks[slot >> 6] >> (slot & 63)) & 1 == 1
+                size = np.diff(first, append=len(words))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *[pa.array(column[chosen]) for column in (doc, line, name)],
+                        _lists(words[np.repeat(chosen, size)].view(np.int64), size[chosen]),
+                    ],
+                    names=["doc", "line", "name", "words"],
+                )
+
+    sets = docs.select("doc_id", "text").mapInArrow(full, "doc long, line int, name long, words array<long>")
+    sets = stored(sets, "line-words").repartition("doc", "line").dropDuplicates(["doc", "line", "name"])
+    both = pairs.join(sets.toDF(*_LATER, "name", "a"), _LATER).join(sets.drop("name").toDF(*_EARLIER, "b"), _EARLIER)
     shared = F.size(F.array_intersect("a", "b"))
     union = F.size("a") + F.size("b") - shared
-    return both.filter(100 * shared >= percent * union).select("later").distinct()
+    return both.filter(100 * shared >= percent * union).select(*_LATER, "name").distinct()
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -204,17 +222,22 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         .select(F.col("set_id").alias("name"), F.col("first.doc_id").alias("doc"), "first.line", "size", "bits", "prefix"),
         "line-sets",
     )
-    postings = sets.select("name", "doc", "line", "size", "bits", F.posexplode("prefix").alias("place", "word"))
+    postings = sets.select("doc", "line", "size", "bits", F.posexplode("prefix").alias("place", "word"))
     pairs = stored(_proposed(postings, percent, every=False), "line-pairs")
-    gone = stored(_confirmed(pairs, sets, docs, percent), "similar-lines")
-    unsure = pairs.groupBy("later").agg(F.max("more").alias("more")).filter("more").join(gone, "later", "left_anti")
+    gone = stored(_confirmed(pairs, docs, percent), "similar-lines")
+    unsure = pairs.groupBy(*_LATER).agg(F.max("more").alias("more")).filter("more").join(gone, _LATER, "left_anti")
     if not unsure.isEmpty():
-        open_sets = stored(unsure.select("later"), "open-lines")
-        words = postings.join(open_sets, F.col("name") == F.col("later"), "left_semi").select("word").distinct()
-        again = _proposed(postings.join(words, "word", "left_semi"), percent, every=True)
-        again = stored(again.join(open_sets, "later", "left_semi").join(pairs, ["later", "earlier"], "left_anti"), "line-pairs")
-        gone = gone.union(_confirmed(again, sets, docs, percent))
-    similar = gone.select(F.col("later").alias("set_id"), F.lit(True).alias("similar"))
+        open_sets = stored(unsure.select(*_LATER), "open-lines")
+        # Similar sizes differ by one step of this scale at most.
+        step = F.floor(F.log("size") / (math.log(100 / percent) + 0.01))
+        postings = postings.withColumn("step", step)
+        words = postings.join(open_sets.toDF("doc", "line"), ["doc", "line"], "left_semi").select(
+            "word", F.explode(F.array(*[F.col("step") + d for d in (-1, 0, 1)])).alias("step")
+        )
+        again = _proposed(postings.join(words.distinct(), ["word", "step"], "left_semi"), percent, every=True)
+        again = again.join(open_sets, _LATER, "left_semi").join(pairs, [*_LATER, *_EARLIER], "left_anti")
+        gone = gone.union(_confirmed(stored(again, "line-pairs"), docs, percent))
+    similar = gone.select(F.col("name").alias("set_id"), F.lit(True).alias("similar")).distinct()
     firsts = sets.select(F.col("name").alias("set_id"), "doc", F.col("line").alias("at"))
     marked = lines.select("doc_id", "line", "set_id").join(firsts.join(similar, "set_id", "left"), "set_id")
     copy = (F.col("doc_id") != F.col("doc")) | (F.col("line") != F.col("at"))

@@ -6,7 +6,10 @@ tab, line feed, vertical tab, form feed, carriage return); A-Z are lowered.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 
 _LETTER = np.ones(256, bool)
 _LETTER[[9, 10, 11, 12, 13, 32]] = False
@@ -38,6 +41,28 @@ def words_in_lines(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return mix(sums + lengths.astype(np.uint64)), np.cumsum(data == 10)[edges[::2]]
 
 
+def texts_together(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray, str]]:
+    """Successive texts joined by line feeds until they have ``size`` characters.
+
+    Comes with the row of each text and the line it begins at; NULL and empty
+    texts are left out. Numpy then works on long arrays, not on many short ones.
+    """
+    rows, starts, parts, length, line = [], [], [], 0, 0
+    for row, text in enumerate(texts):
+        text = text.as_py()
+        if text:
+            rows.append(row)
+            starts.append(line)
+            parts.append(text)
+            length += len(text)
+            line += text.count("\n") + 1
+        if length >= size:
+            yield np.array(rows), np.array(starts), "\n".join(parts)
+            rows, starts, parts, length, line = [], [], [], 0, 0
+    if parts:
+        yield np.array(rows), np.array(starts), "\n".join(parts)
+
+
 def word_hashes(text: str | None) -> np.ndarray:
     """One hash per word, in order; none for NULL or a text without words."""
     return words_in_lines(text)[0]
