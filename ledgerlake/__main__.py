@@ -1,6 +1,6 @@
 """Command line: run the daily refresh, or any job of (spark, data_dir), from a shell.
 
-    python -m ledgerlake refresh LANDING TABLES [--day 2024-04-30 ...] [--incremental]
+    python -m ledgerlake refresh LANDING TABLES [--day 2024-04-30 ...] [--incremental] [--replace 2024-04-29 ...]
     python -m ledgerlake run plans.activity.rolling_7day_turnover DATA_DIR OUTPUT
 
 ``run`` imports the named function from the ledgerlake package, runs it on the
@@ -31,6 +31,9 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("tables")
     refresh.add_argument("--day", action="append", type=date.fromisoformat, default=None)
     refresh.add_argument("--incremental", action="store_true")
+    refresh.add_argument(
+        "--replace", action="append", type=date.fromisoformat, default=[], help="loaded day whose files were corrected"
+    )
     run = sub.add_parser("run", help="run one job of (spark, data_dir) and write its result")
     run.add_argument("job", help="module path below ledgerlake, e.g. plans.reports.customer_account_360")
     run.add_argument("data_dir")
@@ -41,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "refresh":
         from ledgerlake.plans.batch import refresh_reports
 
-        refresh_reports(spark, args.landing, args.tables, args.day, args.incremental)
+        refresh_reports(spark, args.landing, args.tables, args.day, args.incremental, args.replace)
     else:
         _job(args.job)(spark, args.data_dir).write.mode("errorifexists").parquet(args.output)
 

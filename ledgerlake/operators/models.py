@@ -103,17 +103,26 @@ RISK_FEATURES = (
 def account_risk_features(snapshots: DataFrame, transactions: DataFrame) -> DataFrame:
     """One row per account snapshot: features at that snapshot, and the label
     ``next_overdrawn`` (whether the account's next snapshot is overdrawn; NULL
-    for the latest snapshot, which is the one to score)."""
+    for the latest snapshot, which is the one to score). Only transactions up to
+    the snapshot's day count."""
     w = Window.partitionBy("account_id").orderBy("process_date")
-    activity = transactions.groupBy("account_id").agg(
+    day = F.coalesce(F.to_date("timestamp"), "process_date")
+    # One row per account and day, so the running totals' windows stay small.
+    activity = transactions.groupBy("account_id", day.alias("_day")).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_turnover")
     )
+    so_far = Window.partitionBy("account_id").orderBy("_day")
+    with_activity = (
+        snapshots.withColumns({"_day": F.col("process_date"), "_snapshot": F.lit(True)})
+        .unionByName(activity, allowMissingColumns=True)
+        .withColumns({c: F.sum(c).over(so_far) for c in ("_n", "_turnover")})
+        .filter("_snapshot")
+    )
     return (
-        snapshots.withColumn("_prev_balance", F.lag("balance").over(w))
+        with_activity.withColumn("_prev_balance", F.lag("balance").over(w))
         .withColumn("_prev_day", F.lag("process_date").over(w))
         .withColumn("_seq", F.row_number().over(w))
         .withColumn("_next_status", F.lead("account_status").over(w))
-        .join(activity, "account_id", "left")
         .select(
             "account_id",
             "customer_id",

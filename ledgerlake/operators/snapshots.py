@@ -78,32 +78,45 @@ def account_owner_changes(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def daily_snapshot_rows(snapshots: DataFrame, last_day: Column) -> DataFrame:
-    """Each snapshot repeated for every day it is the account's latest one, through
-    ``last_day``: all snapshot columns plus ``balance_date``."""
-    w = _by_account()
-    until = F.coalesce(F.date_sub(F.lead("process_date").over(w), 1), last_day)
-    return (
-        snapshots.withColumn("_until", until)
-        .withColumn("balance_date", F.explode(F.sequence("process_date", "_until")))
-        .drop("_until")
-    )
+def _latest_until(last_day: Column) -> Column:
+    """Last day on which a snapshot is its account's latest one."""
+    return F.coalesce(F.date_sub(F.lead("process_date").over(_by_account()), 1), last_day)
+
+
+def _each_day() -> Column:
+    return F.explode(F.sequence("process_date", "_until"))
 
 
 def daily_balance_summary(snapshots: DataFrame, last_day: Column) -> DataFrame:
     """The balance report as it stood after each day: per (day, account_type,
     account_status) the accounts, total, mean, largest and smallest balance of
-    each account's latest snapshot on or before that day."""
-    money = F.sum("balance")
+    each account's latest snapshot on or before that day.
+
+    Snapshots that are the latest over the same days are added up first, so only
+    these sums are repeated per day, not the accounts.
+    """
+    groups = ["account_type", "account_status"]
+    spans = (
+        snapshots.withColumn("_until", _latest_until(last_day))
+        .groupBy("process_date", "_until", *groups)
+        .agg(
+            F.count("account_id").alias("_accounts"),
+            F.count("balance").alias("_balances"),
+            F.sum("balance").alias("_total"),
+            F.max("balance").alias("_max"),
+            F.min("balance").alias("_min"),
+        )
+    )
+    money = F.sum("_total").cast(spans.schema["_total"].dataType)
     return (
-        daily_snapshot_rows(snapshots, last_day)
-        .groupBy("balance_date", "account_type", "account_status")
+        spans.withColumn("balance_date", _each_day())
+        .groupBy("balance_date", *groups)
         .agg(
-            F.count("account_id").alias("total_accounts"),
+            F.sum("_accounts").alias("total_accounts"),
             money.alias("total_balance"),
-            F.try_divide(money.cast("double"), F.count("balance")).alias("avg_balance"),
-            F.max("balance").alias("max_balance"),
-            F.min("balance").alias("min_balance"),
+            F.try_divide(money.cast("double"), F.sum("_balances")).alias("avg_balance"),
+            F.max("_max").alias("max_balance"),
+            F.min("_min").alias("min_balance"),
         )
     )
 
@@ -115,7 +128,8 @@ def daily_balance_series(snapshots: DataFrame, last_day: Column) -> DataFrame:
     (or ``last_day``), so no join is needed to carry values forward; output
     size is accounts times days, which is the result itself.
     """
-    return daily_snapshot_rows(snapshots, last_day).select(
+    days = snapshots.withColumn("_until", _latest_until(last_day)).withColumn("balance_date", _each_day())
+    return days.select(
         "account_id",
         "balance_date",
         F.col("process_date").alias("snapshot_date"),

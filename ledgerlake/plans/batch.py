@@ -380,6 +380,7 @@ def _refresh_entity(
     days: list[date],
     at: datetime,
     incremental: bool = False,
+    replace: Iterable[date] = (),
 ) -> DataFrame:
     """Stage, load and update the current table of one entity; return it as written.
 
@@ -387,16 +388,21 @@ def _refresh_entity(
     it does not hold yet (each day enters history once and whole, so per key the
     newest day's survivor wins), instead of being rebuilt from all history. A day
     is noted as merged only after its merge, so a run that stopped between
-    history and the current table is made good by the next.
+    history and the current table is made good by the next. Days in ``replace``
+    take their history from the landing files again, and the current table is
+    then rebuilt: rows that the corrected day no longer has cannot be merged away.
     """
     staging = layer_path(table_root, STAGED, entity.name)
     stage_landing(spark, landing_root, entity, days, staging)
     all_staged = read_staged(spark, staging, entity)
     staged = all_staged.filter(F.col(PARTITION).isin(days))
     history = layer_path(table_root, BRONZE, entity.name)
-    added = load_history(spark, staged, entity, history, at, days)
     silver_path = layer_path(table_root, SILVER, entity.name)
     merged_path = f"{silver_path}_merged_days"
+    if set(replace):
+        # With no day noted as merged, this run or, if it stops, the next one rebuilds.
+        replace_table(spark.createDataFrame([], f"{PARTITION} date"), merged_path)
+    added = load_history(spark, staged, entity, history, at, days, replace)
     noted = try_read_table(spark, merged_path)
     held = partition_days(spark, history)
     # One row per day; tables from before days were noted hold all but the new ones.
@@ -405,7 +411,7 @@ def _refresh_entity(
     # history; that table is partitioned by the survivor's day so a merge
     # rewrites only the days it touches.
     by_day = entity is TRANSACTIONS
-    existing = try_read_table(spark, silver_path) if incremental else None
+    existing = try_read_table(spark, silver_path) if incremental and (noted is None or merged) else None
     if existing is None:
         rebuilt = SILVER_BUILDERS[entity.name](read_history(spark, history, entity))
         if by_day:
@@ -439,6 +445,7 @@ def refresh_reports(
     table_root: str,
     days: Iterable[date] | None = None,
     incremental: bool = False,
+    replace: Iterable[date] = (),
 ) -> DataFrame:
     """Landing files of ``days`` to staging, history, silver and the four reports.
 
@@ -451,18 +458,22 @@ def refresh_reports(
     tables (see ``_refresh_entity``): the daily cost then follows the size of
     the current tables and the new day, not of the whole history.
 
+    ``replace`` names days whose landing files were corrected after they were
+    loaded: history takes them anew and everything after it follows.
+
     The three entity branches are independent, and so are the four reports;
     each group is submitted from its own threads so their Spark jobs share the
     cluster instead of queueing behind each other.
     """
     if days is None:
         days = set().union(*(landed_days(spark, landing_root, e) for e in ENTITIES.values()))
-    days = sorted(set(days))
+    replace = set(replace)
+    days = sorted(set(days) | replace)
     at = now_utc()
     with ThreadPoolExecutor(max_workers=len(ENTITIES)) as pool:
         futures = {
             name: pool.submit(
-                _refresh_entity, spark, e, landing_root, table_root, days, at, incremental
+                _refresh_entity, spark, e, landing_root, table_root, days, at, incremental, replace
             )
             for name, e in ENTITIES.items()
         }

@@ -5,6 +5,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlake.entities import CUSTOMERS
@@ -186,6 +187,32 @@ def test_overdraft_model_beats_base_rate_on_held_out_accounts(spark):
     assert auc > 0.55
 
 
+def test_overdraft_model_holds_on_later_days(spark):
+    from ledgerlake.entities import ACCOUNTS
+    from ledgerlake.operators.snapshots import account_snapshots
+    from ledgerlake.sources.feeds import read_feed
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    folder = data_dir("sf0.01")
+    snaps = account_snapshots(clean.stage(read_feed(spark, folder, ACCOUNTS), ACCOUNTS))
+    rows = models.account_risk_features(snaps, current_transactions(spark, folder))
+    labelled = rows.filter("next_overdrawn IS NOT NULL").cache()
+    days = sorted(r[0] for r in labelled.select("process_date").distinct().collect())
+    cut = days[len(days) * 3 // 4]
+    # Labels of training rows come from the next snapshot, which has to be before the cut too.
+    known = account_known_by(snaps, cut)
+    early = labelled.join(known, ["account_id", "process_date"], "left_semi")
+    scored = models.fit_overdraft_model(early).transform(labelled.filter(F.col("process_date") >= cut))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="next_overdrawn").evaluate(scored)
+    assert auc > 0.55
+
+
+def account_known_by(snaps, day):
+    """Snapshots whose successor is dated before ``day``."""
+    following = F.lead("process_date").over(Window.partitionBy("account_id").orderBy("process_date"))
+    return snaps.select("account_id", "process_date", following.alias("next")).filter(F.col("next") < day)
+
+
 def test_segments_cover_every_customer_once(spark):
     folder = data_dir("sf0.001")
     seg = model_jobs.customer_segments(spark, folder)

@@ -30,6 +30,32 @@ def test_a_day_lost_between_history_and_current_tables_is_merged_later(spark, tm
     assert resumed.exceptAll(whole).count() == whole.exceptAll(resumed).count() == 0
 
 
+@pytest.mark.parametrize("incremental", [False, True])
+def test_a_corrected_day_is_loaded_again(spark, tmp_path, incremental):
+    first, corrected, root, other = (str(tmp_path / name) for name in ("first", "corrected", "lake", "fresh"))
+    batch.synthesize_landing(spark, first, 40, DAYS)
+    batch.synthesize_landing(spark, corrected, 30, DAYS[:1], seed=8)
+    batch.synthesize_landing(spark, corrected, 40, DAYS[1:], seed=2)
+    batch.refresh_reports(spark, first, root, incremental=incremental)
+    again = batch.refresh_reports(spark, corrected, root, DAYS[1:], incremental, replace=DAYS[:1]).drop("ingestion_timestamp")
+    fresh = batch.refresh_reports(spark, corrected, other).drop("ingestion_timestamp")
+    assert again.exceptAll(fresh).count() == fresh.exceptAll(again).count() == 0
+
+
+def test_later_transactions_leave_earlier_risk_features_alone(spark):
+    snapshots = spark.sql(
+        """SELECT 'A' account_id, 'C' customer_id, 'SAVINGS' account_type, process_date,
+                  CAST(5 AS DECIMAL(18,2)) balance, 'ACTIVE' account_status
+           FROM VALUES (DATE'2024-03-01'), (DATE'2024-04-01') t(process_date)"""
+    )
+    sent = spark.sql(
+        """SELECT 'A' account_id, CAST(7 AS DECIMAL(18,2)) amount, timestamp, DATE(timestamp) process_date
+           FROM VALUES (TIMESTAMP'2024-02-20 10:00:00'), (TIMESTAMP'2024-03-15 10:00:00') t(timestamp)"""
+    )
+    counts = models.account_risk_features(snapshots, sent).orderBy("process_date").selectExpr("round(exp(f_transactions) - 1)")
+    assert [r[0] for r in counts.collect()] == [1.0, 2.0]
+
+
 def test_files_of_a_stopped_load_are_loaded_once(spark, tmp_path, monkeypatch):
     landing, history, log = (str(tmp_path / name) for name in ("landing", "history", "log"))
     batch.synthesize_landing(spark, landing, 20, DAYS)
