@@ -51,9 +51,12 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best matches, by inner product of whole-number components, of every 20th vector."""
-    vectors = _table(spark, data_dir, "embeddings").select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double")).cast("double")).alias("vector")
-    )
+
+    def whole(x: Column) -> Column:
+        # Rounding would make NaN and infinity finite; as NULL they keep their vector out.
+        return F.when(F.abs(x) < float("inf"), F.floor(64 * x.cast("double")).cast("double"))
+
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", F.transform("embedding", whole).alias("vector"))
     return nearest.top_k(vectors, F.col("vec_id") % 20 == 0, k=20)
 
 

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import mixing, nearest, sharding
+from ledgerlake.llm import mixing, nearest, queries, sharding
 
 
 def test_due_time_inverts_accumulated_demand(spark):
@@ -91,3 +91,16 @@ def test_top_k_is_exact(spark, scale, monkeypatch):
             if scale < 2**40:
                 assert [i for i, _ in got[q]] == [i for _, i in best]
     assert len(got) == sum(i % 20 == 0 for i, _ in rows)
+
+
+def test_vectors_that_are_not_finite_take_no_part(spark, tmp_path):
+    # Made-up vectors, some deliberately broken.
+    rows = [(i, [i / 64, 1.0]) for i in range(1, 41)]
+    broken = [[float("inf"), 1.0], [float("-inf"), 1.0], [float("nan"), 1.0], [None, 1.0], None]
+    rows += [(60 + 20 * i, vector) for i, vector in enumerate(broken)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+    got = defaultdict(list)
+    for r in queries.nearest_vectors(spark, str(tmp_path)).orderBy("query_id", "rank").collect():
+        got[r["query_id"]].append((r["vec_id"], r["score"]))
+    assert got == {q: [(i, i * q + 64 * 64) for i in range(40, 0, -1) if i != q][:20] for q in (20, 40)}
