@@ -37,6 +37,8 @@ _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 TABLE_BITS = 22
 PIECE = 1 << 21
 KEPT_WORDS = 400_000
+# How many times as frequent in toxic documents as in clean ones an insult is.
+INSULT_RATIO = 20
 
 _MARK, _START, _END = 0, 1, 2
 # Digits and signs that are read as the letters they resemble.
@@ -240,9 +242,11 @@ def fit_toxicity(
 ) -> ToxicWords:
     """Fit on at most ``rows`` labelled documents and ``words`` of their clean words.
 
-    Words mark toxic documents when no clean document has them and they are
-    followed by too many different words to be there by chance; counting what
-    follows, not documents, keeps copies of one text from counting again.
+    Words mark toxic documents when they are INSULT_RATIO times as frequent there
+    as in clean ones, and followed by too many different words for that to be
+    chance; counting what follows, not documents, keeps copies of one text from
+    counting again. A few clean documents may have them too: labels err, and
+    insults are quoted. Words of that ratio are no examples of clean words.
     """
     sample = stored(labelled_sample(docs, labels, label, rows), "toxicity-sample")
     plain = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\p{N}\s@$]+", "")
@@ -255,17 +259,34 @@ def fit_toxicity(
     counted = stored(
         pairs.filter("length(pair.word) BETWEEN 1 AND 60")
         .groupBy("pair.word")
-        .agg(F.count_distinct(following).alias("toxic"), F.sum(1 - F.col("label")).alias("clean")),
+        .agg(
+            F.count_distinct(following).alias("toxic"),
+            F.sum(1 - F.col("label")).alias("clean"),
+            F.count(F.lit(1)).alias("all"),
+        ),
         "toxicity-words",
     )
     bad, total = sample.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count(F.lit(1))).first()
     if not 0 < bad < total:
         return ToxicWords(np.empty(0, np.uint32), np.empty(0, np.float32), -1.0, 1.0, -3.0 if bad == 0 else 4.0)
-    least = max(2, np.log(10 * counted.count()) / np.log(total / bad))
-    markers = counted.filter(F.col("clean") == 0).orderBy(F.desc("toxic"), "word")
-    toxic = [r["word"] for r in markers.filter(F.col("toxic") >= float(least)).limit(2_000).collect()]
+    different, harmless_share = counted.agg(F.count(F.lit(1)), F.sum("clean") / F.sum("all")).first()
+    # The larger of the toxic shares of documents and of words, so that long toxic texts prove no more.
+    share = min(max(bad / total, 1 - (harmless_share or 0.0)), 1 - 1e-9)
+    both = F.col("toxic") + F.col("clean")
+    ratio = F.col("toxic") / share / ((F.col("clean") + 0.5) / (1 - share))
+    # Chernoff's bound: the chance of so many in toxic documents is at most exp(-surprise).
+    surprise = F.col("toxic") * F.ln(F.col("toxic") / (both * share)) + F.when(
+        F.col("clean") > 0, F.col("clean") * F.ln(F.col("clean") / (both * (1 - share)))
+    ).otherwise(0.0)
+    markers = (
+        counted.filter(F.col("toxic") > both * share)
+        .select("word", "toxic", ratio.alias("ratio"), surprise.alias("surprise"))
+        .orderBy(F.desc("surprise"), "word")
+    )
+    certain = (F.col("toxic") >= 2) & (F.col("ratio") >= INSULT_RATIO) & (F.col("surprise") >= float(np.log(10 * max(different, 1))))
+    toxic = [r["word"] for r in markers.filter(certain).limit(2_000).collect()]
     toxic = toxic or [r["word"] for r in markers.limit(20).collect()]
-    harmless = counted.filter("clean > 0")
+    harmless = counted.filter((F.col("clean") > 0) & (ratio < INSULT_RATIO) & ~F.col("word").isin(toxic))
     clean = [r["word"] for r in harmless.orderBy(F.xxhash64("word")).limit(words).collect()]
     model = train(toxic, clean)
     # The clean words that the first machine takes for insults join the second's examples.

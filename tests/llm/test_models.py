@@ -31,6 +31,22 @@ def test_insults_with_inserted_characters():
     assert plain == marked == spaced > extra > clean
 
 
+def test_insults_that_some_clean_documents_have_are_learnt(spark):
+    # Made-up texts; three words stand for insults, and each is in a few clean documents too.
+    insults = ["grumfel", "snotrag", "blorpat"]
+    plain = [a + b for a in ("the", "ing", "and", "ver", "sto") for b in ("re", "on", "ly", "mat", "pel", "dus")]
+    texts = []
+    for i in range(1600):
+        words = [plain[(i * 7 + j * (i % 11 + 1)) % 30] for j in range(12)]
+        if i % 8 == 0 or i % 100 == 1:
+            words.insert(i % 12, insults[i % 3])
+        texts.append((i, " ".join(words), int(i % 8 == 0)))
+    rows = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
+    scores = model.probability(model.documents([*insults, *plain]))
+    assert min(scores[:3]) > 0.5 > 0.1 > max(scores[3:])
+
+
 def test_long_text_is_read_whole(monkeypatch):
     monkeypatch.setattr(toxicity, "PIECE", 1000)
     model = toxicity.train(["grumfel"], ["andre", "thely", "stomat"])
