@@ -16,8 +16,13 @@ from ledgerlake.llm.storage import stored
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality model, fitted on the table ``labels``, scores at 0.7 or more."""
+    """Documents that the quality model, fitted on the table ``labels``, scores at 0.7 or more.
+
+    All documents stay when no label belongs to one of them that the model may learn from.
+    """
     model = quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    if not model.rows:
+        return docs
     return docs.filter(quality.quality_score(F.col("text"), model) >= 0.7)
 
 

@@ -98,6 +98,7 @@ class AdditiveModel:
     tables: list[np.ndarray]
     coarse: list[np.ndarray] = field(default_factory=list)
     pairs: dict[tuple[int, int], np.ndarray] = field(default_factory=dict)
+    rows: int = 0  # that it was fitted on
 
     def score(self, x: np.ndarray) -> np.ndarray:
         total = np.full(len(x), self.intercept)
@@ -122,7 +123,7 @@ def fit(
     start = float(np.log(share / (1 - share)))
     cuts = [np.unique(np.quantile(c, np.linspace(0, 1, bins + 1)[1:-1])) if len(c) else c for c in x.T]
     coarse = [np.unique(np.quantile(c, np.linspace(0, 1, 9)[1:-1])) if len(c) else c for c in x.T]
-    model = AdditiveModel(start, cuts, [np.zeros(len(c) + 1) for c in cuts], coarse)
+    model = AdditiveModel(start, cuts, [np.zeros(len(c) + 1) for c in cuts], coarse, rows=len(y))
     if not 0 < y.sum() < len(y):
         return model
     margin, ridge = np.full(len(y), start), 5.0
