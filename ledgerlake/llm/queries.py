@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
     exact_duplicates,
+    infill,
     licenses,
     lines,
     mixing,
@@ -20,7 +21,9 @@ from ledgerlake.llm import (
     nearest,
     pieces,
     quality,
+    secrets,
     sharding,
+    spelling,
     toxicity,
 )
 from ledgerlake.llm.labelled import held_out
@@ -145,3 +148,43 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that are similar to an earlier one."""
     docs = _table(spark, data_dir, "documents")
     return lines.without_lines(docs, lines.repeated_lines(docs, percent=80))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every frequent word with the form that it is a misspelling of; some letters are dropped on purpose."""
+    words = stored(spelling.count_words(_table(spark, data_dir, "documents"), at_least=5, slip=199), "vocabulary")
+    return spelling.group_variants(words, ratio=5)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets: how many of each kind, where they stand, and how many look live."""
+    found = secrets.scan(_table(spark, data_dir, "documents"))
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    patterns = F.filter("findings", lambda f: f["kind"] != "token")
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in ("assign", "access", "hex")],
+        F.sha2(listed(patterns), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+        F.size(F.filter("findings", lambda f: f["live"])).cast("bigint").alias("n_live"),
+    )
+
+
+def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fill-in-middle form with digests of the output and of the text restored from it."""
+    made = infill.fill_in_middle(_table(spark, data_dir, "documents"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
