@@ -38,7 +38,7 @@ _RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 _FINDING = "kind int, start long, end long, value long, irregular boolean"
 _TYPE = pa.list_(
     pa.struct(
-        [("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64()), ("value", pa.int64()), ("irregular", pa.bool_())]
+        {"kind": pa.int32(), "start": pa.int64(), "end": pa.int64(), "value": pa.int64(), "irregular": pa.bool_()}
     )
 )
 
@@ -81,7 +81,8 @@ def _candidates(text: Column) -> Column:
     @F.arrow_udf(f"array<struct<{_FINDING}>>")
     def found(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in parts:
-            yield pa.array([[dict(zip(names, f)) for f in find_candidates(text.as_py() or "")] for text in texts], _TYPE)
+            candidates = [find_candidates(text.as_py() or "") for text in texts]
+            yield pa.array([[dict(zip(names, f)) for f in row] for row in candidates], _TYPE)
 
     return found(text)
 
@@ -137,13 +138,14 @@ def scan(
         .agg(F.array_sort(F.collect_list(finding)).alias("findings"))
     )
 
+    numbers = ("start", "end", "value", "n_repositories", "n_owners")
+
     def named(f: Column) -> Column:
         kind = F.element_at(F.array(*[F.lit(k) for k in KINDS]), f["kind"] + 1)
-        return F.struct(kind.alias("kind"), *[f[c].alias(c) for c in ("start", "end", "value", "n_repositories", "n_owners", "live")])
+        return F.struct(kind.alias("kind"), *[f[c].alias(c) for c in numbers], f["live"].alias("live"))
 
-    nothing = F.array().cast(
-        "array<struct<kind: string, start: long, end: long, value: long, n_repositories: long, n_owners: long, live: boolean>>"
-    )
+    fields = ", ".join(f"{c}: long" for c in numbers)
+    nothing = F.array().cast(f"array<struct<kind: string, {fields}, live: boolean>>")
     return (
         rows.select("row", "doc_id")
         .join(findings, "row", "left")

@@ -46,7 +46,8 @@ def _count_batches(batches: Iterable[pa.RecordBatch], slip: int) -> Iterator[pa.
     counts: Counter[str] = Counter()
 
     def passed_on() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], schema=_COUNTS)
+        words, n = pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())
+        return pa.RecordBatch.from_arrays([words, n], schema=_COUNTS)
 
     for batch in batches:
         for doc, text in zip(batch.column(0), batch.column(1)):
@@ -159,14 +160,10 @@ def _near_in_lists(rows: pd.DataFrame) -> pd.DataFrame:
         first = np.flatnonzero(np.diff(word, prepend=-1))
         out.append((plain[word[first]], np.diff(np.append(first, word.size)), plain[near[first]], n[near[first]]))
     columns = [np.concatenate(c) for c in zip(*out)] if out else [np.empty(0, "S"), *[np.empty(0, np.int64)] * 3]
-    return pd.DataFrame(
-        {
-            "word": [w.decode("latin-1") for w in columns[0]],
-            "n_near": columns[1],
-            "near": [w.decode("latin-1") for w in columns[2].astype("S")],
-            "near_n": columns[3],
-        }
-    )
+    word, near = (np.array([w.decode("latin-1") for w in columns[i].astype("S")], object) for i in (0, 2))
+    # Without pairs, pandas' own text type would not convert back to Arrow.
+    word, near = pd.Series(word, dtype=object), pd.Series(near, dtype=object)
+    return pd.DataFrame({"word": word, "n_near": columns[1], "near": near, "near_n": columns[3]})
 
 
 def _near_in_task(batches: Iterable[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
@@ -195,11 +192,12 @@ def near_words(words: DataFrame, group_part: int = GROUP_PART) -> DataFrame:
     first in code-point order is taken. A single task answers for about ``group_part``
     words of one group.
     """
-    lists = words.select(
-        "word", "n", F.explode(F.array(F.lit(0), F.lit(1))).alias("reverse")
-    ).withColumn("spelled", F.encode(F.when(F.col("reverse") == 1, F.reverse("word")).otherwise(F.col("word")), "ISO-8859-1"))
-    group = F.substring("spelled", 1, SHARED)
-    lists = lists.withColumn("group", group)
+    spelled = F.when(F.col("reverse") == 1, F.reverse("word")).otherwise(F.col("word"))
+    lists = (
+        words.select("word", "n", F.explode(F.array(F.lit(0), F.lit(1))).alias("reverse"))
+        .withColumn("spelled", F.encode(spelled, "ISO-8859-1"))
+        .withColumn("group", F.substring("spelled", 1, SHARED))
+    )
     sizes = lists.groupBy("reverse", "group").count()
     # Of ``group_part`` words at most one begins such a group.
     large = sizes.filter(F.col("count") > group_part).select(
@@ -214,7 +212,9 @@ def near_words(words: DataFrame, group_part: int = GROUP_PART) -> DataFrame:
         .sortWithinPartitions("reverse", "part", "spelled")
         .select("reverse", "part", "spelled", "n", "asks")
     )
-    near = dealt.mapInPandas(lambda rows: _near_in_task(rows, group_part), "word string, n_near long, near string, near_n long")
+    near = dealt.mapInPandas(
+        lambda rows: _near_in_task(rows, group_part), "word string, n_near long, near string, near_n long"
+    )
     best = F.min(F.struct((-F.col("near_n")).alias("order"), "near"))
     return (
         near.groupBy("word")
