@@ -274,3 +274,39 @@ def owner_mismatch_transactions(transactions: DataFrame, accounts: DataFrame) ->
 def email_domain_distribution(customers: DataFrame) -> DataFrame:
     """Current customers per email domain, with one row for NULL and one for ''."""
     return customers.groupBy("email_domain").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def customer_retention_cohorts(transactions: DataFrame) -> DataFrame:
+    """Of the customers who first transacted in a week, how many are active in each later week.
+
+    Transactions are reduced to distinct (customer, week) pairs first. Weeks begin on
+    Monday; a week without activity has its row.
+    """
+    day = event_date()
+    weeks = (
+        transactions.filter(F.col("customer_id").isNotNull() & F.col("timestamp").isNotNull())
+        .select("customer_id", F.date_sub(day, F.weekday(day)).alias("week"))
+        .distinct()
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("customer_id")))
+    )
+    later = (F.date_diff("week", "cohort_week") / 7).cast("int")
+    active = weeks.groupBy("cohort_week", later.alias("weeks_later")).agg(F.count(F.lit(1)).alias("active_customers"))
+    # From here on there is at most one row per pair of weeks.
+    last_week = F.max(F.max(F.date_add("cohort_week", F.col("weeks_later") * 7))).over(Window.partitionBy())
+    cohorts = active.groupBy("cohort_week").agg(
+        F.max(F.when(F.col("weeks_later") == 0, F.col("active_customers"))).alias("cohort_customers"),
+        last_week.alias("_last_week"),
+    )
+    grid = cohorts.select(
+        "cohort_week",
+        "cohort_customers",
+        F.explode(F.sequence(F.lit(0), (F.date_diff("_last_week", "cohort_week") / 7).cast("int"))).alias("weeks_later"),
+    )
+    count = F.coalesce("active_customers", F.lit(0)).cast("bigint")
+    return grid.join(active, ["cohort_week", "weeks_later"], "left").select(
+        "cohort_week",
+        "weeks_later",
+        "cohort_customers",
+        count.alias("active_customers"),
+        (count / F.col("cohort_customers")).alias("retention"),
+    )

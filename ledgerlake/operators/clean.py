@@ -105,8 +105,8 @@ def clean_accounts(current: DataFrame) -> DataFrame:
     )
 
 
-def clean_transactions(current: DataFrame) -> DataFrame:
-    """Type valid transaction rows (one per key) into the silver layout."""
+def clean_transactions(current: DataFrame, *others: str) -> DataFrame:
+    """Type valid transaction rows (one per key) into the silver layout, followed by the columns ``others``."""
     ts = parse_event_time("transaction_date")
     return current.select(
         "transaction_id",
@@ -122,6 +122,7 @@ def clean_transactions(current: DataFrame) -> DataFrame:
         F.year(ts).alias("year"),
         F.month(ts).alias("month"),
         F.dayofmonth(ts).alias("day"),
+        *others,
     )
 
 

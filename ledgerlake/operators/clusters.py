@@ -8,7 +8,7 @@ the number of rounds grows with the logarithm of the longest chain of links.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import phone_key
@@ -54,3 +54,41 @@ def duplicate_customer_clusters(customers: DataFrame) -> DataFrame:
     return join_splitting_hot_keys(labels, sizes, "label", "inner", ["customer_id"]).select(
         "customer_id", F.col("label").alias("cluster_id"), "cluster_size"
     )
+
+
+IDENTITY = ("first_name", "last_name", "email", "phone", "city", "country")
+
+
+def customer_persons(customers: DataFrame, clusters: DataFrame) -> DataFrame:
+    """(customer_id, person_id): the smallest customer_id of each customer's cluster, or its own."""
+    return customers.select("customer_id").join(clusters, "customer_id", "left").select(
+        "customer_id", F.coalesce("cluster_id", "customer_id").alias("person_id")
+    )
+
+
+def merge_customers(view: DataFrame, persons: DataFrame) -> DataFrame:
+    """One row per person from the customer 360 view and ``customer_persons``.
+
+    Each identity column is chosen on its own: the value of the most recent member
+    that has one. Totals add up over all members. Only aggregates with a partial
+    step are used, so a person with very many ids is reduced before the shuffle.
+    """
+    age = F.date_diff(F.lit("2000-01-01").cast("date"), "process_date")
+    time = F.lit("2000-01-01 00:00:00").cast("timestamp_ntz") - F.col("updated_at")
+
+    def latest(column: str) -> Column:
+        value = F.struct(age.alias("age"), F.col("updated_at").isNull(), time.alias("time"), "customer_id", F.col(column).alias("value"))
+        return F.min(F.when(F.col(column).isNotNull(), value))["value"].alias(column)
+
+    def total(column: str) -> Column:
+        return F.sum(column).cast(view.schema[column].dataType).alias(column)
+
+    return (
+        view.join(persons, "customer_id")
+        .groupBy("person_id")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            *[latest(c) for c in IDENTITY],
+            *[total(c) for c in ("total_accounts", "total_balance", "total_transactions", "total_transaction_amount")],
+        )
+    )

@@ -175,3 +175,53 @@ def customer_history_scd2(snapshots: DataFrame) -> DataFrame:
         F.col("process_date").alias("valid_from"),
         F.lead("process_date").over(v).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def monthly_account_statements(snapshots: DataFrame, transactions: DataFrame, last_day: Column) -> DataFrame:
+    """Per account and month from its first snapshot to ``last_day``: balances, movements and what they leave open.
+
+    An account's snapshots are reduced to the last one of each month, and each of
+    these stands for the following months until the next one: balances as of month
+    ends without comparing dates row by row. Transactions are added up per account
+    and month before they are joined.
+    """
+    month = F.trunc("process_date", "month")
+    last = F.max(F.struct("process_date", "balance"))
+    ends = snapshots.groupBy("account_id", month.alias("_from")).agg(last["balance"].alias("closing_balance"))
+    by_month = Window.partitionBy("account_id").orderBy("_from")
+    until = F.coalesce(F.add_months(F.lead("_from").over(by_month), -1), F.trunc(last_day, "month"))
+    months = (
+        ends.withColumn("_until", until)
+        .withColumn("_before", F.lag("closing_balance").over(by_month))
+        .withColumn("month", F.explode(F.expr("sequence(_from, _until, interval 1 month)")))
+        .withColumn(
+            "opening_balance",
+            F.when(F.col("month") == F.col("_from"), F.col("_before")).otherwise(F.col("closing_balance")),
+        )
+    )
+
+    def total(kind: str) -> Column:
+        return F.sum(F.when(F.lower("transaction_type") == kind, F.col("amount"))).cast("decimal(28,2)")
+
+    moved = (
+        transactions.filter(F.col("timestamp").isNotNull())
+        .groupBy("account_id", F.trunc(F.to_date("timestamp"), "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("transactions"), total("credit").alias("credits"), total("debit").alias("debits"))
+    )
+    nothing = F.lit(0).cast("decimal(28,2)")
+    return (
+        months.join(moved, ["account_id", "month"], "left")
+        .select(
+            "account_id",
+            "month",
+            "opening_balance",
+            "closing_balance",
+            F.coalesce("transactions", F.lit(0)).cast("bigint").alias("transactions"),
+            F.coalesce("credits", nothing).alias("credits"),
+            F.coalesce("debits", nothing).alias("debits"),
+        )
+        .withColumn(
+            "unexplained",
+            (F.col("closing_balance") - F.col("opening_balance") - F.col("credits") + F.col("debits")).cast("decimal(30,2)"),
+        )
+    )

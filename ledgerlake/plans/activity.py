@@ -93,6 +93,11 @@ def email_domain_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.email_domain_distribution(current_customers(spark, data_dir))
 
 
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the customers who first transacted in a given week, how many are active in each later week."""
+    return ops.customer_retention_cohorts(current_transactions(spark, data_dir))
+
+
 # --- Result SQL (DuckDB) ----------------------------------------------------
 
 DAILY_TRANSACTION_SUMMARY_SQL = with_silver("""
@@ -222,3 +227,20 @@ WHERE t.customer_id IS NOT NULL AND a.customer_id IS DISTINCT FROM t.customer_id
 EMAIL_DOMAIN_DISTRIBUTION_SQL = with_silver("""
 SELECT email_domain, count(*) AS customers FROM silver_customers GROUP BY 1
 """)
+
+CUSTOMER_RETENTION_COHORTS_SQL = with_silver("""
+WITH weeks AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('week', timestamp) AS DATE) AS week
+  FROM silver_transactions WHERE customer_id IS NOT NULL AND timestamp IS NOT NULL),
+firsts AS (SELECT customer_id, min(week) AS cohort_week FROM weeks GROUP BY 1),
+cohorts AS (
+  SELECT cohort_week, count(*) AS cohort_customers,
+         unnest(range(0, CAST(((SELECT max(week) FROM weeks) - cohort_week) / 7 AS INTEGER) + 1)) AS weeks_later
+  FROM firsts GROUP BY 1)
+SELECT c.cohort_week, CAST(weeks_later AS INTEGER) AS weeks_later, cohort_customers,
+       count(w.customer_id) AS active_customers, count(w.customer_id) / cohort_customers AS retention
+FROM cohorts c
+LEFT JOIN (firsts f JOIN weeks w ON f.customer_id = w.customer_id)
+  ON f.cohort_week = c.cohort_week AND w.week = c.cohort_week + CAST(7 * weeks_later AS INTEGER)
+GROUP BY 1, 2, 3
+""")

@@ -6,20 +6,20 @@ Layout under one table root::
     bronze/{entity}    Parquet by process_date; full history, append-only
     silver/{entity}    Parquet; one current row per key, rebuilt or merged
     gold/{report}      Parquet; the four reports, rebuilt
-    load_log           Parquet; one row per landing file loaded into history
+    bronze/{entity}_loads   Parquet; one row per day and load, written when a load has ended
+    silver/{entity}_loads   Parquet; the loads that the current table holds
 
 Guarantees, given one writer at a time:
 
 * staging a day replaces only that day, and an empty day is refused;
-* a day already in history is never appended again (days are read from file
-  names, not scanned), so reruns leave history unchanged;
-* a file listed in the load log is never loaded again; a reload of one day
-  replaces exactly that day's partition;
-* silver and gold are rebuilt from history, so any order of runs over the same
-  days gives the same tables.
-
-Parquet commits are not atomic for readers. A run that dies between writing
-history and writing the load log is repaired by ``reload_day``.
+* every load into history has an id, which its rows carry and which is logged
+  after them. Readers keep the rows of logged loads, so a load that stopped
+  half-way never counts, and the next run simply loads again;
+* a logged day or file is never loaded again, so reruns leave history
+  unchanged; a reload of one day replaces exactly that day's partition;
+* current tables and reports follow from history: a current table whose last
+  update did not end is built again, and any order of runs over the same days
+  gives the same tables.
 """
 
 from __future__ import annotations
@@ -27,10 +27,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timezone
+from uuid import uuid4
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlake.entities import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS, Entity
 from ledgerlake.operators import reports
@@ -45,6 +47,7 @@ from ledgerlake.operators.clean import (
     valid_transactions,
 )
 from ledgerlake.operators.dedup import keep_first
+from ledgerlake.operators.joins import hot_keys_from_counts, join_splitting_hot_keys, shuffle_partitions
 from ledgerlake.operators.synth import synthesize_feeds
 from ledgerlake.plans.current import ACCOUNT_ORDER_SQL, CUSTOMER_ORDER_SQL, TRANSACTION_ORDER_SQL
 from ledgerlake.sources.feeds import read_feed, read_loaded_batches
@@ -57,8 +60,6 @@ from ledgerlake.sources.tables import (
     checkpoint,
     overwrite_table,
     replace_days,
-    replace_table,
-    partition_days,
     read_table,
     try_read_table,
     write_partitions,
@@ -105,42 +106,122 @@ def now_utc() -> datetime:
 # --- Staging ------------------------------------------------------------------
 
 
-def write_staged(rows: DataFrame, entity: Entity, days: Iterable[date], path: str) -> None:
+def write_staged(
+    rows: DataFrame, entity: Entity, days: Iterable[date], path: str, may_be_empty: Iterable[date] = ()
+) -> None:
     """Stage landed ``rows`` of ``days`` and replace those days in the staging table.
 
     The staged rows are computed once and kept (memory, spilling to executor
     disk) for two uses: finding the days that have rows, and the write. A
-    requested day without rows is refused before anything is written, since a
-    dynamic overwrite would otherwise keep that day's old contents silently.
+    requested day without rows is refused before anything is written, since it
+    usually means a broken delivery; the days in ``may_be_empty`` become empty.
     """
     days = set(days)
     staged = stage(rows, entity).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         present = {r[0] for r in staged.select(PARTITION).distinct().collect()}
         empty = days - present
-        if empty:
+        refused = empty - set(may_be_empty)
+        if refused:
             raise EmptyBatch(
-                f"no {entity.name} rows for {', '.join(map(str, sorted(empty)))}; refusing to stage"
+                f"no {entity.name} rows for {', '.join(map(str, sorted(refused)))}; refusing to stage"
             )
-        write_partitions(staged, path)
+        replace_days(staged, path, days, present)
     finally:
         staged.unpersist()
 
 
 def stage_landing(
-    spark: SparkSession, landing_root: str, entity: Entity, days: Iterable[date], path: str
+    spark: SparkSession,
+    landing_root: str,
+    entity: Entity,
+    days: Iterable[date],
+    path: str,
+    may_be_empty: Iterable[date] = (),
 ) -> None:
     """Stage the landing files of ``days`` (a missing file fails the run)."""
     days = sorted(set(days))
-    write_staged(read_landing(spark, landing_root, entity, days), entity, days, path)
+    write_staged(read_landing(spark, landing_root, entity, days), entity, days, path, may_be_empty)
 
 
 def read_staged(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
-    return read_table(spark, path).select(*entity.columns, "process_date")
+    return read_table(spark, path, entity.staged_schema).select(*entity.columns, "process_date")
 
 
 # --- History --------------------------------------------------------------------
 
+LOAD_ID = "load_id"
+LOG_SCHEMA = (
+    StructType()
+    .add("file_name", "string")
+    .add("entity", "string")
+    .add(PARTITION, "date")
+    .add("loaded_at", "timestamp_ntz")
+    .add(LOAD_ID, "string")
+)
+
+
+def load_log_path(history_path: str) -> str:
+    """Where a history table's load log is kept unless a job names another place."""
+    return f"{history_path.rstrip('/')}_loads"
+
+
+def read_load_log(spark: SparkSession, path: str) -> DataFrame:
+    """Ended loads, one row per file or day. Rows written before loads had ids have none."""
+    log = try_read_table(spark, path, LOG_SCHEMA)
+    return spark.createDataFrame([], LOG_SCHEMA) if log is None else log
+
+
+def _log_load(loaded: DataFrame, entity: Entity, at: datetime, load_id: str, path: str) -> None:
+    """Note the days, and files if any, of ``loaded`` as loaded: from now on the rows of ``load_id`` count."""
+    name = F.col("file_name") if "file_name" in loaded.columns else F.lit(None).cast("string")
+    append_table(
+        loaded.select(
+            name.alias("file_name"),
+            F.lit(entity.name).alias("entity"),
+            PARTITION,
+            F.lit(at).cast("timestamp").cast("timestamp_ntz").alias("loaded_at"),
+            F.lit(load_id).alias(LOAD_ID),
+        ),
+        path,
+        LOG_SCHEMA,
+    )
+
+
+def _log_days(spark: SparkSession, days: Iterable[date], entity: Entity, at: datetime, load_id: str, path: str) -> None:
+    _log_load(spark.createDataFrame([(d,) for d in sorted(days)], f"{PARTITION} date"), entity, at, load_id, path)
+
+
+def _history_batch(staged: DataFrame, entity: Entity, at: datetime, load_id: str) -> DataFrame:
+    columns = [*entity.columns, "ingestion_timestamp", LOAD_ID, PARTITION]
+    return stamp_load_time(staged, at).withColumn(LOAD_ID, F.lit(load_id)).select(*columns)
+
+
+def history_rows(spark: SparkSession, path: str, entity: Entity, log_path: str | None = None) -> DataFrame:
+    """Rows of ended loads with their load id: history columns and ``load_id``."""
+    schema = StructType(entity.csv_schema.fields).add("ingestion_timestamp", "timestamp").add(LOAD_ID, "string")
+    rows = read_table(spark, path, schema.add(PARTITION, "date"))
+    ended = read_load_log(spark, log_path or load_log_path(path)).select(F.col(LOAD_ID).alias("ended"))
+    # History from before loads had ids stays valid. One short id per run is broadcast.
+    ended = ended.union(spark.createDataFrame([(None,)], "ended string")).distinct()
+    return rows.join(F.broadcast(ended), F.col(LOAD_ID).eqNullSafe(F.col("ended")), "left_semi").select(
+        *history_columns(entity), LOAD_ID
+    )
+
+
+def read_history(spark: SparkSession, path: str, entity: Entity, log_path: str | None = None) -> DataFrame:
+    """History as it counts: the rows of every load that is in the load log."""
+    return history_rows(spark, path, entity, log_path).select(*history_columns(entity))
+
+
+def loaded_days(spark: SparkSession, history_path: str, entity: Entity) -> set[date]:
+    """Days that history holds, from its load log: one small row per day and load."""
+    logged = {r[0] for r in read_load_log(spark, load_log_path(history_path)).select(PARTITION).distinct().collect()}
+    if logged or try_read_table(spark, history_path) is None:
+        return logged
+    # A table written before loads were logged.
+    return {r[0] for r in read_history(spark, history_path, entity).select(PARTITION).distinct().collect()}
+
 
 def load_history(
     spark: SparkSession,
@@ -153,12 +234,13 @@ def load_history(
 ) -> set[date]:
     """Append staged days that history does not hold yet; return the days written.
 
-    Days already in history are found from its file names and skipped, except
-    the days in ``replace``, whose history partition is rewritten from the
-    staged rows (to repair a day). Pass ``days`` when the caller knows which
-    days ``staged`` holds, to skip scanning for them.
+    Logged days are skipped, except the days in ``replace``, whose history
+    partition is rewritten from the staged rows (to repair a day, or to empty it
+    when it has no staged rows any more). Pass ``days`` when the caller knows
+    which days ``staged`` holds, to skip scanning for them.
     """
-    done = partition_days(spark, history_path)
+    at, load_id, log_path = at or now_utc(), uuid4().hex, load_log_path(history_path)
+    done = loaded_days(spark, history_path, entity)
     if days is None:
         days = {r[0] for r in staged.select(PARTITION).distinct().collect()}
     days = set(days)
@@ -166,40 +248,16 @@ def load_history(
     new = days - done
     if new:
         batch = staged.filter(F.col(PARTITION).isin(sorted(new)))
-        append_partitions(stamp_load_time(batch, at).select(*history_columns(entity)), history_path)
+        append_partitions(_history_batch(batch, entity, at, load_id), history_path, added=[LOAD_ID])
+    if new | redo:
+        # Replaced days are logged first: until their new rows are there, the old ones count.
+        _log_days(spark, new | redo, entity, at, load_id, log_path)
     if redo:
         batch = staged.filter(F.col(PARTITION).isin(sorted(redo)))
-        write_partitions(stamp_load_time(batch, at).select(*history_columns(entity)), history_path)
+        replace_days(_history_batch(batch, entity, at, load_id), history_path, redo)
     return new | redo
 
 
-def read_history(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
-    return read_table(spark, path).select(*history_columns(entity))
-
-
-def _undo_unfinished_loads(spark: SparkSession, entity: Entity, history_path: str, log_path: str) -> None:
-    """Take the rows of loads that began but were never logged out of history again."""
-    begun = try_read_table(spark, f"{log_path}_begun")
-    if begun is None:
-        return
-    begun = begun.filter(F.col("entity") == entity.name)
-    settled = begun.filter("undone").select("loaded_at")
-    log = try_read_table(spark, log_path)
-    if log is not None:
-        logged = log.filter(F.col("entity") == entity.name)
-        settled = settled.union(logged.select(F.col("loaded_at").cast("timestamp")))
-    # One row per batch day of a stopped run.
-    unfinished = begun.join(settled, "loaded_at", "left_anti").select(begun.columns).distinct().collect()
-    if not unfinished:
-        return
-    days, times = ({r[c] for r in unfinished} for c in ("process_date", "loaded_at"))
-    if days & partition_days(spark, history_path):
-        held = read_history(spark, history_path, entity).filter(F.col(PARTITION).isin(sorted(days)))
-        replace_days(checkpoint(held.filter(~F.col("ingestion_timestamp").isin(sorted(times)))), history_path, days)
-    undone = spark.createDataFrame(unfinished, begun.schema).withColumn("undone", F.lit(True))
-    append_table(undone, f"{log_path}_begun")
-
-
 def load_new_files(
     feed_rows: DataFrame,
     entity: Entity,
@@ -209,48 +267,39 @@ def load_new_files(
 ) -> DataFrame:
     """Append to history the landed files the load log does not list, then log them.
 
-    The files not yet loaded are found from one row per file (a column-pruned
-    aggregation) and the load log; their names and days are few, so their rows
-    are then read with a plain filter that reaches the scan, with no join over
-    the landed rows. Files are staged within their batch day. Returns the rows
-    this run appended.
+    The files not yet loaded come from one row per file (a column-pruned
+    aggregation) and the load log; landed rows are kept by a semi-join with them,
+    however many they are, and read only from these files' days. Files are staged
+    within their batch day. Returns the rows this run appended.
 
-    Every load is noted as begun before it touches history; rows of a load that
-    stopped before its files were logged are removed by the next one, which
-    loads those files again.
+    A run that stops before its files are logged has loaded nothing: readers of
+    history ignore its rows, and the next run loads the files again.
     """
     spark = feed_rows.sparkSession
-    at = at or now_utc()
-    _undo_unfinished_loads(spark, entity, history_path, log_path)
-    per_file = feed_rows.groupBy("file_name").agg(F.first("process_date").alias("process_date"))
-    log = try_read_table(spark, log_path)
-    if log is not None:
-        done = log.filter(F.col("entity") == entity.name).select("file_name").distinct()
-        per_file = per_file.join(done, "file_name", "left_anti")
-    files = [(r["file_name"], r["process_date"]) for r in per_file.collect()]
-    if not files:
-        return stamp_load_time(stage(feed_rows.limit(0), entity), at).select(
-            *history_columns(entity)
-        )
-    names = sorted({f for f, _ in files})
-    days = sorted({d for _, d in files})
-    rows = feed_rows.filter(F.col(PARTITION).isin(days) & F.col("file_name").isin(names))
-    begun = spark.createDataFrame([(entity.name, d) for d in days], "entity string, process_date date").select(
-        "entity", "process_date", F.lit(at).cast("timestamp").alias("loaded_at"), F.lit(False).alias("undone")
-    )
-    append_table(begun, f"{log_path}_begun")
-    append_partitions(
-        stamp_load_time(stage(rows, entity), at).select(*history_columns(entity)), history_path
+    at, load_id = at or now_utc(), uuid4().hex
+    loaded = read_load_log(spark, log_path).filter(F.col("entity") == entity.name).select("file_name").distinct()
+    files = checkpoint(
+        feed_rows.groupBy("file_name")
+        .agg(F.first("process_date").alias("process_date"), F.count(F.lit(1)).alias("_n"))
+        .join(loaded, "file_name", "left_anti")
     )
-    logged = spark.createDataFrame(files, "file_name string, process_date date").select(
+    days = sorted(r[0] for r in files.select("process_date").distinct().collect())
+    if not days:
+        return stamp_load_time(stage(feed_rows.limit(0), entity), at).select(*history_columns(entity))
+    rows = join_splitting_hot_keys(
+        feed_rows.filter(F.col(PARTITION).isin(days)),
+        files.select("file_name"),
         "file_name",
-        F.lit(entity.name).alias("entity"),
-        "process_date",
-        F.lit(at).cast("timestamp").cast("timestamp_ntz").alias("loaded_at"),
+        "left_semi",
+        entity.columns,
+        hot=hot_keys_from_counts(files, "file_name", shuffle_partitions(feed_rows)),
     )
-    append_table(logged, log_path)
-    return read_history(spark, history_path, entity).filter(
-        F.col("ingestion_timestamp") == F.lit(at).cast("timestamp")
+    append_partitions(_history_batch(stage(rows, entity), entity, at, load_id), history_path, added=[LOAD_ID])
+    _log_load(files, entity, at, load_id, log_path)
+    return (
+        history_rows(spark, history_path, entity, log_path)
+        .filter(F.col(LOAD_ID) == load_id)
+        .select(*history_columns(entity))
     )
 
 
@@ -266,24 +315,15 @@ def reload_day(
 
     Only partition ``day`` is rewritten; the reload is recorded in the load log.
     """
-    at = at or now_utc()
+    at, load_id = at or now_utc(), uuid4().hex
     rows = day_rows.filter(F.col("process_date") == F.lit(day))
     files = checkpoint(
         rows.groupBy("file_name").agg(F.first("process_date").alias("process_date"))
     )
     if files.isEmpty():
         raise EmptyBatch(f"no {entity.name} rows for {day}; refusing to replace the day")
-    batch = stamp_load_time(stage(rows, entity), at).select(*history_columns(entity))
-    write_partitions(batch, history_path)
-    append_table(
-        files.select(
-            "file_name",
-            F.lit(entity.name).alias("entity"),
-            "process_date",
-            F.lit(at).cast("timestamp").cast("timestamp_ntz").alias("loaded_at"),
-        ),
-        log_path,
-    )
+    _log_load(files, entity, at, load_id, log_path)
+    write_partitions(_history_batch(stage(rows, entity), entity, at, load_id), history_path)
 
 
 # --- Current tables ------------------------------------------------------------
@@ -320,20 +360,30 @@ def upsert_current(
 ) -> DataFrame:
     """Merge landed rows of a new batch into the silver table at ``path`` in place.
 
-    A run that is stopped leaves the table as it was before or after the merge.
+    The merged rows are complete in the checkpoint folder before the table is
+    touched. If a run is stopped while it writes the table, build it again from
+    history, as ``refresh_reports`` does by itself.
     """
     existing = try_read_table(spark, path)
     incoming = current_of_day(day_rows, entity, at)
-    if existing is not None:
-        existing = existing.select(*incoming.columns)
-    replace_table(merge_current(existing, incoming, entity.key), path)
+    if existing is None:
+        overwrite_table(incoming, path)
+    else:
+        overwrite_table(checkpoint(merge_current(existing.select(*incoming.columns), incoming, entity.key)), path)
     return read_table(spark, path).select(*incoming.columns)
 
 
 def upsert_current_by_day(
     spark: SparkSession, path: str, day_rows: DataFrame, entity: Entity, at: datetime | None = None
 ) -> DataFrame:
-    """Merge landed rows of a new batch into a current table partitioned by day.
+    """``merge_current_by_day`` for the landed rows of a new batch; returns the table."""
+    incoming = current_of_day(day_rows, entity, at)
+    merge_current_by_day(spark, path, incoming, entity)
+    return read_table(spark, path).select(*incoming.columns)
+
+
+def merge_current_by_day(spark: SparkSession, path: str, incoming: DataFrame, entity: Entity) -> None:
+    """Merge silver rows into a current table partitioned by day.
 
     The table at ``path`` is partitioned by the survivor's ``process_date``. A
     merge reads only the key and day of the existing rows to find keys that
@@ -343,13 +393,12 @@ def upsert_current_by_day(
     Same rules as ``upsert_current``: per key the newest day wins and on the
     same day the existing row stays, so merging a day twice changes nothing.
     """
-    incoming = current_of_day(day_rows, entity, at)
     cols = incoming.columns
     key = entity.key
     existing = try_read_table(spark, path)
     if existing is None:
         write_partitions(incoming, path)
-        return read_table(spark, path).select(*cols)
+        return
     arriving = incoming.select(key, F.col(PARTITION).alias("_arriving_day"))
     # Existing (key, day) of keys that arrive again: small next to the table.
     clash = checkpoint(existing.select(key, PARTITION).join(arriving, key))
@@ -366,12 +415,84 @@ def upsert_current_by_day(
         out = out.unionByName(remaining)
     out = checkpoint(out)
     replace_days(out, path, replaced_days)
-    return read_table(spark, path).select(*cols)
 
 
 # --- End-to-end refresh ------------------------------------------------------------
 
 
+def _noted_loads(spark: SparkSession, silver_path: str) -> set[str]:
+    """Loads that the current table holds; none while it is being written or after a run that stopped then."""
+    noted = try_read_table(spark, load_log_path(silver_path), StructType().add(LOAD_ID, "string"))
+    return set() if noted is None else {r[0] for r in noted.collect()}
+
+
+def _note_loads(spark: SparkSession, silver_path: str, loads: Iterable[str]) -> None:
+    rows = spark.createDataFrame([(load,) for load in sorted(loads)], f"{LOAD_ID} string")
+    overwrite_table(rows.coalesce(1), load_log_path(silver_path))
+
+
+def forget_current(spark: SparkSession, entity: Entity, table_root: str) -> None:
+    """Have the next update build the current table from history, whatever its mode."""
+    _note_loads(spark, layer_path(table_root, SILVER, entity.name), [])
+
+
+def write_current(rows: DataFrame, entity: Entity, path: str) -> None:
+    """Write a whole current table in its layout.
+
+    Transaction ids rarely repeat, so the current transactions grow with history;
+    they are partitioned by the survivor's day, and a merge rewrites only the days
+    it touches.
+    """
+    if entity is TRANSACTIONS:
+        (
+            rows.hint("rebalance", PARTITION)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(PARTITION)
+            .parquet(path)
+        )
+    else:
+        overwrite_table(rows, path)
+
+
+def update_current(
+    spark: SparkSession, entity: Entity, table_root: str, incremental: bool = False
+) -> DataFrame:
+    """Bring the current table of one entity up to date with its history; return it as written.
+
+    What the table holds is noted as a list of loads. With ``incremental`` only the
+    rows of later loads are merged (per key the newest day's survivor wins). The
+    note is emptied before the table is touched and written when it is complete, so
+    after a stopped run, in either mode, the table is built from history again.
+    """
+    history = layer_path(table_root, BRONZE, entity.name)
+    silver_path = layer_path(table_root, SILVER, entity.name)
+    rows = history_rows(spark, history, entity)
+    log = read_load_log(spark, load_log_path(history))
+    ended = {r[0] for r in log.select(LOAD_ID).distinct().collect()}
+    held = _noted_loads(spark, silver_path) if incremental else set()
+    build = SILVER_BUILDERS[entity.name]
+    schema = build(rows.drop(LOAD_ID)).schema
+    if not held or not held <= ended:
+        _note_loads(spark, silver_path, [])
+        write_current(build(rows.drop(LOAD_ID)), entity, silver_path)
+        _note_loads(spark, silver_path, ended)
+    elif ended - held:
+        later = F.col(LOAD_ID).isin(sorted(ended - held))
+        days = sorted(r[0] for r in log.filter(later).select(PARTITION).distinct().collect())
+        new = rows.filter(F.col(PARTITION).isin(days) & later).drop(LOAD_ID)
+        if entity is TRANSACTIONS:
+            _note_loads(spark, silver_path, [])
+            merge_current_by_day(spark, silver_path, build(new), entity)
+        else:
+            existing = read_table(spark, silver_path, schema).select(*schema.names)
+            merged = checkpoint(merge_current(existing, build(new), entity.key))
+            _note_loads(spark, silver_path, [])
+            overwrite_table(merged, silver_path)
+        _note_loads(spark, silver_path, ended)
+    return read_table(spark, silver_path, schema).select(*CURRENT_COLUMNS[entity.name])
+
+
 def _refresh_entity(
     spark: SparkSession,
     entity: Entity,
@@ -384,59 +505,18 @@ def _refresh_entity(
 ) -> DataFrame:
     """Stage, load and update the current table of one entity; return it as written.
 
-    With ``incremental`` the current table is merged with the days of history
-    it does not hold yet (each day enters history once and whole, so per key the
-    newest day's survivor wins), instead of being rebuilt from all history. A day
-    is noted as merged only after its merge, so a run that stopped between
-    history and the current table is made good by the next. Days in ``replace``
-    take their history from the landing files again, and the current table is
-    then rebuilt: rows that the corrected day no longer has cannot be merged away.
+    Days in ``replace`` take their history from the landing files again, and the
+    current table is then rebuilt: rows that the corrected day no longer has cannot
+    be merged away.
     """
+    replace = set(replace)
     staging = layer_path(table_root, STAGED, entity.name)
-    stage_landing(spark, landing_root, entity, days, staging)
-    all_staged = read_staged(spark, staging, entity)
-    staged = all_staged.filter(F.col(PARTITION).isin(days))
-    history = layer_path(table_root, BRONZE, entity.name)
-    silver_path = layer_path(table_root, SILVER, entity.name)
-    merged_path = f"{silver_path}_merged_days"
-    if set(replace):
-        # With no day noted as merged, this run or, if it stops, the next one rebuilds.
-        replace_table(spark.createDataFrame([], f"{PARTITION} date"), merged_path)
-    added = load_history(spark, staged, entity, history, at, days, replace)
-    noted = try_read_table(spark, merged_path)
-    held = partition_days(spark, history)
-    # One row per day; tables from before days were noted hold all but the new ones.
-    merged = held - added if noted is None else {r[0] for r in noted.distinct().collect()}
-    # Transaction ids rarely repeat, so the current transactions grow with
-    # history; that table is partitioned by the survivor's day so a merge
-    # rewrites only the days it touches.
-    by_day = entity is TRANSACTIONS
-    existing = try_read_table(spark, silver_path) if incremental and (noted is None or merged) else None
-    if existing is None:
-        rebuilt = SILVER_BUILDERS[entity.name](read_history(spark, history, entity))
-        if by_day:
-            (
-                rebuilt.hint("rebalance", PARTITION)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "static")
-                .partitionBy(PARTITION)
-                .parquet(silver_path)
-            )
-        else:
-            overwrite_table(rebuilt, silver_path)
-        merged = set() if noted is None else merged
-    elif held - merged:
-        new_rows = all_staged.filter(F.col(PARTITION).isin(sorted(held - merged)))
-        if by_day:
-            upsert_current_by_day(spark, silver_path, new_rows, entity, at)
-        else:
-            incoming = current_of_day(new_rows, entity, at)
-            merged_rows = merge_current(existing.select(*incoming.columns), incoming, entity.key)
-            replace_table(merged_rows, silver_path)
-    if held - merged:
-        append_table(spark.createDataFrame([(d,) for d in sorted(held - merged)], f"{PARTITION} date"), merged_path)
-    current = read_table(spark, silver_path, rebuilt.schema if existing is None else existing.schema)
-    return current.select(*[c for c in CURRENT_COLUMNS[entity.name] if c in current.columns])
+    stage_landing(spark, landing_root, entity, days, staging, replace)
+    staged = read_staged(spark, staging, entity).filter(F.col(PARTITION).isin(days))
+    if replace:
+        forget_current(spark, entity, table_root)
+    load_history(spark, staged, entity, layer_path(table_root, BRONZE, entity.name), at, days, replace)
+    return update_current(spark, entity, table_root, incremental)
 
 
 def refresh_reports(
@@ -455,11 +535,12 @@ def refresh_reports(
     written once and read back by all reports). Returns the customer 360 view.
 
     ``incremental=True`` merges only the newly loaded days into the current
-    tables (see ``_refresh_entity``): the daily cost then follows the size of
+    tables (see ``update_current``): the daily cost then follows the size of
     the current tables and the new day, not of the whole history.
 
     ``replace`` names days whose landing files were corrected after they were
-    loaded: history takes them anew and everything after it follows.
+    loaded: history takes them anew and everything after it follows. A corrected
+    file may hold no rows; that entity then has none on that day.
 
     The three entity branches are independent, and so are the four reports;
     each group is submitted from its own threads so their Spark jobs share the
@@ -478,6 +559,11 @@ def refresh_reports(
             for name, e in ENTITIES.items()
         }
         silver = {name: f.result() for name, f in futures.items()}
+    return write_reports(spark, silver, table_root)
+
+
+def write_reports(spark: SparkSession, silver: dict[str, DataFrame], table_root: str) -> DataFrame:
+    """Write the four reports over the current tables; return the customer 360 view."""
     c, a, t = silver[CUSTOMERS.name], silver[ACCOUNTS.name], silver[TRANSACTIONS.name]
     gold = {
         "account_balance_summary": reports.account_balance_summary(a),
@@ -513,17 +599,21 @@ def synthesize_landing(
 # --- Jobs over a data folder of landed feed tables ----------------------------------
 
 
-def _bronze(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    root = new_workspace(spark, f"bronze_{entity.name}")
-    staging = layer_path(root, STAGED, entity.name)
+def load_feed(spark: SparkSession, data_dir: str, entity: Entity, table_root: str) -> DataFrame:
+    """Stage every day of a landed feed table, load it into history and return the history."""
+    staging = layer_path(table_root, STAGED, entity.name)
     feed = read_feed(spark, data_dir, entity)
     days = {r[0] for r in feed.select("process_date").distinct().collect()}
     write_staged(feed, entity, days, staging)
-    history = layer_path(root, BRONZE, entity.name)
+    history = layer_path(table_root, BRONZE, entity.name)
     load_history(spark, read_staged(spark, staging, entity), entity, history, days=days)
     return read_history(spark, history, entity)
 
 
+def _bronze(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    return load_feed(spark, data_dir, entity, new_workspace(spark, f"bronze_{entity.name}"))
+
+
 def bronze_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every customer day and load it into an empty history table, once."""
     return _bronze(spark, data_dir, CUSTOMERS)
@@ -547,7 +637,7 @@ def load_new_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = new_workspace(spark, "load_new_batches")
     log_path = f"{root}/load_log"
-    append_table(read_loaded_batches(spark, data_dir), log_path)
+    append_table(read_loaded_batches(spark, data_dir), log_path, LOG_SCHEMA)
     return load_new_files(
         read_feed(spark, data_dir, TRANSACTIONS),
         TRANSACTIONS,

@@ -11,7 +11,13 @@ from ledgerlake.entities import ACCOUNTS, CUSTOMERS
 from ledgerlake.operators import snapshots as ops
 from ledgerlake.operators.clean import clean_accounts, current_rows, stage, stamp_load_time
 from ledgerlake.plans.batch import STAGED_ACCOUNTS_SQL, STAGED_CUSTOMERS_SQL
-from ledgerlake.plans.current import MONEY_SQL, SILVER_ACCOUNTS_SQL, publish
+from ledgerlake.plans.current import (
+    MONEY_SQL,
+    SILVER_ACCOUNTS_SQL,
+    SILVER_TRANSACTIONS_SQL,
+    current_transactions,
+    publish,
+)
 from ledgerlake.sources.feeds import read_feed
 
 
@@ -48,6 +54,14 @@ def daily_balance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.daily_balance_summary(ops.account_snapshots(stage(feed, ACCOUNTS)), last_day)
 
 
+def monthly_account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly statement per account, with the balance change that its transactions do not explain."""
+    feed = read_feed(spark, data_dir, ACCOUNTS)
+    last_day = feed.select(F.max("process_date")).scalar()
+    snapshots = ops.account_snapshots(stage(feed, ACCOUNTS))
+    return ops.monthly_account_statements(snapshots, current_transactions(spark, data_dir), last_day)
+
+
 def customer_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return customer versions with validity dates."""
     staged = stage(read_feed(spark, data_dir, CUSTOMERS), CUSTOMERS)
@@ -158,3 +172,29 @@ SELECT balance_date, account_type, account_status, count(account_id) AS total_ac
        max(balance) AS max_balance, min(balance) AS min_balance
 FROM days GROUP BY 1, 2, 3
 """
+
+MONTHLY_ACCOUNT_STATEMENTS_SQL = f"""
+WITH {_SNAPSHOTS_SQL},
+months AS (
+  SELECT account_id, CAST(unnest(generate_series(
+           CAST(date_trunc('month', min(process_date)) AS TIMESTAMP),
+           CAST((SELECT max(process_date) FROM account_feed) AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM snapshots GROUP BY account_id),
+balances AS (
+  SELECT m.account_id, m.month,
+         (SELECT s.balance FROM snapshots s WHERE s.account_id = m.account_id AND s.process_date < m.month
+          ORDER BY s.process_date DESC LIMIT 1) AS opening_balance,
+         (SELECT s.balance FROM snapshots s
+          WHERE s.account_id = m.account_id AND s.process_date < m.month + INTERVAL 1 MONTH
+          ORDER BY s.process_date DESC LIMIT 1) AS closing_balance
+  FROM months m),
+moved AS (
+  SELECT account_id, CAST(date_trunc('month', timestamp) AS DATE) AS month, count(*) AS transactions,
+         coalesce(sum(amount) FILTER (lower(transaction_type) = 'credit'), 0) AS credits,
+         coalesce(sum(amount) FILTER (lower(transaction_type) = 'debit'), 0) AS debits
+  FROM ({SILVER_TRANSACTIONS_SQL}) WHERE timestamp IS NOT NULL GROUP BY 1, 2)
+SELECT b.account_id, b.month, opening_balance, closing_balance, coalesce(transactions, 0) AS transactions,
+       CAST(coalesce(credits, 0) AS DECIMAL(28,2)) AS credits, CAST(coalesce(debits, 0) AS DECIMAL(28,2)) AS debits,
+       CAST(closing_balance - opening_balance - coalesce(credits, 0) + coalesce(debits, 0) AS DECIMAL(30,2)) AS unexplained
+FROM balances b LEFT JOIN moved m ON b.account_id = m.account_id AND b.month = m.month
+"""

@@ -2,9 +2,8 @@
 
 Parquet has no transaction log, so these writers add the checks a table
 format would otherwise give: an append with a different schema is refused,
-an empty batch is refused rather than silently keeping an old day, a
-partitioned overwrite replaces only the days present in the batch, and a table
-that is merged in place keeps a complete version at every moment.
+an empty batch is refused rather than silently keeping an old day, and a
+partitioned overwrite replaces only the days present in the batch.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
@@ -34,21 +34,6 @@ def _is_missing(error: AnalysisException) -> bool:
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def _is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether the last overwrite of the table ran to its end."""
-    try:
-        spark.read.text(f"{path}/_SUCCESS")
-    except AnalysisException as error:
-        if not _is_missing(error):
-            raise
-        return False
-    return True
-
-
-def _next_version(path: str) -> str:
-    return f"{path.rstrip('/')}_next"
-
-
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read the current contents of a table written by this module.
 
@@ -58,16 +43,10 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 
-def try_read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a table, or ``None`` when nothing has been written there yet.
-
-    When ``replace_table`` was stopped half-way through its last step, that step
-    is done again first. Any other error than a missing table is raised.
-    """
-    if not _is_complete(spark, path) and _is_complete(spark, _next_version(path)):
-        overwrite_table(spark.read.parquet(_next_version(path)), path)
+def try_read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """Read a table, or ``None`` when nothing has been written there yet."""
     try:
-        return spark.read.parquet(path)
+        return read_table(spark, path, schema)
     except AnalysisException as error:
         if not _is_missing(error):
             raise
@@ -120,23 +99,26 @@ def write_partitions(df: DataFrame, path: str, rebalance: bool = True) -> None:
     )
 
 
-def replace_days(df: DataFrame, path: str, days: Iterable[date]) -> None:
+def replace_days(df: DataFrame, path: str, days: Iterable[date], written: set[date] | None = None) -> None:
     """Replace the ``process_date`` partitions of ``days`` by the rows of ``df``.
 
-    A day without rows in ``df`` gets an empty partition. ``df`` must not read ``path``.
+    A day without rows in ``df`` gets an empty partition. ``df`` must not read
+    ``path``. Pass the days that ``df`` has as ``written`` when they are known.
     """
-    written = {r[0] for r in df.select(PARTITION).distinct().collect()}
+    if written is None:
+        written = {r[0] for r in df.select(PARTITION).distinct().collect()}
     write_partitions(df, path)
     nothing = df.drop(PARTITION).limit(0)
     for day in sorted(set(days) - written):
         nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{PARTITION}={day.isoformat()}")
 
 
-def append_partitions(df: DataFrame, path: str) -> None:
+def append_partitions(df: DataFrame, path: str, added: Iterable[str] = ()) -> None:
     """Append rows to a ``process_date``-partitioned table, refusing a schema change.
 
     The schema is compared with the table as it reads back (partition column
-    last), before anything is written.
+    last), before anything is written. Older parts of the table may lack the
+    columns ``added``.
     """
     spark = df.sparkSession
     existing = try_read_table(spark, path)
@@ -144,7 +126,7 @@ def append_partitions(df: DataFrame, path: str) -> None:
     if existing is not None:
         reordered = [c for c in df.columns if c != PARTITION] + [PARTITION]
         batch = df.select(*reordered)
-        check_schema(batch, existing.schema, f"append to {path}")
+        check_schema(batch.drop(*added), existing.drop(*added).schema, f"append to {path}")
     (
         batch.hint("rebalance", PARTITION)
         .write.mode("append")
@@ -156,27 +138,24 @@ def append_partitions(df: DataFrame, path: str) -> None:
 def overwrite_table(df: DataFrame, path: str) -> None:
     """Replace a whole unpartitioned table that can be computed again from others.
 
-    Never call this with a DataFrame that reads ``path`` itself; see ``replace_table``.
+    Never call this with a DataFrame that reads ``path`` itself; ``checkpoint`` it first.
     """
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Replace a whole unpartitioned table whose rows exist nowhere else.
+def append_table(df: DataFrame, path: str, schema: StructType | None = None) -> None:
+    """Append rows to an unpartitioned table, refusing a schema change.
 
-    ``df`` may read ``path``. The new version is written beside the table before
-    the table is touched, so whenever a run is stopped, one of the two is whole
-    and ``try_read_table`` finds it.
+    With ``schema`` the table is one of ours whose columns are declared; columns
+    that ``df`` lacks are NULL.
     """
-    overwrite_table(df, _next_version(path))
-    overwrite_table(df.sparkSession.read.parquet(_next_version(path)), path)
-
-
-def append_table(df: DataFrame, path: str) -> None:
-    """Append rows to an unpartitioned table, refusing a schema change."""
-    existing = try_read_table(df.sparkSession, path)
-    if existing is not None:
-        check_schema(df, existing.schema, f"append to {path}")
+    if schema is not None:
+        given = {f.name: F.col(f.name) if f.name in df.columns else F.lit(None) for f in schema}
+        df = df.select(*[given[f.name].cast(f.dataType).alias(f.name) for f in schema])
+    else:
+        existing = try_read_table(df.sparkSession, path)
+        if existing is not None:
+            check_schema(df, existing.schema, f"append to {path}")
     df.write.mode("append").parquet(path)
 
 

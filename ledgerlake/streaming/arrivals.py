@@ -2,12 +2,12 @@
 
 The file source keeps the list of files it has processed in the stream's
 checkpoint, so a file is read exactly once across restarts, a file announced
-twice is read once, and files are taken oldest first. A landing file is never
-split across micro-batches, so per-file results are final once it is read.
+twice is read once, and files are taken oldest first. A large landing file is a
+folder of parts, which may arrive in different micro-batches.
 
 Sinks are idempotent per micro-batch (``foreachBatch`` rewrites exactly the
-days, keys or batch partitions it owns), so a batch replayed after a failure
-gives the same tables.
+days, buckets or batch partitions it owns), so a batch replayed after a failure
+gives the same tables, and each batch writes only what its rows change.
 """
 
 from __future__ import annotations
@@ -26,14 +26,16 @@ from ledgerlake.operators.clean import (
     stamp_load_time,
     valid_transactions,
 )
+from ledgerlake.operators.dedup import keep_first
 from ledgerlake.operators.integrity import file_quality
+from ledgerlake.sources.buckets import read_buckets, update_buckets
+from ledgerlake.sources.landing import read_landing
 from ledgerlake.sources.tables import (
     PARTITION,
     checkpoint,
-    partition_days,
     overwrite_table,
+    partition_days,
     read_table,
-    replace_table,
     try_read_table,
     write_partitions,
 )
@@ -160,21 +162,25 @@ def ingest_arriving_files(
 # --- Current transactions as files arrive ------------------------------------------
 
 
-def merge_into_current_transactions(rows: DataFrame, state_path: str, silver_path: str) -> None:
-    """Merge a micro-batch into the current valid transactions.
+def merge_into_current_transactions(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Merge a micro-batch into the current valid transactions, kept in hash buckets.
 
-    The merge keeps raw text rows (``state_path``), because the survivor order
-    compares the raw amount text, which the typed table no longer holds; the
-    silver table is rewritten from the merged rows.
+    The survivor order compares the raw amount text, which the typed columns no
+    longer hold, so the table keeps it as ``amount_text``.
     """
-    spark = rows.sparkSession
     incoming = stamp_load_time(
         valid_transactions(rows.select(*TRANSACTIONS.columns, PARTITION))
     )
-    existing = try_read_table(spark, state_path)
-    both = incoming if existing is None else incoming.unionByName(existing)
-    replace_table(current_rows(both, TRANSACTIONS), state_path)
-    overwrite_table(clean_transactions(read_table(spark, state_path)), silver_path)
+    landed = incoming.columns
+
+    def merge(existing: DataFrame | None, changed: DataFrame) -> DataFrame:
+        if existing is not None:
+            earlier = existing.withColumn("amount", F.col("amount_text")).select(*landed)
+            changed = changed.unionByName(earlier)
+        current = current_rows(changed, TRANSACTIONS).withColumn("amount_text", F.col("amount"))
+        return clean_transactions(current, "amount_text")
+
+    update_buckets(incoming, path, TRANSACTIONS.key, batch_id, merge)
 
 
 def streaming_silver_transactions(
@@ -185,13 +191,13 @@ def streaming_silver_transactions(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep the current valid transaction table up to date as files arrive."""
-    state, silver = f"{table_root}/current_raw", f"{table_root}/silver"
+    silver = f"{table_root}/silver"
     stream = landing_stream(spark, landing_root, TRANSACTIONS, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        lambda batch, _id: merge_into_current_transactions(batch, state, silver)
+        lambda batch, batch_id: merge_into_current_transactions(batch, silver, batch_id)
     )
     run_until_caught_up(writer, checkpoint_dir)
-    return read_table(spark, silver)
+    return read_buckets(spark, silver).drop("amount_text")
 
 
 # --- Running aggregates --------------------------------------------------------------
@@ -256,15 +262,31 @@ def running_aggregate(
     checkpoint_dir: str,
     aggregate,
     max_files_per_trigger: int | None = None,
+    key: str | None = None,
 ) -> DataFrame:
     """Run ``aggregate`` over the distinct valid transactions of the landing stream.
 
     No watermark: nothing is dropped for lateness, so a transaction posted days
-    late still counts. The aggregate's groups are kept in the state store; each
-    micro-batch rewrites the small result table with the complete result.
+    late still counts. The aggregate's groups are kept in the state store. With
+    ``key``, the column that tells groups apart, a micro-batch passes on the groups
+    it changed, and these replace their older rows in the result table. Without it
+    each micro-batch rewrites the complete result, which must then be small.
     """
     stream = landing_stream(spark, landing_root, TRANSACTIONS, max_files_per_trigger)
     result = aggregate(distinct_valid_transactions(stream))
+    if key is not None:
+
+        def replace(existing: DataFrame | None, changed: DataFrame) -> DataFrame:
+            if existing is None:
+                return changed
+            same = existing[key].eqNullSafe(changed[key])
+            return changed.unionByName(existing.join(changed.select(key), same, "left_anti"))
+
+        writer = result.writeStream.outputMode("update").foreachBatch(
+            lambda batch, batch_id: update_buckets(batch, result_path, key, batch_id, replace)
+        )
+        run_until_caught_up(writer, checkpoint_dir)
+        return read_buckets(spark, result_path)
     writer = result.writeStream.outputMode("complete").foreachBatch(
         lambda batch, _id: overwrite_table(batch, result_path)
     )
@@ -275,8 +297,26 @@ def running_aggregate(
 # --- Per-file quality as files arrive ---------------------------------------------------
 
 
-def append_file_quality(rows: DataFrame, entity: Entity, path: str, batch_id: int) -> None:
-    """Write one micro-batch's per-file figures under its own (entity, batch) partition."""
+_FIGURES = ("entity", "file_name", "process_date", "rows", "exact_repeats", "null_keys", "repeated_keys", "bad_values")
+
+
+def append_file_quality(rows: DataFrame, entity: Entity, path: str, batch_id: int, landing_root: str) -> None:
+    """Write the figures of one micro-batch's files under its own (entity, batch) partition.
+
+    Repeats can lie in different parts of a file. When some parts came with an
+    earlier micro-batch, the file is therefore read again as a whole, and its new
+    row takes the place of the earlier one.
+    """
+    spark = rows.sparkSession
+    earlier = try_read_table(spark, path)
+    if earlier is not None:
+        earlier = earlier.filter((F.col("entity") == entity.name) & (F.col("batch_id") < batch_id))
+        names = rows.select("file_name", PARTITION).distinct()
+        again = checkpoint(names.join(earlier.select("file_name"), "file_name", "left_semi"))
+        days = [r[0] for r in again.select(PARTITION).distinct().collect()]
+        if days:
+            whole = read_landing(spark, landing_root, entity, days).join(again.select("file_name"), "file_name", "left_semi")
+            rows = rows.join(again.select("file_name"), "file_name", "left_anti").unionByName(whole)
     figures = file_quality(rows, entity).withColumn("batch_id", F.lit(batch_id))
     (
         figures.write.mode("overwrite")
@@ -294,7 +334,7 @@ def streaming_file_quality(
     checkpoint_root: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Quality figures of each landing file, computed once as the file arrives.
+    """Quality figures of each landing file, one row per file, computed as the file arrives.
 
     The entities' streams are independent (each writes its own partitions), so
     they run side by side.
@@ -303,18 +343,12 @@ def streaming_file_quality(
     for e in entities:
         stream = landing_stream(spark, landing_root, e, max_files_per_trigger)
         writer = stream.writeStream.foreachBatch(
-            lambda batch, batch_id, e=e: append_file_quality(batch, e, result_path, batch_id)
+            lambda batch, batch_id, e=e: append_file_quality(
+                batch, e, result_path, batch_id, landing_root
+            )
         )
         running.append(start_caught_up_run(writer, f"{checkpoint_root}/{e.name}"))
     for query in running:
         wait_for(query)
-    return read_table(spark, result_path).select(
-        "entity",
-        "file_name",
-        "process_date",
-        "rows",
-        "exact_repeats",
-        "null_keys",
-        "repeated_keys",
-        "bad_values",
-    )
+    newest = keep_first(read_table(spark, result_path), ["entity", "file_name"], [F.col("batch_id").desc()])
+    return newest.select(*_FIGURES)

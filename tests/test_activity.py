@@ -22,6 +22,7 @@ NAMES = [
     "dormant_accounts",
     "owner_mismatch_transactions",
     "email_domain_distribution",
+    "customer_retention_cohorts",
 ]
 
 

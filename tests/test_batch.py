@@ -161,7 +161,7 @@ def test_reload_day_replaces_only_that_day(spark, tmp_path):
     twice = staged.unionByName(staged.filter(F.col("process_date") == D2))
     batch.write_partitions(batch.stamp_load_time(twice), history)
     batch.reload_day(feed, TRANSACTIONS, D1, history, log)
-    after = batch.read_history(spark, history, TRANSACTIONS)
+    after = batch.read_history(spark, history, TRANSACTIONS, log)
     assert after.filter(F.col("process_date") == D2).count() == 6
     assert tuples(after.filter(F.col("process_date") == D1)) == tuples(
         staged.filter(F.col("process_date") == D1)
@@ -255,7 +255,7 @@ def test_stateful_streams_survive_a_restart(spark, tmp_path):
 
     def run_all():
         totals = arrivals.running_aggregate(
-            spark, stream_root, out["totals"], out["ck1"], arrivals.customer_totals, 1
+            spark, stream_root, out["totals"], out["ck1"], arrivals.customer_totals, 1, key="customer_id"
         )
         silver = arrivals.streaming_silver_transactions(spark, stream_root, out["silver"], out["ck2"], 1)
         quality = arrivals.streaming_file_quality(

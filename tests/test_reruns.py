@@ -1,6 +1,6 @@
 """Runs that stopped half-way, clean days, and names that only look like card descriptors."""
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +9,6 @@ from ledgerlake.entities import CUSTOMERS
 from ledgerlake.operators import models
 from ledgerlake.operators.components import connected_components
 from ledgerlake.plans import batch
-from ledgerlake.sources import tables
 from ledgerlake.sources.landing import read_landing
 
 DAYS = [date(2024, 3, 1), date(2024, 3, 2)]
@@ -20,7 +19,7 @@ def test_a_day_lost_between_history_and_current_tables_is_merged_later(spark, tm
     batch.synthesize_landing(spark, landing, 40, DAYS)
     batch.refresh_reports(spark, landing, root, days=DAYS[:1])
     with monkeypatch.context() as stopped:
-        for merge in ("merge_current", "upsert_current_by_day"):
+        for merge in ("merge_current", "merge_current_by_day"):
             stopped.setattr(batch, merge, lambda *a, **k: (_ for _ in ()).throw(RuntimeError("stopped")))
         with pytest.raises(RuntimeError):
             batch.refresh_reports(spark, landing, root, days=DAYS[1:], incremental=True)
@@ -63,37 +62,61 @@ def test_files_of_a_stopped_load_are_loaded_once(spark, tmp_path, monkeypatch):
     first = batch.load_new_files(feed.filter(F.col("process_date") == DAYS[0]), CUSTOMERS, history, log).count()
     write = batch.append_table
 
-    def stop_at_log(rows, path):
+    def stop_at_log(rows, path, schema=None):
         if path == log:
             raise RuntimeError("stopped")
-        write(rows, path)
+        write(rows, path, schema)
 
     for _ in range(2):
         with monkeypatch.context() as stopped, pytest.raises(RuntimeError):
             stopped.setattr(batch, "append_table", stop_at_log)
             batch.load_new_files(feed, CUSTOMERS, history, log)
     second = batch.load_new_files(feed, CUSTOMERS, history, log).count()
-    assert first and second and batch.read_history(spark, history, CUSTOMERS).count() == first + second
+    assert first and second and batch.read_history(spark, history, CUSTOMERS, log).count() == first + second
     assert batch.load_new_files(feed, CUSTOMERS, history, log).count() == 0
 
 
-def test_a_table_survives_a_stopped_replacement(spark, tmp_path, monkeypatch):
-    path = str(tmp_path / "table")
-    tables.replace_table(spark.range(3), path)
-    write = tables.overwrite_table
+def test_loads_survive_other_time_zones_and_the_repeated_hour(spark, tmp_path):
+    landing, history, log = (str(tmp_path / name) for name in ("landing", "history", "log"))
+    days = [date(2024, 3, 1), date(2024, 3, 2), date(2024, 3, 3)]
+    batch.synthesize_landing(spark, landing, 20, days)
+    feed = read_landing(spark, landing, CUSTOMERS, days)
+    # The second time is one of the two that New York's clocks show as 1:30 that night.
+    loads = [("UTC", datetime(2024, 11, 2, 12, tzinfo=timezone.utc)), ("America/New_York", datetime(2024, 11, 3, 6, 30, tzinfo=timezone.utc))]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        added = []
+        for (name, at), day in zip([*loads, loads[0]], days):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            added.append(batch.load_new_files(feed.filter(F.col("process_date") == day), CUSTOMERS, history, log, at).count())
+            assert batch.read_history(spark, history, CUSTOMERS, log).count() == sum(added)
+        assert min(added) > 0 and batch.load_new_files(feed, CUSTOMERS, history, log).count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize("stopped_mode", [False, True])
+def test_current_tables_are_built_again_after_a_stopped_update(spark, tmp_path, monkeypatch, stopped_mode):
+    landing, root, other = (str(tmp_path / name) for name in ("landing", "lake", "undisturbed"))
+    days = [date(2024, 3, d) for d in (1, 2, 3)]
+    batch.synthesize_landing(spark, landing, 40, days)
+    for day in days[:2]:
+        batch.refresh_reports(spark, landing, root, [day], incremental=True)
+    write = batch.overwrite_table
 
     def stop(rows, target):
-        if target == path:
-            # The state in which a killed overwrite leaves a folder: emptied, without its end mark.
-            spark.range(0).write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+        if target.endswith("silver/customers"):
+            # The state in which a killed overwrite leaves a table.
+            rows.limit(0).write.mode("overwrite").parquet(target)
             raise RuntimeError("stopped")
         write(rows, target)
 
     with monkeypatch.context() as stopped, pytest.raises(RuntimeError):
-        stopped.setattr(tables, "overwrite_table", stop)
-        tables.replace_table(tables.try_read_table(spark, path).union(spark.range(3, 5)), path)
-    assert sorted(r[0] for r in tables.try_read_table(spark, path).collect()) == [0, 1, 2, 3, 4]
-    assert tables.try_read_table(spark, str(tmp_path / "none")) is None
+        stopped.setattr(batch, "overwrite_table", stop)
+        batch.refresh_reports(spark, landing, root, days, incremental=stopped_mode)
+    resumed = batch.refresh_reports(spark, landing, root, days, incremental=True).drop("ingestion_timestamp")
+    whole = batch.refresh_reports(spark, landing, other, days).drop("ingestion_timestamp")
+    assert resumed.count() and resumed.exceptAll(whole).count() == whole.exceptAll(resumed).count() == 0
 
 
 def test_long_chain_is_one_component(spark):

@@ -15,6 +15,7 @@ NAMES = [
     "customer_history_scd2",
     "accounts_as_of",
     "daily_balance_summary",
+    "monthly_account_statements",
 ]
 
 
