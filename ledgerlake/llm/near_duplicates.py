@@ -6,15 +6,17 @@ independent samples of the set for one evaluation; documents share a value with
 the probability of their Jaccard similarity. Values are grouped into bands, and
 documents that agree on a band fall into one bucket and are candidates.
 
-Documents with the same set are one before anything else happens. Buckets are
-then settled in rounds that never form all pairs of a group: a few members are
-compared with the others, confirmed links are merged into components, and only
-buckets whose members still lie in different components go on, with more
-members each round, until none is left. A bucket of copies of one text is
-settled by its first member; no candidate pair is left out unless its ends are
-connected already. One bit of every hash value travels with a bucket's members:
-pairs whose bits differ far more than those of similar sets do are dropped on
-the spot, and only texts that remain in some pair are read again in full.
+Documents with the same set are one before anything else happens. The buckets
+with the same smallest document form a group, so a document comes to a few groups,
+not to all its buckets, and no pair of a bucket is lost. Groups are compared inside
+tasks, first by one bit of every hash value: a document stays when its bits differ
+from another's no more than those of similar sets do. Only texts that stay are read
+again, and their full sets decide. A group passes on one row per linked document,
+never its pairs. Groups of many documents are dealt to several tasks in blocks, so
+that every two blocks meet.
+
+The bits of two linked documents differ by more than the limit with a probability
+below one in a hundred thousand, less than that of sharing no bucket.
 """
 
 from __future__ import annotations
@@ -25,20 +27,21 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.storage import stored
 from ledgerlake.llm.words import mix, shingle_hashes, word_hashes
 from ledgerlake.operators.components import connected_components
-from ledgerlake.operators.joins import join_splitting_hot_keys
+from ledgerlake.operators.joins import join_splitting_hot_keys, shuffle_partitions
 
 BANDS = 36
 ROWS = 6
 PERMUTATIONS = BANDS * ROWS // 2
 # Bits of similar sets may differ by this share more than expected: five standard deviations.
 MARGIN = 0.09
-HOT_ROWS = 1_000
+# Documents of a group that one task compares with each other.
+GROUP_ROWS = 4096
 # Slots of the bitmap that spares texts of no pair the shuffle; it never grows.
 SLOTS = 1 << 20
 
@@ -120,21 +123,132 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return rows.dropDuplicates(["rep"]).select("rep", full("text").alias("shingles"))
 
 
-def _attach(pairs: DataFrame, values: DataFrame, end: str, name: str) -> DataFrame:
-    """Add a column of ``values`` (rep, value) for the document in column ``end``."""
-    other = "b" if end == "a" else "a"
-    renamed = values.toDF(end, name)
-    return join_splitting_hot_keys(pairs, renamed, end, "inner", [other], HOT_ROWS)
+def _dealt(members: DataFrame) -> DataFrame:
+    """``members`` (group, rep, ...) in tasks of whole groups, sorted by the added column ``task``.
 
+    A group of more than GROUP_ROWS documents is cut into blocks, and each two blocks
+    form a task group of their own.
+    """
+    # Of GROUP_ROWS rows at most one begins such a group.
+    large = members.groupBy("group").count().filter(F.col("count") > GROUP_ROWS).select(
+        "group", F.ceil(2 * F.col("count") / GROUP_ROWS).cast("int").alias("blocks")
+    )
+    blocks = F.coalesce("blocks", F.lit(1))
+    block = F.pmod(F.xxhash64("rep", F.lit(1)), blocks).cast("int")
+    pair = F.struct(F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return (
+        members.join(F.broadcast(large), "group", "left")
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("task", F.xxhash64("group", pair))
+        .repartition(shuffle_partitions(members), "task")
+        .sortWithinPartitions("task")
+        .select("task", *members.columns)
+    )
 
-def _confirmed(likely: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    ends = likely.select(F.col("a").alias("rep")).union(likely.select("b")).distinct()
-    sets = stored(_shingle_sets(docs, ends, words), "near-duplicate-sets")
-    both = _attach(_attach(likely, sets, "a", "set_a"), sets, "b", "set_b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - shared
-    return stored(both.filter(100 * shared >= percent * union).select("a", "b"), "near-duplicate-links")
+
+def _groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+    """(group, reps, arrays of ``column``) of every task group; batches are sorted by task."""
+
+    def whole(table: pa.Table) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+        lists = table[column].combine_chunks()
+        ends = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))[:-1]
+        values = np.split(lists.flatten().to_numpy(zero_copy_only=False), ends)
+        group, rep, task = (table[c].to_numpy() for c in ("group", "rep", "task"))
+        edges = [0, *(np.flatnonzero(np.diff(task)) + 1), len(task)]
+        for start, end in zip(edges, edges[1:]):
+            if end - start > 1:
+                yield int(group[start]), rep[start:end], values[start:end]
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if held and held[0]["task"][0] != batch["task"][-1]:
+            first = int(np.searchsorted(batch["task"].to_numpy(), batch["task"][-1].as_py()))
+            yield from whole(pa.Table.from_batches([*held, batch.slice(0, first)]))
+            held = [batch.slice(first)]
+        else:
+            held.append(batch)
+    if held:
+        yield from whole(pa.Table.from_batches(held))
+
+
+def _pairs_batch(first: list[np.ndarray], second: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
+    columns = [np.concatenate(c) if c else np.empty(0, np.int64) for c in (first, second)]
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
+
+
+def _likely(members: DataFrame, percent: int) -> DataFrame:
+    """(group, rep) of the members (group, rep, bits) that may be similar to another of their group."""
+    limit = ((100 - percent) / 200 + MARGIN) * BANDS * ROWS
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups, reps = [], []
+        for group, rep, values in _groups(batches, "bits"):
+            bits = np.stack(values).view(np.uint64)
+            found = np.zeros(len(rep), bool)
+            for at in range(0, len(rep), 256):
+                part = bits[at : at + 256]
+                close = np.bitwise_count(part[:, None] ^ bits[None]).sum(axis=2, dtype=np.int16) <= limit
+                close[np.arange(len(part)), at + np.arange(len(part))] = False
+                found[at : at + 256] = close.any(axis=1)
+            groups.append(np.full(found.sum(), group))
+            reps.append(rep[found])
+        yield _pairs_batch(groups, reps, ["group", "rep"])
+
+    return _dealt(members).mapInArrow(near, "group long, rep long").distinct()
+
+
+def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set of distinct values, the first set that links lead to.
+
+    The values that several sets have are the columns of a matrix of zeros and ones;
+    its product with itself counts what every two sets share.
+    """
+    sizes = np.array([len(s) for s in sets])
+    values, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    several = count[column] > 1
+    row, column = row[several], (np.cumsum(count > 1) - 1)[column[several]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+        low, high = np.searchsorted(column, [start, start + 2048])
+        has = np.zeros((len(sets), min(2048, int(column[-1]) + 1 - start)), np.float32)
+        has[row[low:high], column[low:high] - start] = 1
+        shared += has @ has.T
+    first = np.full(len(sets), -1)
+    for i in range(len(sets)):
+        reached = [i] if first[i] < 0 else []
+        while len(reached):
+            first[reached] = i
+            # At most 64 rows at a time, each row once.
+            rows, later = reached[:64], reached[64:]
+            open_ = np.flatnonzero(first < 0)
+            linked = (100 + percent) * shared[np.ix_(rows, open_)].astype(np.int64) >= percent * (
+                sizes[rows][:, None] + sizes[open_]
+            )
+            found = open_[linked.any(axis=0)]
+            first[found] = i
+            reached = [*later, *found]
+    return first
+
+
+def _links(members: DataFrame, percent: int) -> DataFrame:
+    """(a, b): links that connect the similar members (group, rep, shingles) of every group."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends, others = [], []
+        for _, rep, sets in _groups(batches, "shingles"):
+            first = linked_sets(sets, percent)
+            joined = first != np.arange(len(rep))
+            ends.append(rep[first[joined]])
+            others.append(rep[joined])
+        yield _pairs_batch(ends, others, ["a", "b"])
+
+    return _dealt(members).mapInArrow(compare, "a long, b long").distinct()
 
 
 def _representatives(described: DataFrame) -> DataFrame:
@@ -144,59 +258,16 @@ def _representatives(described: DataFrame) -> DataFrame:
     )
 
 
-def _components(reps: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame | None:
-    """(rep, component) of the representatives that are linked with another; None without links."""
+def _components(reps: DataFrame, docs: DataFrame, percent: int, words: int) -> DataFrame:
+    """(rep, into): the smallest document that links lead to, for representatives that have links."""
     entries = reps.select("rep", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
-    entries = join_splitting_hot_keys(entries, shared, "bucket", "left_semi", ["rep"])
-    entries = entries.join(reps.select("rep", "bits"), "rep").withColumn("component", F.col("rep"))
-    entries = stored(entries, "near-duplicate-buckets")
-    limit = ((100 - percent) / 200 + MARGIN) * BANDS * ROWS
-    links, labels, heads = None, None, 1
-
-    def differing(bits: Column) -> Column:
-        pairs = F.zip_with(bits, F.col("bits"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-        return F.aggregate(pairs, F.lit(0), lambda n, x: n + x)
-
-    while not entries.isEmpty():
-        first = Window.partitionBy("bucket").orderBy("rep")
-        chosen = (
-            entries.withColumn("turn", F.row_number().over(first))
-            .filter(F.col("turn") <= heads)
-            .groupBy("bucket")
-            .agg(F.collect_list(F.struct("rep", "component", "bits")).alias("heads"))
-        )
-        met = stored(join_splitting_hot_keys(entries, chosen, "bucket", "inner", ["rep"]), "near-duplicate-round")
-        # A head meets the heads before it; every other member meets all heads.
-        others = F.filter(
-            "heads",
-            lambda h: (h["component"] != F.col("component"))
-            & ((h["rep"] < F.col("rep")) | ~F.exists("heads", lambda x: x["rep"] == F.col("rep")))
-            & (differing(h["bits"]) <= limit),
-        )
-        pairs = met.select(F.explode(F.transform(others, lambda h: h["rep"])).alias("x"), F.col("rep").alias("y"))
-        pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        found = _confirmed(stored(pairs, "near-duplicate-candidates"), docs, percent, words)
-        links = found if links is None else links.union(found)
-        labels = stored(
-            connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))).toDF("rep", "into"),
-            "near-duplicate-components",
-        )
-        rest = met.filter(~F.exists("heads", lambda x: x["rep"] == F.col("rep"))).select("bucket", "rep", "bits")
-        rest = rest.join(labels, "rep", "left").select(
-            "bucket", "rep", "bits", F.coalesce("into", "rep").alias("component")
-        )
-        open_buckets = (
-            rest.groupBy("bucket")
-            .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-            .filter("low <> high")
-            .select("bucket")
-        )
-        entries = stored(
-            join_splitting_hot_keys(rest, open_buckets, "bucket", "left_semi", ["rep"]), "near-duplicate-buckets"
-        )
-        heads *= 8
-    return labels
+    shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("rep").alias("group")).filter("n > 1")
+    entries = join_splitting_hot_keys(entries, shared.select("bucket", "group"), "bucket", "inner", ["rep"])
+    members = entries.select("group", "rep").distinct().join(reps.select("rep", "bits"), "rep")
+    likely = stored(_likely(stored(members, "near-duplicate-groups"), percent), "near-duplicate-candidates")
+    sets = stored(_shingle_sets(docs, likely.select("rep").distinct(), words), "near-duplicate-sets")
+    links = stored(_links(likely.join(sets, "rep"), percent), "near-duplicate-links")
+    return connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))).toDF("rep", "into")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
@@ -212,9 +283,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     described = stored(signatures(docs, words), "near-duplicate-signatures")
     reps = stored(_representatives(described), "near-duplicate-representatives")
     labels = _components(reps, docs, percent, words)
-    named = reps.select("set_id", "rep")
-    if labels is not None:
-        named = named.join(labels, "rep", "left").select("set_id", F.coalesce("into", "rep").alias("rep"))
+    named = reps.join(labels, "rep", "left").select("set_id", F.coalesce("into", "rep").alias("rep"))
     placed = join_splitting_hot_keys(
         described.select("doc_id", "n_shingles", "set_id"), named, "set_id", "left", ["doc_id"]
     )

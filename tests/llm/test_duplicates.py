@@ -65,6 +65,29 @@ def test_repeated_and_missing_ids_leave_one_row_per_text(spark):
     assert exact_duplicates.find_copies(docs).filter("keep_id = 1 AND group_size = 3").count() == 3
 
 
+def test_large_groups_of_near_copies_match_brute_force(spark, monkeypatch):
+    # Made-up copies with one to ten words changed: many are linked only through others, some not at all.
+    monkeypatch.setattr(near_duplicates, "GROUP_ROWS", 100)
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(400):
+        copy = list(base)
+        for at in rng.sample(range(150), rng.randint(1, 10)):
+            copy[at] = f"x{rng.randrange(40)}"
+        rows.append((i, " ".join(copy)))
+    sets = [shingles(text) for _, text in rows]
+    lead = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if lead[a] != lead[b] and similar(sets[a], sets[b], 85):
+                low, high = sorted((lead[a], lead[b]))
+                lead = [low if x == high else x for x in lead]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=85)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(lead))
+    assert len(rows) > len(set(lead)) > 10
+
+
 def test_near_duplicates_match_brute_force(spark):
     rows = corpus()
     sets = {r[0]: shingles(r[1]) for r in rows}
