@@ -18,10 +18,10 @@ from __future__ import annotations
 import re
 from array import array
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -195,12 +195,19 @@ class PieceTransducer:
         return (data[1:] if self.prefix and data[:1] == b" " else data).decode("utf-8", "replace")
 
 
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    """All rows in one Arrow array, without an object per value."""
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.empty(0, np.int32)])))
+
+
 def encoded(text: Column, model: PieceTransducer) -> Column:
     """Piece ids of a text column as array<int>; empty for NULL."""
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.encode(t) for t in texts], dtype=object)
+    @F.arrow_udf("array<int>")
+    def encode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in parts:
+            yield _lists([model.encode(text.as_py()) for text in texts])
 
     return encode(text)
 
@@ -208,9 +215,10 @@ def encoded(text: Column, model: PieceTransducer) -> Column:
 def decoded(ids: Column, model: PieceTransducer) -> Column:
     """Text of a column of piece ids; NULL ids give an empty text."""
 
-    @F.pandas_udf("string")
-    def decode(rows: pd.Series) -> pd.Series:
-        return pd.Series([model.decode([] if r is None else r.tolist()) for r in rows], dtype=object)
+    @F.arrow_udf("string")
+    def decode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in parts:
+            yield pa.array([model.decode(row.as_py() or []) for row in rows], pa.string())
 
     return decode(ids)
 
@@ -218,9 +226,11 @@ def decoded(ids: Column, model: PieceTransducer) -> Column:
 def round_trip(text: Column, model: PieceTransducer) -> Column:
     """Struct of ``token_ids`` and ``decoded``, the text they decode to; each text is encoded once."""
 
-    @F.pandas_udf("token_ids array<int>, decoded string")
-    def both(texts: pd.Series) -> pd.DataFrame:
-        ids = [model.encode(t) for t in texts]
-        return pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "decoded": [model.decode(i.tolist()) for i in ids]})
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def both(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in parts:
+            ids = [model.encode(text.as_py()) for text in texts]
+            back = pa.array([model.decode(row.tolist()) for row in ids], pa.string())
+            yield pa.StructArray.from_arrays([_lists(ids), back], names=["token_ids", "decoded"])
 
     return both(text)
