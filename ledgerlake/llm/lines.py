@@ -29,7 +29,7 @@ from ledgerlake.llm.words import mix, texts_together, words_in_lines
 
 SLOTS = 1 << 16
 MARKS = 1 << 23
-_LINE = "doc_id long, line int, set_id long, size int, bits long, prefix array<int>"
+_LINE = "doc_id long, digest long, line int, set_id long, size int, bits long, prefix array<int>"
 _PAIR = "later long, later_line int, earlier long, earlier_line int, more boolean"
 _LATER, _EARLIER = ["later", "later_line"], ["earlier", "earlier_line"]
 
@@ -77,11 +77,12 @@ def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
 
 
 def describe_lines(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
-    """One row per line with words: its set's name, size, bitmap and prefix words."""
+    """One row per line with words: its text's digest, its set's name, size, bitmap and prefix words."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").cast(pa.int64()).to_numpy(zero_copy_only=False)
+            digests = batch.column("digest").to_numpy(zero_copy_only=False)
             for rows, starts, text in texts_together(batch.column("text")):
                 words, first, line, name = _line_sets(text, counts)
                 if not len(words):
@@ -92,13 +93,13 @@ def describe_lines(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFra
                 bits = np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(58)), first)
                 prefix = words[place < np.repeat(kept, size)].astype(np.uint32).view(np.int32)
                 of = np.searchsorted(starts, line, side="right") - 1
-                columns = [ids[rows[of]], (line - starts[of]).astype(np.int32), name, size.astype(np.int32), bits.view(np.int64)]
+                columns = [ids[rows[of]], digests[rows[of]], (line - starts[of]).astype(np.int32), name, size.astype(np.int32), bits.view(np.int64)]
                 yield pa.RecordBatch.from_arrays(
                     [*map(pa.array, columns), _lists(prefix, kept)],
-                    names=["doc_id", "line", "set_id", "size", "bits", "prefix"],
+                    names=["doc_id", "digest", "line", "set_id", "size", "bits", "prefix"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(describe, _LINE)
+    return docs.select("doc_id", F.xxhash64("text").alias("digest"), "text").mapInArrow(describe, _LINE)
 
 
 def _neighbours(rows: dict[str, np.ndarray], fresh: int, percent: int, every: bool) -> Iterator[tuple]:
@@ -206,11 +207,12 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """(doc_id, lines): numbers from 0 of the lines that are similar to an earlier line.
+    """(doc_id, digest, lines): numbers from 0 of the lines that are similar to an earlier line.
 
     Lines end at line feeds. Earlier means a smaller doc_id, or the same and a
     smaller number. Lines without words are never reported, nor are lines of
-    rows without doc_id. Documents without such lines have no row.
+    rows without doc_id. Documents without such lines have no row. ``digest`` is the
+    text's ``xxhash64``; it tells rows apart that repeat a doc_id with other texts.
     """
     docs = docs.filter("doc_id IS NOT NULL")
     counts = _word_counts(docs)
@@ -239,14 +241,16 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         gone = gone.union(_confirmed(stored(again, "line-pairs"), docs, percent))
     similar = gone.select(F.col("name").alias("set_id"), F.lit(True).alias("similar")).distinct()
     firsts = sets.select(F.col("name").alias("set_id"), "doc", F.col("line").alias("at"))
-    marked = lines.select("doc_id", "line", "set_id").join(firsts.join(similar, "set_id", "left"), "set_id")
+    marked = lines.select("doc_id", "digest", "line", "set_id").join(firsts.join(similar, "set_id", "left"), "set_id")
     copy = (F.col("doc_id") != F.col("doc")) | (F.col("line") != F.col("at"))
-    return marked.filter(copy | F.col("similar")).groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("lines"))
+    found = marked.filter(copy | F.col("similar")).groupBy("doc_id", "digest")
+    return found.agg(F.array_sort(F.collect_set("line")).alias("lines"))
 
 
 def without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
     """Every row of ``docs`` (doc_id, text) as doc_id, n_lines, removed_lines and the text that is left."""
-    joined = docs.select("doc_id", "text").join(removed.toDF("of", "gone"), F.col("doc_id") == F.col("of"), "left")
+    same = (F.col("doc_id") == F.col("of")) & (F.xxhash64("text") == F.col("digest"))
+    joined = docs.select("doc_id", "text").join(removed.toDF("of", "digest", "gone"), same, "left")
     gone, lines = F.coalesce("gone", F.array().cast("array<int>")), F.split("text", "\n")
     kept = F.filter(lines, lambda x, i: ~F.array_contains(F.col("gone"), i))
     return joined.select(

@@ -135,6 +135,16 @@ def test_repeated_lines_match_brute_force(spark):
         assert (row["removed_lines"], row["text"]) == (gone, left)
 
 
+def test_texts_that_share_an_id_keep_their_own_lines(spark):
+    # Made-up rows: one id stands for two texts.
+    first, second = "a b c d\na b c d\nown words here", "quite unique words\nother unique text\na b c d"
+    docs = spark.createDataFrame([(1, first), (1, second), (2, "a b c d")], "doc_id long, text string")
+    left = lines.without_lines(docs, lines.repeated_lines(docs)).collect()
+    texts = [r["text"] for r in left if r["doc_id"] == 1]
+    assert sorted(texts) == ["a b c d\nown words here", "quite unique words\nother unique text"]
+    assert [r["text"] for r in left if r["doc_id"] == 2] == [""]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert exact_duplicates.find_copies(docs).count() == 0
