@@ -1,11 +1,11 @@
 """Licence notices found through a positional index of their rarest words.
 
 Every licence text is a short list of words. How many documents contain each
-of these words is counted over the whole corpus; the rarest two words of a text
-are its entries in the index, with their places in the text. A document's words
-are looked up in the index: where both entries stand at the right distance, the
-notice may begin, and it is reported if its key phrase stands there word by
-word. Its score is the share of the text's words that are in their places,
+of these words is counted over the whole corpus; the rarest two words of a text's
+key phrase are its entries in the index, with their places in the text. A
+document's words are looked up in the index once, for all licences: where both
+entries say that a text begins at one place, the notice is reported if its key
+phrase stands there word by word. Its score is the share of the text's words that are in their places,
 weighted by rarity.
 
 Only built-in functions on the document's own row are used, so nothing but the
@@ -92,26 +92,46 @@ def word_rarity(docs: DataFrame, words: set[str]) -> dict[str, float]:
     return {w: math.log((total + 1) / (counts.get(w, 0) + 0.5)) for w in words}
 
 
-def _begins(words: Column, word: str, place: int) -> Column:
-    """Where a text would begin that has ``word`` as its ``place``-th word."""
-    marked = F.transform(words, lambda x, i: F.when(x == word, i - place))
-    return F.filter(marked, lambda i: i.isNotNull())
+def _entries(template: Template, rarity: dict[str, float]) -> list[int]:
+    """Places in the text of its two rarest key words; both come from the key phrase, which every notice has in full."""
+    words, first = template.words, template.key_start
+    places = range(first, first + len(template.key.split()))
+    rarest = sorted(places, key=lambda i: (-rarity[words[i]], i))
+    return [rarest[0], rarest[min(1, len(rarest) - 1)]]
 
 
-def _notices(words: Column, template: Template, rarity: dict[str, float]) -> Column:
-    """Places where the template begins, as structs of label, start, short and score."""
+def _postings(words: Column, at: Column, entries: list[tuple[str, int, int]]) -> Column:
+    """(template, start) for every index word at the places ``at``; ``entries`` are word, template and place."""
+    known = sorted({word for word, _, _ in entries})
+    posted = [
+        F.array(*[F.struct(F.lit(t).alias("template"), F.lit(p).alias("place")) for w, t, p in entries if w == word])
+        for word in known
+    ]
+    index = F.map_from_arrays(F.array(*[F.lit(w) for w in known]), F.array(*posted))
+
+    def of_word(i: Column) -> Column:
+        begin = F.transform(
+            F.try_element_at(index, F.get(words, i)),
+            lambda p: F.struct(p["template"].alias("template"), (i - p["place"]).alias("start")),
+        )
+        return F.coalesce(begin, F.array().cast("array<struct<template: int, start: int>>"))
+
+    return F.flatten(F.transform(at, of_word))
+
+
+def _notices(words: Column, begins: Column, number: int, template: Template, rarity: dict[str, float]) -> Column:
+    """Those of ``begins`` where the template's key phrase stands, as structs of label, start, short and score."""
     text = template.words
     key, first = template.key.split(), template.key_start
-    # Both entries come from the key phrase, which every notice has in full.
-    places = sorted(range(first, first + len(key)), key=lambda i: (-rarity[text[i]], i))[:2]
-    starts = [_begins(words, text[p], p) for p in places]
-    begins = F.array_intersect(*starts) if len(starts) > 1 else starts[0]
     phrase = F.array(*[F.lit(w) for w in key])
-    begins = F.filter(begins, lambda s: F.slice(words, F.greatest(s + first, F.lit(0)) + 1, len(key)) == phrase)
+    found = F.filter(
+        begins,
+        lambda b: (b["template"] == number) & (F.slice(words, F.greatest(b["start"] + first, F.lit(0)) + 1, len(key)) == phrase),
+    )
     weight = sum(max(rarity[w], 0.01) for w in text)
 
-    def notice(start: Column) -> Column:
-        share = F.lit(0.0)
+    def notice(begin: Column) -> Column:
+        start, share = begin["start"], F.lit(0.0)
         for place, word in enumerate(text):
             here = F.when(start + place >= 0, F.get(words, start + place)) == word
             share = share + F.when(here, max(rarity[word], 0.01) / weight).otherwise(0.0)
@@ -122,7 +142,7 @@ def _notices(words: Column, template: Template, rarity: dict[str, float]) -> Col
             F.least(share, F.lit(1.0)).alias("score"),
         )
 
-    return F.transform(begins, notice)
+    return F.transform(found, notice)
 
 
 def scan(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES) -> DataFrame:
@@ -133,14 +153,24 @@ def scan(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES) -> DataFr
     score from 0 to 1. Every place is reported, in no order; NULL and empty texts have none.
     """
     rarity = word_rarity(docs, {w for t in templates for w in t.words})
-    rarest = {max(t.key.split(), key=lambda w: (rarity[w], w)) for t in templates}
+    # The index: from a word to the templates that have it as their rarest, or second rarest, and where.
+    rarest, second = (
+        [(t.words[place], number, place) for number, t in enumerate(templates) for place in [_entries(t, rarity)[k]]]
+        for k in (0, 1)
+    )
     words = F.col("words")
     split = docs.select("doc_id", word_list(F.col("text")).alias("words"))
-    found = F.flatten(F.array(*[_notices(words, t, rarity) for t in templates]))
-    indexed = F.arrays_overlap(words, F.array(*[F.lit(w) for w in sorted(rarest)]))
+    known = [F.lit(w) for w in sorted({w for w, _, _ in [*rarest, *second]})]
+    places = F.filter(F.transform(words, lambda w, i: F.when(w.isin(*known), i)), lambda i: i.isNotNull())
+    indexed = F.arrays_overlap(words, F.array(*[F.lit(w) for w in sorted({w for w, _, _ in rarest})]))
+    looked_up = split.withColumn("at", F.when(indexed, places))
+    begun = looked_up.withColumn(
+        "begins", F.array_intersect(_postings(words, F.col("at"), rarest), _postings(words, F.col("at"), second))
+    )
+    found = F.flatten(F.array(*[_notices(words, F.col("begins"), n, t, rarity) for n, t in enumerate(templates)]))
     nothing = F.array().cast("array<struct<label: string, start: bigint, short: boolean, score: double>>")
-    return split.select(
+    return begun.select(
         "doc_id",
         F.size(words).cast("bigint").alias("n_words"),
-        F.when(indexed, found).otherwise(nothing).alias("notices"),
+        F.when(F.size("begins") > 0, found).otherwise(nothing).alias("notices"),
     )

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import sentencepiece
 from pyspark.sql import functions as F
@@ -55,3 +56,26 @@ def test_licence_places(spark):
         6: [("apache-2", 1, True)],
     }
     assert licenses.scan(docs.filter("false")).count() == 0
+
+
+def test_licence_places_match_brute_force(spark):
+    # Made-up texts of licence words in any order, whole key phrases, odd separators and long texts.
+    rng = random.Random(4)
+    words = sorted({w for t in licenses.TEMPLATES for w in t.words}) + ["É", "漢", "x"]
+    texts = {0: None, 1: "", 2: "x " * 50_000 + "cc by nc", 3: "cc by nc cc by nc"}
+    for i in range(4, 150):
+        parts = [rng.choice([rng.choice(words), rng.choice(licenses.TEMPLATES).key.upper()]) for _ in range(rng.randint(1, 30))]
+        texts[i] = "".join(p + rng.choice([" ", "-", "\n", "\x00", ", "]) for p in parts)
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in [*texts.items(), (3, texts[3])]], "doc_id long, text string, words string")
+    rows = licenses.scan(docs).collect()
+    assert len(rows) == len(texts) + 1
+    for row in rows:
+        found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (texts[row["doc_id"]] or "").lower())
+        expected = [
+            (t.label, i - t.key_start, t.short)
+            for t in licenses.TEMPLATES
+            for i in range(len(found))
+            if found[i : i + len(t.key.split())] == t.key.split()
+        ]
+        assert sorted((n["label"], n["start"], n["short"]) for n in row["notices"]) == sorted(expected)
+        assert row["n_words"] == len(found) and all(0 < n["score"] <= 1 for n in row["notices"])
