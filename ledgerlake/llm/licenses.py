@@ -124,10 +124,11 @@ def _notices(words: Column, begins: Column, number: int, template: Template, rar
     text = template.words
     key, first = template.key.split(), template.key_start
     phrase = F.array(*[F.lit(w) for w in key])
-    found = F.filter(
-        begins,
-        lambda b: (b["template"] == number) & (F.slice(words, F.greatest(b["start"] + first, F.lit(0)) + 1, len(key)) == phrase),
-    )
+
+    def stands(begin: Column) -> Column:
+        return F.slice(words, F.greatest(begin["start"] + first, F.lit(0)) + 1, len(key)) == phrase
+
+    found = F.filter(begins, lambda b: (b["template"] == number) & stands(b))
     weight = sum(max(rarity[w], 0.01) for w in text)
 
     def notice(begin: Column) -> Column:
