@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.text import merchant_key
-from ledgerlake.operators.joins import join_splitting_hot_keys
+from ledgerlake.functions.text import fold_lower, merchant_key
+from ledgerlake.operators.joins import hot_keys, join_splitting_hot_keys, shuffle_partitions
 from ledgerlake.operators.reports import mean
+from ledgerlake.sources.tables import checkpoint
 
 MONEY_TOTAL = "decimal(28,2)"
 
@@ -310,3 +311,41 @@ def customer_retention_cohorts(transactions: DataFrame) -> DataFrame:
         count.alias("active_customers"),
         (count / F.col("cohort_customers")).alias("retention"),
     )
+
+
+CUBE = ("month", "city", "account_type", "transaction_type")
+
+
+def turnover_cube(transactions: DataFrame, customers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Transactions, turnover and distinct customers under every subset of ``CUBE``.
+
+    City and account type come from the current customer and account, NULL where there
+    is none; texts are trimmed and lower-cased. ``grouped_by`` names the subset, ''
+    for the grand total. Transactions are added up per customer and account before
+    the joins and again before the sixteen groupings, so those see one row per
+    customer and combination of values, not one per transaction.
+    """
+    facts = checkpoint(
+        transactions.groupBy(
+            F.trunc(event_date(), "month").alias("month"),
+            "customer_id",
+            "account_id",
+            fold_lower("transaction_type").alias("transaction_type"),
+        ).agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+    )
+    hot_accounts = hot_keys(facts, "account_id", shuffle_partitions(facts))
+    cities = customers.select("customer_id", fold_lower("city").alias("city"))
+    types = accounts.select("account_id", fold_lower("account_type").alias("account_type"))
+    facts = join_splitting_hot_keys(facts, cities, "customer_id", "left", ["account_id", "month"])
+    facts = join_splitting_hot_keys(facts, types, "account_id", "left", ["customer_id", "month"], hot=hot_accounts)
+    per_customer = facts.groupBy(*CUBE, "customer_id").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
+    return (
+        per_customer.cube(*CUBE)
+        .agg(
+            F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE]).alias("grouped_by"),
+            F.sum("n").alias("transactions"),
+            F.sum("amount").cast(MONEY_TOTAL).alias("total_amount"),
+            F.count_distinct("customer_id").alias("customers"),
+        )
+        .select("grouped_by", *CUBE, "transactions", "total_amount", "customers")
+    )

@@ -98,6 +98,13 @@ def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.customer_retention_cohorts(current_transactions(spark, data_dir))
 
 
+def turnover_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard extract: turnover by month, city, account type and transaction type, with every subtotal."""
+    return ops.turnover_cube(
+        current_transactions(spark, data_dir), current_customers(spark, data_dir), current_accounts(spark, data_dir)
+    )
+
+
 # --- Result SQL (DuckDB) ----------------------------------------------------
 
 DAILY_TRANSACTION_SUMMARY_SQL = with_silver("""
@@ -244,3 +251,20 @@ LEFT JOIN (firsts f JOIN weeks w ON f.customer_id = w.customer_id)
   ON f.cohort_week = c.cohort_week AND w.week = c.cohort_week + CAST(7 * weeks_later AS INTEGER)
 GROUP BY 1, 2, 3
 """)
+
+TURNOVER_CUBE_SQL = with_silver("""
+WITH facts AS (
+  SELECT CAST(date_trunc('month', t.timestamp) AS DATE) AS month, lower(trim(c.city, ' ')) AS city,
+         lower(trim(a.account_type, ' ')) AS account_type,
+         lower(trim(t.transaction_type, ' ')) AS transaction_type, t.amount, t.customer_id
+  FROM silver_transactions t
+  LEFT JOIN silver_customers c ON t.customer_id = c.customer_id
+  LEFT JOIN silver_accounts a ON t.account_id = a.account_id)
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END,
+                 CASE WHEN grouping(city) = 0 THEN 'city' END,
+                 CASE WHEN grouping(account_type) = 0 THEN 'account_type' END,
+                 CASE WHEN grouping(transaction_type) = 0 THEN 'transaction_type' END) AS grouped_by,
+       month, city, account_type, transaction_type, count(*) AS transactions,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount, count(DISTINCT customer_id) AS customers
+FROM facts GROUP BY CUBE (month, city, account_type, transaction_type)
+""")

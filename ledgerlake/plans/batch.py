@@ -50,6 +50,7 @@ from ledgerlake.operators.dedup import keep_first
 from ledgerlake.operators.joins import hot_keys_from_counts, join_splitting_hot_keys, shuffle_partitions
 from ledgerlake.operators.synth import synthesize_feeds
 from ledgerlake.plans.current import ACCOUNT_ORDER_SQL, CUSTOMER_ORDER_SQL, TRANSACTION_ORDER_SQL
+from ledgerlake.plans.expectations import Expectation, enforce
 from ledgerlake.sources.feeds import read_feed, read_loaded_batches
 from ledgerlake.sources.landing import landed_days, read_landing, write_landing
 from ledgerlake.sources.tables import (
@@ -526,6 +527,7 @@ def refresh_reports(
     days: Iterable[date] | None = None,
     incremental: bool = False,
     replace: Iterable[date] = (),
+    expectations: Iterable[Expectation] = (),
 ) -> DataFrame:
     """Landing files of ``days`` to staging, history, silver and the four reports.
 
@@ -542,6 +544,10 @@ def refresh_reports(
     loaded: history takes them anew and everything after it follows. A corrected
     file may hold no rows; that entity then has none on that day.
 
+    ``expectations`` are checked on the current tables (``silver_customers``, ...) and
+    their results written as the table ``expectations`` beside the reports. When a
+    required one fails, the run stops there and the reports stay as they were.
+
     The three entity branches are independent, and so are the four reports;
     each group is submitted from its own threads so their Spark jobs share the
     cluster instead of queueing behind each other.
@@ -559,6 +565,10 @@ def refresh_reports(
             for name, e in ENTITIES.items()
         }
         silver = {name: f.result() for name, f in futures.items()}
+    expectations = list(expectations)
+    if expectations:
+        tables = {f"{SILVER}_{name}": rows for name, rows in silver.items()}
+        enforce(tables, expectations, layer_path(table_root, GOLD, "expectations"))
     return write_reports(spark, silver, table_root)
 
 

@@ -23,6 +23,7 @@ NAMES = [
     "owner_mismatch_transactions",
     "email_domain_distribution",
     "customer_retention_cohorts",
+    "turnover_cube",
 ]
 
 
