@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.text import phone_key
 from ledgerlake.operators.components import connected_components
 from ledgerlake.operators.joins import join_splitting_hot_keys
+from ledgerlake.sources.tables import checkpoint
 
 
 def contact_links(customers: DataFrame) -> DataFrame:
@@ -26,25 +27,31 @@ def contact_links(customers: DataFrame) -> DataFrame:
         .distinct()
     )
     shared = links.groupBy("contact").agg(F.count(F.lit(1)).alias("n")).filter("n >= 2")
-    return join_splitting_hot_keys(
-        links, shared.select("contact"), "contact", "left_semi", ["customer_id"]
+    return checkpoint(
+        join_splitting_hot_keys(links, shared.select("contact"), "contact", "left_semi", ["customer_id"])
     )
 
 
 def connected_labels(links: DataFrame) -> DataFrame:
-    """(customer_id, label): the smallest customer id reachable through shared contacts."""
-    # Customers sort before contacts, so a component's smallest node is a customer.
-    edges = links.select(
-        F.concat(F.lit("0"), "customer_id").alias("src"), F.concat(F.lit("1"), "contact").alias("dst")
-    )
-    return (
-        connected_components(edges)
-        .filter(F.col("node").startswith("0"))
-        .select(
-            F.substring("node", 2, 2**31 - 1).alias("customer_id"),
-            F.substring("component", 2, 2**31 - 1).alias("label"),
-        )
-    )
+    """(customer_id, label): the smallest customer id reachable through shared contacts.
+
+    Every contact is led by its smallest customer, and a customer takes the smallest
+    of its leaders. That settles all groups around one contact; only leaders that
+    share a customer are left to connect. The smallest customer of a group leads all
+    of its own contacts, so the smallest leader of a group is its smallest customer.
+    """
+    leaders = links.groupBy("contact").agg(F.min("customer_id").alias("leader"))
+    led = join_splitting_hot_keys(links, leaders, "contact", "inner", ["customer_id"])
+    # A customer has one leader per contact value, so at most two.
+    customers = checkpoint(led.groupBy("customer_id").agg(F.array_sort(F.collect_set("leader")).alias("leaders")))
+    labels = customers.select("customer_id", F.col("leaders")[0].alias("label"))
+    shared = customers.filter(F.size("leaders") > 1)
+    if shared.isEmpty():
+        return labels
+    edges = shared.select(F.col("leaders")[0].alias("src"), F.explode(F.slice("leaders", 2, F.size("leaders"))).alias("dst"))
+    groups = connected_components(edges.distinct()).toDF("label", "component")
+    joined = join_splitting_hot_keys(labels, groups, "label", "left", ["customer_id"])
+    return joined.select("customer_id", F.coalesce("component", "label").alias("label"))
 
 
 def duplicate_customer_clusters(customers: DataFrame) -> DataFrame:
