@@ -23,12 +23,14 @@ class Entity:
     feed_table: the table name under which the landed rows are kept.
     key: the primary key column.
     values: the non-key columns in file order.
+    added: those of ``values`` that joined the feed later, so that older tables lack them.
     """
 
     name: str
     feed_table: str
     key: str
     values: tuple[str, ...]
+    added: tuple[str, ...] = ()
 
     @property
     def columns(self) -> tuple[str, ...]:

@@ -35,7 +35,7 @@ from ledgerlake.functions.parsing import is_positive_money, parse_event_time
 def within_day_order(entity: Entity) -> list[Column]:
     """Survivor order among rows of one key on one batch day."""
     raw = [F.col(c).desc_nulls_last() for c in entity.values]
-    if entity is CUSTOMERS:
+    if entity.name == CUSTOMERS.name:
         return [parse_event_time("updated_at").desc_nulls_last(), *raw]
     if entity is TRANSACTIONS:
         return [is_positive_money("amount").desc_nulls_last(), *raw]

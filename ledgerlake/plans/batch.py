@@ -52,7 +52,7 @@ from ledgerlake.operators.synth import synthesize_feeds
 from ledgerlake.plans.current import ACCOUNT_ORDER_SQL, CUSTOMER_ORDER_SQL, TRANSACTION_ORDER_SQL
 from ledgerlake.plans.expectations import Expectation, enforce
 from ledgerlake.sources.feeds import read_feed, read_loaded_batches
-from ledgerlake.sources.landing import landed_days, read_landing, write_landing
+from ledgerlake.sources.landing import landed_days, read_landing, read_landing_by_header, write_landing
 from ledgerlake.sources.tables import (
     PARTITION,
     EmptyBatch,
@@ -249,7 +249,7 @@ def load_history(
     new = days - done
     if new:
         batch = staged.filter(F.col(PARTITION).isin(sorted(new)))
-        append_partitions(_history_batch(batch, entity, at, load_id), history_path, added=[LOAD_ID])
+        append_partitions(_history_batch(batch, entity, at, load_id), history_path, added=[LOAD_ID, *entity.added])
     if new | redo:
         # Replaced days are logged first: until their new rows are there, the old ones count.
         _log_days(spark, new | redo, entity, at, load_id, log_path)
@@ -259,6 +259,26 @@ def load_history(
     return new | redo
 
 
+def load_changed_feed(
+    spark: SparkSession, landing_root: str, table_root: str, entity: Entity, days: Iterable[date] | None = None
+) -> DataFrame:
+    """Load landing files of any layout that ``entity`` declares into its history table; return the history.
+
+    For a feed whose columns were added, dropped or reordered: declare the columns of
+    all layouts, new ones last and in ``added``. Days loaded before the change stay as
+    they are and read back with NULL in the new columns. ``days`` defaults to all
+    landed days; loaded ones are skipped.
+    """
+    history, staging = layer_path(table_root, BRONZE, entity.name), layer_path(table_root, STAGED, entity.name)
+    landed = landed_days(spark, landing_root, entity) if days is None else set(days)
+    new = landed - (loaded_days(spark, history, entity) if try_read_table(spark, history) is not None else set())
+    if new:
+        write_staged(read_landing_by_header(spark, landing_root, entity, new), entity, new, staging)
+        staged = read_staged(spark, staging, entity).filter(F.col(PARTITION).isin(sorted(new)))
+        load_history(spark, staged, entity, history, days=new)
+    return read_history(spark, history, entity)
+
+
 def load_new_files(
     feed_rows: DataFrame,
     entity: Entity,
@@ -494,6 +514,43 @@ def update_current(
     return read_table(spark, silver_path, schema).select(*CURRENT_COLUMNS[entity.name])
 
 
+def holds_history(spark: SparkSession, entity: Entity, table_root: str) -> bool:
+    """Whether the current table is complete and up to date with its history."""
+    log = read_load_log(spark, load_log_path(layer_path(table_root, BRONZE, entity.name)))
+    held = _noted_loads(spark, layer_path(table_root, SILVER, entity.name))
+    return bool(held) and held == {r[0] for r in log.select(LOAD_ID).distinct().collect()}
+
+
+def renew_current(spark: SparkSession, entity: Entity, table_root: str, ids: DataFrame) -> DataFrame:
+    """Find the current rows of the keys ``ids`` anew after their history changed; return the table.
+
+    All other rows must be right already (``holds_history`` before the change). Of a
+    table kept by day, only days that lose or gain a row are written. A stopped run
+    leaves a table that the next update builds from history.
+    """
+    key, columns = entity.key, CURRENT_COLUMNS[entity.name]
+    silver_path = layer_path(table_root, SILVER, entity.name)
+    history = layer_path(table_root, BRONZE, entity.name)
+    ids = checkpoint(ids.select(key).filter(F.col(key).isNotNull()).distinct())
+    rows = join_splitting_hot_keys(read_history(spark, history, entity), ids, key, "left_semi", entity.columns)
+    found = checkpoint(SILVER_BUILDERS[entity.name](rows).select(*columns))
+    existing = read_table(spark, silver_path, found.schema).select(*columns)
+    days = None
+    if entity.name == TRANSACTIONS.name:
+        lost = existing.select(key, PARTITION).join(ids, key, "left_semi").select(PARTITION)
+        days = sorted(r[0] for r in lost.union(found.select(PARTITION)).distinct().collect())
+        existing = existing.filter(F.col(PARTITION).isin(days))
+    table = checkpoint(existing.join(ids, key, "left_anti").unionByName(found))
+    _note_loads(spark, silver_path, [])
+    if days is None:
+        overwrite_table(table, silver_path)
+    else:
+        replace_days(table, silver_path, days)
+    log = read_load_log(spark, load_log_path(history))
+    _note_loads(spark, silver_path, {r[0] for r in log.select(LOAD_ID).distinct().collect()})
+    return read_table(spark, silver_path, found.schema).select(*columns)
+
+
 def _refresh_entity(
     spark: SparkSession,
     entity: Entity,
@@ -506,17 +563,23 @@ def _refresh_entity(
 ) -> DataFrame:
     """Stage, load and update the current table of one entity; return it as written.
 
-    Days in ``replace`` take their history from the landing files again, and the
-    current table is then rebuilt: rows that the corrected day no longer has cannot
-    be merged away.
+    Days in ``replace`` take their history from the landing files again. Rows that the
+    corrected day no longer has cannot be merged away, so the current table is then
+    rebuilt, or with ``incremental`` the keys that the day had or has are found anew.
     """
     replace = set(replace)
     staging = layer_path(table_root, STAGED, entity.name)
     stage_landing(spark, landing_root, entity, days, staging, replace)
     staged = read_staged(spark, staging, entity).filter(F.col(PARTITION).isin(days))
+    history, touched = layer_path(table_root, BRONZE, entity.name), None
     if replace:
+        if incremental and holds_history(spark, entity, table_root):
+            old = read_history(spark, history, entity).filter(F.col(PARTITION).isin(sorted(replace)))
+            touched = checkpoint(old.select(entity.key).union(staged.select(entity.key)).distinct())
         forget_current(spark, entity, table_root)
-    load_history(spark, staged, entity, layer_path(table_root, BRONZE, entity.name), at, days, replace)
+    load_history(spark, staged, entity, history, at, days, replace)
+    if touched is not None:
+        return renew_current(spark, entity, table_root, touched)
     return update_current(spark, entity, table_root, incremental)
 
 
@@ -572,8 +635,10 @@ def refresh_reports(
     return write_reports(spark, silver, table_root)
 
 
-def write_reports(spark: SparkSession, silver: dict[str, DataFrame], table_root: str) -> DataFrame:
-    """Write the four reports over the current tables; return the customer 360 view."""
+def write_reports(
+    spark: SparkSession, silver: dict[str, DataFrame], table_root: str, without: Iterable[str] = ()
+) -> DataFrame:
+    """Write the four reports over the current tables, but those named in ``without``; return the customer 360 view."""
     c, a, t = silver[CUSTOMERS.name], silver[ACCOUNTS.name], silver[TRANSACTIONS.name]
     gold = {
         "account_balance_summary": reports.account_balance_summary(a),
@@ -585,6 +650,7 @@ def write_reports(spark: SparkSession, silver: dict[str, DataFrame], table_root:
         writes = [
             pool.submit(overwrite_table, df, layer_path(table_root, GOLD, name))
             for name, df in gold.items()
+            if name not in without
         ]
         for w in writes:
             w.result()
