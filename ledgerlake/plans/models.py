@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.entities import ACCOUNTS
+from ledgerlake.operators import merchants
 from ledgerlake.operators import models as ops
 from ledgerlake.operators.clean import stage
 from ledgerlake.operators.snapshots import account_snapshots
@@ -63,6 +64,11 @@ def merchant_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.merchant_name_resolution(current_transactions(spark, data_dir))
 
 
+def related_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each merchant the ten others whose customers overlap most with its own."""
+    return merchants.related_merchants(current_transactions(spark, data_dir))
+
+
 def derive_feeds_from_shared_tables(
     spark: SparkSession, data_dir: str, first_day: date = date(2024, 2, 1)
 ) -> DataFrame:
