@@ -9,9 +9,11 @@ each task compares neighbours of one word with these filters and with a bitmap
 of the words, whose differing bits bound the differing words from below.
 
 A line needs one similar earlier line to go, so each word proposes at most one
-partner per line, not all pairs. The full sets of proposed pairs are compared;
-lines that were left without a confirmed partner but had more candidates than
-were proposed are joined again with all of theirs.
+partner per line, not all pairs, and the nearest of a line's partners is
+compared in full first. Only lines that this does not settle, though they had
+more candidates, are joined again with all of theirs. Bitmaps of fixed size say
+which lines and words that takes; a place that two of them share costs work, not
+results.
 """
 
 from __future__ import annotations
@@ -28,9 +30,12 @@ from ledgerlake.llm.storage import stored
 from ledgerlake.llm.words import mix, texts_together, words_in_lines
 
 SLOTS = 1 << 16
-MARKS = 1 << 23
+MARKS = 1 << 25
+# A word is known by the rank of its slot (16 bits) and 28 more bits of its hash; line numbers take the rest.
+WORD_BITS = 44
 _LINE = "doc_id long, digest long, line int, set_id long, size int, bits long, prefix array<int>"
-_PAIR = "later long, later_line int, earlier long, earlier_line int, more boolean"
+_PAIR = "later long, later_line int, earlier long, earlier_line int, differ int, more boolean"
+_POSTING = "word int, size int, place int, bits long, doc long, line int, asks boolean"
 _LATER, _EARLIER = ["later", "later_line"], ["earlier", "earlier_line"]
 
 
@@ -39,8 +44,8 @@ def _least_shared(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return -(-percent * (a + b) // (100 + percent))
 
 
-def _word_counts(docs: DataFrame) -> np.ndarray:
-    """How often words occur, by a slot of their hash: a table of fixed size."""
+def _word_ranks(docs: DataFrame) -> np.ndarray:
+    """Ranks of words by how often they occur, by a slot of their hash: a table of fixed size."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOTS, np.int64)
@@ -55,20 +60,29 @@ def _word_counts(docs: DataFrame) -> np.ndarray:
     counts = np.zeros(SLOTS, np.int64)
     for row in parts.groupBy("slot").agg(F.sum("n").alias("n")).collect():
         counts[row["slot"]] = row["n"]
-    return counts
+    ranks = np.empty(SLOTS, np.uint64)
+    ranks[np.argsort(counts, kind="stable")] = np.arange(SLOTS, dtype=np.uint64)
+    return ranks
 
 
-def _line_sets(text: str, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct words of all lines, rarest first, where each line's begin, its number and its set's name."""
+def _line_sets(text: str, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Distinct words of lines, rarest first, where each line begins, its number and its set's name."""
     words, line = words_in_lines(text)
-    order = np.lexsort((words, counts[(words & np.uint64(SLOTS - 1)).astype(np.int64)], line))
-    words, line = words[order], line[order]
-    new = np.ones(len(words), bool)
-    new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
-    words, line = words[new], line[new]
-    first = np.flatnonzero(np.diff(line, prepend=-1))
-    names = np.add.reduceat(mix(words), first) if len(first) else words
-    return words, first, line[first], names.view(np.int64)
+    words = ranks[(words & np.uint64(SLOTS - 1)).astype(np.int64)] << np.uint64(28) | words >> np.uint64(36)
+    # Line and word fit one number, which sorts far faster than two; more lines than fit go in turns.
+    most = 1 << (64 - WORD_BITS)
+    for low in range(0, int(line[-1]) + 1 if len(line) else 0, most):
+        begin, end = np.searchsorted(line, [low, low + most])
+        both = np.sort((line[begin:end] - low).astype(np.uint64) << np.uint64(WORD_BITS) | words[begin:end])
+        if not len(both):
+            continue
+        new = np.ones(len(both), bool)
+        new[1:] = both[1:] != both[:-1]
+        both = both[new]
+        own = (both >> np.uint64(WORD_BITS)).astype(np.int64)
+        both &= np.uint64((1 << WORD_BITS) - 1)
+        first = np.flatnonzero(np.diff(own, prepend=-1))
+        yield both, first, own[first] + low, np.add.reduceat(mix(both), first).view(np.int64)
 
 
 def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
@@ -76,7 +90,7 @@ def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
-def describe_lines(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFrame:
+def describe_lines(docs: DataFrame, ranks: np.ndarray, percent: int) -> DataFrame:
     """One row per line with words: its text's digest, its set's name, size, bitmap and prefix words."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,20 +98,18 @@ def describe_lines(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFra
             ids = batch.column("doc_id").cast(pa.int64()).to_numpy(zero_copy_only=False)
             digests = batch.column("digest").to_numpy(zero_copy_only=False)
             for rows, starts, text in texts_together(batch.column("text")):
-                words, first, line, name = _line_sets(text, counts)
-                if not len(words):
-                    continue
-                size = np.diff(first, append=len(words))
-                place = np.arange(len(words)) - np.repeat(first, size)
-                kept = size - -(-percent * size // 100) + 1
-                bits = np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(58)), first)
-                prefix = words[place < np.repeat(kept, size)].astype(np.uint32).view(np.int32)
-                of = np.searchsorted(starts, line, side="right") - 1
-                columns = [ids[rows[of]], digests[rows[of]], (line - starts[of]).astype(np.int32), name, size.astype(np.int32), bits.view(np.int64)]
-                yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, columns), _lists(prefix, kept)],
-                    names=["doc_id", "digest", "line", "set_id", "size", "bits", "prefix"],
-                )
+                for words, first, line, name in _line_sets(text, ranks):
+                    size = np.diff(first, append=len(words))
+                    place = np.arange(len(words)) - np.repeat(first, size)
+                    kept = size - -(-percent * size // 100) + 1
+                    bits = np.bitwise_xor.reduceat(np.uint64(1) << (words >> np.uint64(22) & np.uint64(63)), first)
+                    prefix = words[place < np.repeat(kept, size)].astype(np.uint32).view(np.int32)
+                    of = np.searchsorted(starts, line, side="right") - 1
+                    columns = [ids[rows[of]], digests[rows[of]], (line - starts[of]).astype(np.int32), name, size.astype(np.int32), bits.view(np.int64)]
+                    yield pa.RecordBatch.from_arrays(
+                        [*map(pa.array, columns), _lists(prefix, kept)],
+                        names=["doc_id", "digest", "line", "set_id", "size", "bits", "prefix"],
+                    )
 
     return docs.select("doc_id", F.xxhash64("text").alias("digest"), "text").mapInArrow(describe, _LINE)
 
@@ -105,10 +117,11 @@ def describe_lines(docs: DataFrame, counts: np.ndarray, percent: int) -> DataFra
 def _neighbours(rows: dict[str, np.ndarray], fresh: int, percent: int, every: bool) -> Iterator[tuple]:
     """Pairs of rows with the same word that pass all filters; at least one is a new row.
 
-    Rows are sorted by word and size. Without ``every``, a later line gets only
-    the partner whose bitmap is nearest, marked when there were more.
+    Rows are sorted by word and size; only those that ask get partners. Without
+    ``every``, a later line gets only the partner whose bitmap is nearest, marked
+    when there were more.
     """
-    word, size, place, doc, line = (rows[k] for k in ("word", "size", "place", "doc", "line"))
+    word, size, place, doc, line, asks = (rows[k] for k in ("word", "size", "place", "doc", "line", "asks"))
     bits = rows["bits"].view(np.uint64)
     found = []
     at = np.arange(len(word))
@@ -121,25 +134,28 @@ def _neighbours(rows: dict[str, np.ndarray], fresh: int, percent: int, every: bo
         b = a + gap
         spare = size[a] + size[b] - 2 * _least_shared(size[a], size[b], percent)
         differ = np.bitwise_count(bits[a] ^ bits[b])
+        near = differ <= spare
+        a, b, spare, differ = a[near], b[near], spare[near], differ[near]
         # Rows that repeat a doc_id can have two sets in one place; neither is earlier.
         apart = (doc[a] != doc[b]) | (line[a] != line[b])
-        good = apart & (differ <= spare) & (2 * np.minimum(size[a] - place[a], size[b] - place[b]) >= size[a] + size[b] - spare)
+        good = apart & (2 * np.minimum(size[a] - place[a], size[b] - place[b]) >= size[a] + size[b] - spare)
         a, b, differ = a[good], b[good], differ[good]
         first = (doc[a] < doc[b]) | ((doc[a] == doc[b]) & (line[a] < line[b]))
-        found.append((np.where(first, b, a), np.where(first, a, b), differ))
+        later, earlier = np.where(first, b, a), np.where(first, a, b)
+        found.append((later[asks[later]], earlier[asks[later]], differ[asks[later]]))
     if found:
         later, earlier, differ = map(np.concatenate, zip(*found))
         more = np.bincount(later, minlength=len(word))[later] > 1
         if not every:
             order = np.lexsort((differ, later))
             best = order[np.diff(later[order], prepend=-1) > 0]
-            later, earlier, more = later[best], earlier[best], more[best]
-        yield doc[later], line[later], doc[earlier], line[earlier], more
+            later, earlier, differ, more = later[best], earlier[best], differ[best], more[best]
+        yield doc[later], line[later], doc[earlier], line[earlier], differ.astype(np.int32), more
 
 
 def _proposed(postings: DataFrame, percent: int, every: bool) -> DataFrame:
     """Places of a later and an earlier set that share a prefix word and pass the filters."""
-    names = ("word", "size", "place", "bits", "doc", "line")
+    names = ("word", "size", "place", "bits", "doc", "line", "asks")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -147,65 +163,102 @@ def _proposed(postings: DataFrame, percent: int, every: bool) -> DataFrame:
             new = {k: batch.column(i).to_numpy(zero_copy_only=False) for i, k in enumerate(names)}
             rows = new if held is None else {k: np.concatenate([held[k], new[k]]) for k in names}
             for found in _neighbours(rows, 0 if held is None else len(held["word"]), percent, every):
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=[*_LATER, *_EARLIER, "more"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=[*_LATER, *_EARLIER, "differ", "more"])
             # What may still meet a row to come: the last word's lines of nearly its last size.
             open_rows = (rows["word"] == rows["word"][-1]) & (100 * rows["size"] >= percent * rows["size"][-1])
             held = {k: v[open_rows] for k, v in rows.items()}
 
-    dealt = postings.select(*names).repartition("word").sortWithinPartitions("word", "size")
-    return dealt.mapInArrow(compare, _PAIR).groupBy(*_LATER, *_EARLIER).agg(F.max("more").alias("more"))
+    return postings.select(*names).repartition("word").sortWithinPartitions("word", "size").mapInArrow(compare, _PAIR)
+
+
+def _slot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Place of two numbers in a bitmap of fixed size."""
+    return (mix(a.astype(np.int64).view(np.uint64) + mix(b.astype(np.int64).view(np.uint64))) % np.uint64(MARKS)).astype(np.int64)
 
 
-def _slot(doc: np.ndarray, line: np.ndarray) -> np.ndarray:
-    """Place of a line in a bitmap of fixed size."""
-    return (mix(doc.view(np.uint64) + mix(line.astype(np.uint64))) % np.uint64(MARKS)).astype(np.int64)
+def _has(marks: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    return (marks[slot >> 6] >> (slot & 63)) & 1 == 1
 
 
-def _marked(places: DataFrame) -> np.ndarray:
-    """Bitmap of lines (doc, line): it spares most others the shuffle and never grows."""
+def _bitmap(pairs: DataFrame) -> np.ndarray:
+    """Bitmap of a table of two numbers: it spares most other rows the shuffle and never grows."""
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc, line = (column.to_numpy() for column in batch.columns)
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(_slot(doc, line)))], names=["slot"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(_slot(*(c.to_numpy() for c in batch.columns))))], names=["slot"])
 
     bits = F.expr("bit_or(shiftleft(1L, cast(slot % 64 AS int)))")
-    found = places.mapInArrow(slots, "slot long").groupBy(F.expr("slot div 64").alias("at")).agg(bits.alias("bits")).toPandas()
+    found = pairs.mapInArrow(slots, "slot long").groupBy(F.expr("slot div 64").alias("at")).agg(bits.alias("bits")).toPandas()
     marks = np.zeros(MARKS // 64, np.int64)
     marks[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
     return marks
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, docs: DataFrame, ranks: np.ndarray, percent: int) -> DataFrame:
     """(later, later_line, name) of the later sets of ``pairs`` that are similar enough to the earlier one."""
-    marks = _marked(pairs.select(*_LATER).union(pairs.select(*_EARLIER)))
+    ends = pairs.select(*_LATER).union(pairs.select(*_EARLIER)).toDF("doc", "line")
+    # Line -1 stands for the document, so that others are not read.
+    marks = _bitmap(ends.select("doc", F.explode(F.array("line", F.lit(-1))).alias("line")))
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").cast(pa.int64()).to_numpy(zero_copy_only=False)
-            for rows, starts, text in texts_together(batch.column("text")):
-                words, first, line, name = _line_sets(text, np.zeros(SLOTS, np.int8))
-                of = np.searchsorted(starts, line, side="right") - 1
-                doc, line = ids[rows[of]], (line - starts[of]).astype(np.int32)
-                slot = _slot(doc, line)
-                chosen = (marks[slot >> 6] >> (slot & 63)) & 1 == 1
-                size = np.diff(first, append=len(words))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        *[pa.array(column[chosen]) for column in (doc, line, name)],
-                        _lists(words[np.repeat(chosen, size)].view(np.int64), size[chosen]),
-                    ],
-                    names=["doc", "line", "name", "words"],
-                )
+            wanted = np.flatnonzero(_has(marks, _slot(ids, np.full(len(ids), -1))))
+            ids = ids[wanted]
+            for rows, starts, text in texts_together(batch.column("text").take(pa.array(wanted))):
+                for words, first, line, name in _line_sets(text, ranks):
+                    of = np.searchsorted(starts, line, side="right") - 1
+                    doc, line = ids[rows[of]], (line - starts[of]).astype(np.int32)
+                    chosen = _has(marks, _slot(doc, line))
+                    size = np.diff(first, append=len(words))
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            *[pa.array(column[chosen]) for column in (doc, line, name)],
+                            _lists(words[np.repeat(chosen, size)].view(np.int64), size[chosen]),
+                        ],
+                        names=["doc", "line", "name", "words"],
+                    )
 
     sets = docs.select("doc_id", "text").mapInArrow(full, "doc long, line int, name long, words array<long>")
-    sets = stored(sets, "line-words").repartition("doc", "line").dropDuplicates(["doc", "line", "name"])
-    both = pairs.join(sets.toDF(*_LATER, "name", "a"), _LATER).join(sets.drop("name").toDF(*_EARLIER, "b"), _EARLIER)
+    sets = stored(sets, "line-words")
+    # Rows that repeat a doc_id and its text give the same set again.
+    earlier = sets.dropDuplicates(["doc", "line", "name"]).drop("name").toDF(*_EARLIER, "b")
+    both = pairs.select(*_LATER, *_EARLIER).join(sets.toDF(*_LATER, "name", "a"), _LATER).join(earlier, _EARLIER)
     shared = F.size(F.array_intersect("a", "b"))
     union = F.size("a") + F.size("b") - shared
     return both.filter(100 * shared >= percent * union).select(*_LATER, "name").distinct()
 
 
+def _all_postings(sets: DataFrame, open_sets: DataFrame, percent: int) -> DataFrame:
+    """Postings of the words and sizes that lines of ``open_sets`` have in their prefix; these lines ask."""
+    asking = _bitmap(open_sets)
+    # Similar sizes differ by one step of this scale at most.
+    scale = math.log(100 / percent) + 0.01
+
+    def postings(marks: np.ndarray | None):
+        def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                doc, line, size, bits = (batch.column(i).to_numpy() for i in range(4))
+                asks, step = _has(asking, _slot(doc, line)), (np.log(size) / scale).astype(np.int64)
+                prefix = batch.column(4)
+                row, word = prefix.value_parent_indices().to_numpy(), prefix.flatten().to_numpy()
+                if marks is None:
+                    row, word = row[asks[row]], word[asks[row]]
+                    near = [pa.RecordBatch.from_arrays([pa.array(word), pa.array(step[row] + d)], names=["word", "step"]) for d in (-1, 0, 1)]
+                    yield from near
+                    continue
+                place = np.arange(len(row)) - np.searchsorted(row, row)
+                kept = _has(marks, _slot(word, step[row]))
+                row, word, place = row[kept], word[kept], place[kept].astype(np.int32)
+                columns = [word, size[row], place, bits[row], doc[row], line[row], asks[row]]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["word", "size", "place", "bits", "doc", "line", "asks"])
+
+        return post
+
+    sets = sets.select("doc", "line", "size", "bits", "prefix")
+    return sets.mapInArrow(postings(_bitmap(sets.mapInArrow(postings(None), "word int, step long"))), _POSTING)
+
+
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """(doc_id, digest, lines): numbers from 0 of the lines that are similar to an earlier line.
 
@@ -215,8 +268,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     text's ``xxhash64``; it tells rows apart that repeat a doc_id with other texts.
     """
     docs = docs.filter("doc_id IS NOT NULL")
-    counts = _word_counts(docs)
-    lines = stored(describe_lines(docs, counts, percent), "lines")
+    ranks = _word_ranks(docs)
+    lines = stored(describe_lines(docs, ranks, percent), "lines")
     first = F.min(F.struct("doc_id", "line")).alias("first")
     sets = stored(
         lines.groupBy("set_id")
@@ -224,21 +277,23 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         .select(F.col("set_id").alias("name"), F.col("first.doc_id").alias("doc"), "first.line", "size", "bits", "prefix"),
         "line-sets",
     )
-    postings = sets.select("doc", "line", "size", "bits", F.posexplode("prefix").alias("place", "word"))
-    pairs = stored(_proposed(postings, percent, every=False), "line-pairs")
-    gone = stored(_confirmed(pairs, docs, percent), "similar-lines")
-    unsure = pairs.groupBy(*_LATER).agg(F.max("more").alias("more")).filter("more").join(gone, _LATER, "left_anti")
-    if not unsure.isEmpty():
-        open_sets = stored(unsure.select(*_LATER), "open-lines")
-        # Similar sizes differ by one step of this scale at most.
-        step = F.floor(F.log("size") / (math.log(100 / percent) + 0.01))
-        postings = postings.withColumn("step", step)
-        words = postings.join(open_sets.toDF("doc", "line"), ["doc", "line"], "left_semi").select(
-            "word", F.explode(F.array(*[F.col("step") + d for d in (-1, 0, 1)])).alias("step")
+    postings = sets.select("doc", "line", "size", "bits", F.posexplode("prefix").alias("place", "word"), F.lit(True).alias("asks"))
+    partner = F.struct("differ", *_EARLIER)
+    nearest = stored(
+        _proposed(postings, percent, every=False)
+        .groupBy(*_LATER)
+        .agg(
+            F.min(partner).alias("nearest"),
+            (F.max("more") | (F.min(F.struct(*_EARLIER)) != F.max(F.struct(*_EARLIER)))).alias("more"),
         )
-        again = _proposed(postings.join(words.distinct(), ["word", "step"], "left_semi"), percent, every=True)
-        again = again.join(open_sets, _LATER, "left_semi").join(pairs, [*_LATER, *_EARLIER], "left_anti")
-        gone = gone.union(_confirmed(stored(again, "line-pairs"), docs, percent))
+        .select(*_LATER, "nearest.earlier", "nearest.earlier_line", "more"),
+        "nearest-lines",
+    )
+    gone = stored(_confirmed(nearest, docs, ranks, percent), "similar-lines")
+    open_sets = stored(nearest.filter("more").join(gone, _LATER, "left_anti").select(*_LATER), "open-lines")
+    if not open_sets.isEmpty():
+        again = _proposed(_all_postings(sets, open_sets, percent), percent, every=True).select(*_LATER, *_EARLIER).distinct()
+        gone = gone.union(_confirmed(stored(again, "line-pairs"), docs, ranks, percent))
     similar = gone.select(F.col("name").alias("set_id"), F.lit(True).alias("similar")).distinct()
     firsts = sets.select(F.col("name").alias("set_id"), "doc", F.col("line").alias("at"))
     marked = lines.select("doc_id", "digest", "line", "set_id").join(firsts.join(similar, "set_id", "left"), "set_id")
