@@ -220,10 +220,10 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, ranks: np.ndarray, percent: in
                     )
 
     sets = docs.select("doc_id", "text").mapInArrow(full, "doc long, line int, name long, words array<long>")
-    sets = stored(sets, "line-words")
-    # Rows that repeat a doc_id and its text give the same set again.
-    earlier = sets.dropDuplicates(["doc", "line", "name"]).drop("name").toDF(*_EARLIER, "b")
-    both = pairs.select(*_LATER, *_EARLIER).join(sets.toDF(*_LATER, "name", "a"), _LATER).join(earlier, _EARLIER)
+    # Rows that repeat a doc_id and its text give the same set again. One shuffle serves both joins.
+    sets = stored(sets, "line-words").repartition("doc", "line").dropDuplicates(["doc", "line", "name"])
+    both = pairs.select(*_LATER, *_EARLIER).join(sets.toDF(*_LATER, "name", "a"), _LATER)
+    both = both.join(sets.drop("name").toDF(*_EARLIER, "b"), _EARLIER)
     shared = F.size(F.array_intersect("a", "b"))
     union = F.size("a") + F.size("b") - shared
     return both.filter(100 * shared >= percent * union).select(*_LATER, "name").distinct()
