@@ -6,13 +6,16 @@ insult, or left out of it, therefore weaken its match but do not hide it. The
 beginning and end of a word count as letters; marks between letters are dropped, common digit substitutes are read as
 letters, and single letters set apart are read as one word.
 
-The machine is trained on the words of labelled sentences: words that mark toxic
-documents against words of clean ones. Nyström landmarks (a few hundred of
-these words) stand in for the full kernel matrix. As the kernel is a sum over
-subsequences, the trained machine folds into one table of subsequence weights,
-which gives exactly the same decision values in time linear in the word. A
-document's score is that of its most toxic word, calibrated to a probability;
-words are scored once per batch however often they occur.
+The machine is trained on labelled sentences. Labels are given for documents, so
+a first machine, trained on words that mark toxic documents, picks the sentence
+that makes each document most suspect: a word with its neighbours. These
+sentences, labelled as their documents are, and the words train the final
+machine. Nyström landmarks (a few hundred examples) stand in for the full kernel
+matrix. As the kernel is a sum over subsequences, the trained machine folds into
+one table of subsequence weights, which gives exactly the same decision values in
+time linear in the text. A document's score is that of its most toxic word,
+calibrated to a probability; words are scored once per batch however often they
+occur.
 """
 
 from __future__ import annotations
@@ -35,6 +38,8 @@ DECAY = 0.7
 _OFFSETS = [(0, *rest) for rest in combinations(range(1, SPAN), 3)]
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 TABLE_BITS = 22
+# Neighbours on either side of a word that make up a sentence to train on.
+REACH = 2
 PIECE = 1 << 21
 KEPT_WORDS = 400_000
 # How many times as frequent in toxic documents as in clean ones an insult is.
@@ -83,6 +88,17 @@ def spelled_out(words: list[str]) -> list[str]:
     return found
 
 
+def read_pieces(text: str) -> Iterator[str]:
+    """A text in pieces of PIECE characters at most, cut after white space where there is some."""
+    at = 0
+    while at < len(text):
+        end = at + PIECE
+        if end < len(text):
+            end = max(text.rfind(" ", at, end), text.rfind("\n", at, end)) + 1 or end
+        yield text[at:end]
+        at = end
+
+
 def subsequences(kinds: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
     """For each spacing of four letters inside a word: the words, table places and the weight."""
     word = np.repeat(np.arange(len(lengths)), lengths)
@@ -155,19 +171,27 @@ class ToxicWords:
 
         for row, text in enumerate(texts):
             values.append(self.bias)
-            text, at = text or "", 0
-            while at < len(text):
-                end = at + PIECE
-                if end < len(text):
-                    end = max(text.rfind(" ", at, end), text.rfind("\n", at, end)) + 1 or end
-                waiting.append((row, text[at:end].lower().split()))
-                size, at = size + min(end, len(text)) - at, end
+            for piece in read_pieces(text or ""):
+                waiting.append((row, piece.lower().split()))
+                size += len(piece)
                 if size >= PIECE:
                     judge()
                     size = 0
         judge()
         return np.array(values, float)
 
+    def sentence(self, text: str) -> str:
+        """The most toxic word with REACH words on either side."""
+        best, found = -np.inf, ""
+        for piece in read_pieces(text):
+            words = piece.lower().split()
+            self._most([words])
+            if words:
+                at = max(range(len(words)), key=lambda i: self.known[words[i]])
+                if self.known[words[at]] > best:
+                    best, found = self.known[words[at]], " ".join(words[max(at - REACH, 0) : at + REACH + 1])
+        return found
+
     def probability(self, values: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * values + self.offset, -30, 30)))
 
@@ -246,7 +270,9 @@ def fit_toxicity(
     as in clean ones, and followed by too many different words for that to be
     chance; counting what follows, not documents, keeps copies of one text from
     counting again. A few clean documents may have them too: labels err, and
-    insults are quoted. Words of that ratio are no examples of clean words.
+    insults are quoted. Words of that ratio are no examples of clean words. The
+    2,000 surest insults are used at most. Every document of the sample adds the
+    sentence that a machine trained on these words finds most toxic.
     """
     sample = stored(labelled_sample(docs, labels, label, rows), "toxicity-sample")
     plain = F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\p{N}\s@$]+", "")
@@ -293,12 +319,26 @@ def fit_toxicity(
     hard = harmless.withColumn("value", decision(F.col("word"), model)).filter(F.col("value") > -0.8)
     more = [r["word"] for r in hard.orderBy(F.desc("value"), "word").limit(words // 4).collect()]
     model = train(toxic, list(dict.fromkeys([*more, *clean])))
+    sentences = sample.select("label", sentence(F.col("text"), model).alias("words")).distinct().toPandas()
+    sentences = sentences.sort_values(["words", "label"])
+    said = {k: sentences["words"][sentences["label"] == k].tolist() for k in (0, 1)}
+    model = train([*toxic, *said[1]], [*more, *clean, *said[0]])
     judged = sample.select(decision(F.col("text"), model).alias("value"), "label").toPandas()
     judged = judged.sort_values(["value", "label"])
     calibrate(model, judged["value"].to_numpy(float), judged["label"].to_numpy(float))
     return model
 
 
+def sentence(text: Column, model: ToxicWords) -> Column:
+    """The most toxic word of a text with its neighbours, in lower case."""
+
+    @F.pandas_udf("string")
+    def around(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.sentence(text) for text in texts])
+
+    return around(text)
+
+
 def decision(text: Column, model: ToxicWords) -> Column:
     """Decision value of a text column's most toxic word."""
 

@@ -18,7 +18,18 @@ def test_quality_on_documents_not_learnt_from(spark):
 
 
 def test_toxicity_on_documents_not_learnt_from(spark):
-    assert accuracy(spark, queries.toxic_documents(spark, data_dir("sf0.1")), "toxic") > 0.94
+    scored = queries.toxic_documents(spark, data_dir("sf0.1")).filter("held_out")
+    judged = scored.join(spark.read.parquet(f"{data_dir('sf0.1')}/labels.parquet"), "doc_id")
+    hit = F.sum((F.col("toxic") * F.col("predicted")).cast("int"))
+    recall, precision = judged.agg(hit / F.sum("toxic"), hit / F.sum("predicted")).first()
+    assert recall > 0.8 and precision > 0.85
+
+
+def test_most_toxic_sentence_of_a_text():
+    # Made-up training words; the first stands for an insult.
+    model = toxicity.train(["grumfel"], ["andre", "thely", "stomat"])
+    assert model.sentence("Andre thely stomat GRUMFEL! andre thely stomat") == "thely stomat grumfel! andre thely"
+    assert (model.sentence(""), model.sentence(" \n"), model.sentence("Grumfel")) == ("", "", "grumfel")
 
 
 def test_insults_with_inserted_characters():
