@@ -40,6 +40,8 @@ _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 TABLE_BITS = 22
 # Neighbours on either side of a word that make up a sentence to train on.
 REACH = 2
+# Letters of a word that examples to train on may have; scoring reads words whole.
+LONGEST = 60
 PIECE = 1 << 21
 KEPT_WORDS = 400_000
 # How many times as frequent in toxic documents as in clean ones an insult is.
@@ -181,7 +183,7 @@ class ToxicWords:
         return np.array(values, float)
 
     def sentence(self, text: str) -> str:
-        """The most toxic word with REACH words on either side."""
+        """The most toxic word with REACH words on either side, each cut to LONGEST letters."""
         best, found = -np.inf, ""
         for piece in read_pieces(text):
             words = piece.lower().split()
@@ -189,7 +191,7 @@ class ToxicWords:
             if words:
                 at = max(range(len(words)), key=lambda i: self.known[words[i]])
                 if self.known[words[at]] > best:
-                    best, found = self.known[words[at]], " ".join(words[max(at - REACH, 0) : at + REACH + 1])
+                    best, found = self.known[words[at]], " ".join(w[:LONGEST] for w in words[max(at - REACH, 0) : at + REACH + 1])
         return found
 
     def probability(self, values: np.ndarray) -> np.ndarray:
@@ -283,7 +285,7 @@ def fit_toxicity(
     )
     following = F.when(F.col("label") == 1, F.coalesce("pair.next", F.lit("")))
     counted = stored(
-        pairs.filter("length(pair.word) BETWEEN 1 AND 60")
+        pairs.filter(F.length("pair.word").between(1, LONGEST))
         .groupBy("pair.word")
         .agg(
             F.count_distinct(following).alias("toxic"),
