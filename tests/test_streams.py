@@ -9,6 +9,7 @@ from ledgerlake.entities import TRANSACTIONS
 from ledgerlake.operators.integrity import file_quality
 from ledgerlake.sources.buckets import read_buckets, update_buckets
 from ledgerlake.sources.landing import read_landing
+from ledgerlake.sources.steps import add_step, read_steps
 from ledgerlake.streaming import arrivals
 
 
@@ -62,3 +63,20 @@ def test_a_file_in_parts_has_one_quality_row(spark, tmp_path):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
     first = found.filter("process_date = '2024-03-01'").collect()
     assert [(r["rows"], r["exact_repeats"], r["repeated_keys"], r["null_keys"]) for r in first] == [(4, 1, 2, 1)]
+
+
+def _sum(merged, added):
+    rows = added.select("key", "value")
+    return (rows if merged is None else rows.unionByName(merged)).groupBy("key").agg(F.sum("value").alias("value"))
+
+
+def test_steps_write_their_own_rows_and_can_be_repeated(spark, tmp_path):
+    path = str(tmp_path / "table")
+    for step in range(7):
+        before = _files(path)
+        for _ in range(2):
+            add_step(spark.createDataFrame([("all", 1), (f"k{step}", 10)], "key string, value long"), path, step, _sum)
+        expected = {"all": step + 1, **{f"k{i}": 10 for i in range(step + 1)}}
+        assert {r["key"]: r["value"] for r in read_steps(spark, path, _sum).collect()} == expected
+        if step in (3, 5, 6):
+            assert {os.path.basename(os.path.dirname(f)) for f in _files(path) - before} == {f"_step={step}"}
