@@ -80,3 +80,28 @@ def test_steps_write_their_own_rows_and_can_be_repeated(spark, tmp_path):
         assert {r["key"]: r["value"] for r in read_steps(spark, path, _sum).collect()} == expected
         if step in (3, 5, 6):
             assert {os.path.basename(os.path.dirname(f)) for f in _files(path) - before} == {f"_step={step}"}
+
+
+def _land(root, days):
+    for i, day in enumerate(days):
+        folder = root / f"file_name=transactions_{day}_{i:03d}-00.csv"
+        folder.mkdir(parents=True)
+        # Made-up row.
+        (folder / "part-0.csv").write_text(",".join(TRANSACTIONS.columns) + f"\nT{i},A1,C1,5.00,debit,Shop,{day} 1:0:0\n")
+        os.utime(folder / "part-0.csv", (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+def test_running_totals_keep_one_part_of_state_per_core(spark, tmp_path):
+    _land(tmp_path / "landing", ["2024-03-01", "2024-03-02"])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    cores = spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 5))
+    try:
+        for name, aggregate, key in (("totals", arrivals.customer_totals, "customer_id"), ("hours", arrivals.hourly_turnover, None)):
+            out, state = str(tmp_path / name), tmp_path / f"{name}-checkpoint"
+            found = arrivals.running_aggregate(spark, str(tmp_path / "landing"), out, str(state), aggregate, 1, key=key)
+            assert sum(r["transactions"] for r in found.collect()) == 2
+            assert len([p for p in (state / "state" / "0").iterdir() if p.name.isdigit()]) == cores
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 5)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
