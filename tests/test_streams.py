@@ -105,3 +105,12 @@ def test_running_totals_keep_one_part_of_state_per_core(spark, tmp_path):
         assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 5)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_late_files_need_no_extra_copy_of_their_day(spark, tmp_path, monkeypatch):
+    copies = []
+    monkeypatch.setattr(arrivals, "checkpoint", lambda df: copies.append(df) or df.checkpoint())
+    root = tmp_path / "landing"
+    _land(root, ["2024-03-01", "2024-03-02", "2024-03-01"])
+    staged = arrivals.ingest_arriving_files(spark, str(root), str(tmp_path / "staging"), str(tmp_path / "checkpoint"), TRANSACTIONS, 1)
+    assert sorted(r["transaction_id"] for r in staged.collect()) == ["T0", "T1", "T2"] and not copies
