@@ -114,3 +114,15 @@ def test_late_files_need_no_extra_copy_of_their_day(spark, tmp_path, monkeypatch
     _land(root, ["2024-03-01", "2024-03-02", "2024-03-01"])
     staged = arrivals.ingest_arriving_files(spark, str(root), str(tmp_path / "staging"), str(tmp_path / "checkpoint"), TRANSACTIONS, 1)
     assert sorted(r["transaction_id"] for r in staged.collect()) == ["T0", "T1", "T2"] and not copies
+
+
+def test_a_restarted_stream_merges_late_files_without_an_extra_copy(spark, tmp_path, monkeypatch):
+    copies = []
+    monkeypatch.setattr(arrivals, "checkpoint", lambda df: copies.append(df) or df.checkpoint())
+    root = tmp_path / "landing"
+    for days in (["2024-03-01", "2024-03-02"], ["2024-03-03", "2024-03-04", "2024-03-01"]):
+        _land(root, days)
+        staged = arrivals.ingest_arriving_files(spark, str(root), str(tmp_path / "staging"), str(tmp_path / "checkpoint"), TRANSACTIONS, 1)
+    found = sorted((str(r["process_date"]), r["transaction_id"]) for r in staged.collect())
+    assert found == [("2024-03-01", "T0"), ("2024-03-01", "T2"), ("2024-03-02", "T1"), ("2024-03-03", "T0"), ("2024-03-04", "T1")]
+    assert not copies
