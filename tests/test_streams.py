@@ -126,3 +126,12 @@ def test_a_restarted_stream_merges_late_files_without_an_extra_copy(spark, tmp_p
     found = sorted((str(r["process_date"]), r["transaction_id"]) for r in staged.collect())
     assert found == [("2024-03-01", "T0"), ("2024-03-01", "T2"), ("2024-03-02", "T1"), ("2024-03-03", "T0"), ("2024-03-04", "T1")]
     assert not copies
+
+
+def test_new_files_need_no_extra_copy_for_their_quality(spark, tmp_path, monkeypatch):
+    copies = []
+    monkeypatch.setattr(arrivals, "checkpoint", lambda df: copies.append(df) or df.checkpoint())
+    root = tmp_path / "landing"
+    _land(root, ["2024-03-01", "2024-03-02"])
+    found = arrivals.streaming_file_quality(spark, str(root), [TRANSACTIONS], str(tmp_path / "quality"), str(tmp_path / "checkpoint"), 1)
+    assert found.count() == 2 and not copies
