@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.entities import ACCOUNTS, CUSTOMERS, TRANSACTIONS
+from ledgerlake.operators.clean import DAY_PARTS
 from ledgerlake.plans import batch
 from ledgerlake.sources.landing import MissingLandingFile, read_landing
 from ledgerlake.sources.tables import EmptyBatch, SchemaMismatch, append_partitions, read_table
@@ -382,3 +383,39 @@ def test_merge_by_day_rewrites_only_touched_days(spark, tmp_path):
     assert files(path, D1) != before[D1]
     got = {(r.transaction_id, str(r.amount), r.process_date) for r in out.collect()}
     assert got == {("T1", "9.00", D4), ("T2", "2.00", D1), ("T3", "3.00", D2), ("T4", "4.00", D3)}
+
+
+def _jobs(spark, work):
+    """Spark jobs that ``work`` runs: one for every shuffle, and one for each result."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "count jobs")
+    try:
+        work()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def _one_day(spark):
+    values = [F.lit("1.00").alias(c) for c in TRANSACTIONS.values]
+    rows = spark.range(2000).select("id", F.concat(F.lit("T"), "id").alias("transaction_id"), *values)
+    return rows.withColumn("process_date", F.expr("date_add(DATE '2024-03-01', cast(id div 2000 AS int))")).drop("id")
+
+
+def test_a_staged_day_lies_in_few_tasks(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        staged = batch.stage(_one_day(spark), TRANSACTIONS).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(r["count"] for r in staged) == 2000
+    assert 1 < len(staged) <= DAY_PARTS
+
+
+def test_staged_rows_are_shuffled_once(spark, tmp_path):
+    # Finding the days takes a shuffle and a result, and so does the write.
+    assert _jobs(spark, lambda: batch.write_staged(_one_day(spark), TRANSACTIONS, [D1], str(tmp_path / "staging"))) == 4
+    assert read_table(spark, str(tmp_path / "staging")).count() == 2000
