@@ -1,6 +1,7 @@
 """Streams write only what a micro-batch changes, and count files that arrive in parts once."""
 
 import os
+import uuid
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -135,3 +136,16 @@ def test_new_files_need_no_extra_copy_for_their_quality(spark, tmp_path, monkeyp
     _land(root, ["2024-03-01", "2024-03-02"])
     found = arrivals.streaming_file_quality(spark, str(root), [TRANSACTIONS], str(tmp_path / "quality"), str(tmp_path / "checkpoint"), 1)
     assert found.count() == 2 and not copies
+
+
+def test_a_micro_batch_is_shuffled_once_when_it_is_staged(spark, tmp_path):
+    values = [F.lit("1.00").alias(c) for c in TRANSACTIONS.values]
+    day = F.expr("date_add(DATE '2024-03-01', cast(id div 2000 AS int))").alias("process_date")
+    rows = spark.range(2000).select(F.concat(F.lit("T"), "id").alias("transaction_id"), *values, day)
+    group, context = uuid.uuid4().hex, spark.sparkContext
+    context.setJobGroup(group, "count jobs")
+    try:
+        arrivals.merge_into_staging(rows, TRANSACTIONS, str(tmp_path / "staging"), set())
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(group)) == 5
