@@ -385,6 +385,21 @@ def test_merge_by_day_rewrites_only_touched_days(spark, tmp_path):
     assert got == {("T1", "9.00", D4), ("T2", "2.00", D1), ("T3", "3.00", D2), ("T4", "4.00", D3)}
 
 
+def test_merges_keep_their_copy_of_the_table_as_parquet(spark, tmp_path, monkeypatch):
+    # Checkpointed rows are not compressed and take several times the table's size.
+    copies = []
+    frame = type(spark.range(0))
+    original = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, eager=True: copies.append(df) or original(df, eager))
+    rows = _one_day(spark)
+    for merge in (batch.upsert_current, batch.upsert_current_by_day):
+        path = str(tmp_path / merge.__name__)
+        merge(spark, path, rows, TRANSACTIONS)
+        again = rows.withColumn("process_date", F.date_add("process_date", 1)).limit(10)
+        assert merge(spark, path, again, TRANSACTIONS).count() == 2000
+    assert not copies
+
+
 def _jobs(spark, work):
     """Spark jobs that ``work`` runs: one for every shuffle, and one for each result."""
     group = uuid.uuid4().hex
